@@ -135,13 +135,11 @@ def node_places(locations: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(col: str, weight: Column) -> Column:
-    return F.col(col) * weight
-
-
 def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str | Family,
            grain: str = OVERALL, measure: str = MEAN, *, match: str = MATCH_SENSOR,
-           denominator: str = ROWS, summary: DataFrame | None = None) -> DataFrame:
+           denominator: str = ROWS, summary: DataFrame | None = None,
+           weights: DataFrame | None = None, places: DataFrame | None = None,
+           ordered: bool = True) -> DataFrame:
     """One report over typed readings, catalog and locations.
 
     - `fam`: a family name (`temperature`, `concentration`, `particulate`,
@@ -156,6 +154,10 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
       included; `values` divides by the present values only.
     - `summary`: a precomputed `summarize_readings` output covering this
       family and grain, shared between reports.
+    - `weights`, `places`: precomputed `catalog_weights` and `node_places`
+      (already hinted for broadcast where small), shared between reports.
+    - `ordered`: sort by node, bucket and the other keys (`report_order`);
+      pass False when the caller sorts or writes the rows itself.
     """
     fam = family(fam)
     if summary is None:
@@ -179,12 +181,13 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     ]
     per_channel = summary.groupBy("node_id", "sensor", "parameter", *sub_keys, *bucket_keys).agg(*stats)
 
-    weights = catalog_weights(catalog, match)
+    if weights is None:
+        weights = broadcast_if_small(catalog_weights(catalog, match))
     how = "left"
     if fam.unit is not None:
         weights = weights.where(F.col("unit") == F.lit(fam.unit))
         how = "inner"
-    joined = per_channel.join(broadcast_if_small(weights), catalog_keys(match), how)
+    joined = per_channel.join(weights, catalog_keys(match), how)
     k = F.coalesce(F.col("unit_rows"), F.lit(1)).cast("decimal(20,0)")
     per_unit = joined.groupBy("node_id", "parameter", "sensor", "unit", *bucket_keys).agg(
         F.sum(F.col("rows") * k).cast("bigint").alias("rows"),
@@ -195,7 +198,9 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
         F.min("first_timestamp").alias("first_timestamp"),
     )
 
-    placed = per_unit.join(broadcast_if_small(node_places(locations)), "node_id", "left")
+    if places is None:
+        places = broadcast_if_small(node_places(locations))
+    placed = per_unit.join(places, "node_id", "left")
     m = F.coalesce(F.col("place_rows"), F.lit(1))
 
     if measure == MEAN:
@@ -222,4 +227,10 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
         F.col("place.longitude").alias("longitude"),
         *measures,
     )
-    return out.orderBy("node_id", *bucket_keys, "parameter", "sensor", "unit")
+    return out.orderBy(*report_order(out.columns)) if ordered else out
+
+
+def report_order(columns: list[str]) -> list[Column]:
+    """The total order of a report: node, time bucket, parameter, sensor, unit; NULL first."""
+    bucket = [c for c in BUCKET_COLUMNS.values() if c in columns]
+    return [F.col(c).asc_nulls_first() for c in ["node_id", *bucket, "parameter", "sensor", "unit"]]

@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citysense.operators.joins import MATCH_CHANNEL, MATCH_SENSOR
-from citysense.operators.rollup import DAY, EXTREMES, HOUR, MEAN, MONTH, OVERALL, ROWS, TOTAL, VALUES, rollup
+from citysense.operators.rollup import (
+    DAY, EXTREMES, HOUR, MEAN, MONTH, OVERALL, ROWS, TOTAL, VALUES, report_order, rollup,
+)
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.sources.csv_files import write_csv
 from citysense.sources.scratch import new_output_path, shared_folder
@@ -58,11 +59,14 @@ REPORTS: dict[str, ReportSpec] = {
 LIVE_REPORTS = list(REPORTS)[:11]
 
 
-def build_report(inputs: TypedInputs, name: str, summary: DataFrame | None = None) -> DataFrame:
-    """The named report over typed inputs (lazy)."""
+def build_report(inputs: TypedInputs, name: str, summary: DataFrame | None = None,
+                 weights: DataFrame | None = None, places: DataFrame | None = None,
+                 ordered: bool = True) -> DataFrame:
+    """The named report over typed inputs (lazy); shared parts may be passed in."""
     spec = REPORTS[name]
     return rollup(inputs.readings, inputs.catalog, inputs.locations, spec.family, spec.grain, spec.measure,
-                  match=spec.match, denominator=spec.denominator, summary=summary)
+                  match=spec.match, denominator=spec.denominator, summary=summary,
+                  weights=weights if spec.match == MATCH_SENSOR else None, places=places, ordered=ordered)
 
 
 def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -77,19 +81,16 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def run_report(spark: SparkSession, root: str, name: str, out: str | None = None) -> DataFrame:
-    """Compute the named report over the data set `root` and write it as one CSV folder."""
-    report = materialize(spark, build_report(typed_inputs(spark, root), name))
-    write_csv(report, out or new_output_path(spark, name), single_file=True)
-    return report
+    """Compute the named report over the data set `root`, write it as one CSV folder, return it ordered."""
+    report = materialize(spark, build_report(typed_inputs(spark, root), name, ordered=False))
+    order = report_order(report.columns)
+    write_csv(report, out or new_output_path(spark, name), single_file=True, order=order)
+    return report.orderBy(*order)
 
 
 def preview(report: DataFrame, rows: int = 20) -> DataFrame:
     """The first `rows` rows of a report in its total order (node, bucket, then the other keys)."""
-    cols = report.columns
-    bucket = [c for c in ("hour_of_day", "day_of_month", "month") if c in cols]
-    order = [F.col("node_id").asc_nulls_first()] + [F.col(b).asc_nulls_first() for b in bucket]
-    order += [F.col(c).asc_nulls_first() for c in ("parameter", "sensor", "unit")]
-    return report.orderBy(*order).limit(rows)
+    return report.orderBy(*report_order(report.columns)).limit(rows)
 
 
 def temperature_mean_overall(spark: SparkSession, root: str) -> DataFrame:

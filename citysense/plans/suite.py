@@ -4,8 +4,10 @@ The inputs are typed once and exposed to SQL as `readings`, `sensors` and
 `locations`.  One summary of the readings, keyed by node, channel, hour of
 day and day of month, is computed once and saved to the shared checkpoint
 folder; every report is then a small re-aggregation of it, so the readings
-are scanned once for all eleven reports instead of twice per report.  Each
-report is previewed (first 20 rows) and written to its own CSV folder.
+are scanned once for all eleven reports instead of twice per report.  The
+catalog fan-out weights and node places are likewise prepared (and their
+size checked for broadcast) once.  Each report is previewed (first 20 rows)
+and written to its own CSV folder.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.operators.rollup import DAY, HOUR, summarize_readings
+from citysense.operators.joins import broadcast_if_small
+from citysense.operators.rollup import DAY, HOUR, catalog_weights, node_places, summarize_readings
 from citysense.plans.inputs import TypedInputs, typed_inputs
+from citysense.operators.rollup import report_order
 from citysense.plans.reports import LIVE_REPORTS, build_report, materialize, preview
 from citysense.sources.csv_files import write_csv
 from citysense.sources.scratch import new_output_path
@@ -32,23 +36,34 @@ def register_views(inputs: TypedInputs) -> None:
 
 
 def run_report_suite(spark: SparkSession, inputs: TypedInputs, out_root: str, names=LIVE_REPORTS,
-                     preview_rows: int = 20, show: bool = True) -> dict[str, DataFrame]:
-    """Compute, preview and write each report under `out_root/<name>`; returns the reports."""
+                     preview_rows: int = 20, show: bool = True) -> DataFrame:
+    """Compute, preview and write each report under `out_root/<name>`.
+
+    Returns all reports' rows tagged with their report name, saved once in
+    report order: the per-report previews and CSV writes read that saved
+    result without further shuffles.
+    """
     register_views(inputs)
     readings = spark.table("readings")
     catalog = spark.table("sensors")
     summary = summarize_readings(readings, catalog, ["temperature", "concentration", "particulate"], [HOUR, DAY])
-    summary = materialize(spark, summary)
+    # The summary is small; clustering it by node and channel lets every
+    # report regroup it (by node, channel and a coarser bucket) without a
+    # further shuffle.
+    summary = materialize(spark, summary.repartition("node_id", "sensor", "parameter"))
     shared = TypedInputs(readings, catalog, spark.table("locations"))
-    out: dict[str, DataFrame] = {}
-    for name in names:
-        report = materialize(spark, build_report(shared, name, summary=summary))
+    weights = broadcast_if_small(catalog_weights(catalog))
+    places = broadcast_if_small(node_places(shared.locations))
+    built = {name: build_report(shared, name, summary=summary, weights=weights, places=places, ordered=False)
+             for name in names}
+    rows = materialize(spark, suite_rows(built))
+    for name, report in built.items():
+        one = rows.where(F.col("report") == F.lit(name)).select(*report.columns)
         if show:
             print(f"report {name}")
-            preview(report, preview_rows).show(preview_rows, truncate=False)
-        write_csv(report, f"{out_root.rstrip('/')}/{name}", single_file=True)
-        out[name] = report
-    return out
+            preview(one, preview_rows).show(preview_rows, truncate=False)
+        write_csv(one, f"{out_root.rstrip('/')}/{name}", single_file=True, order=report_order(one.columns))
+    return rows
 
 
 def suite_rows(reports: dict[str, DataFrame]) -> DataFrame:
@@ -62,6 +77,4 @@ def suite_rows(reports: dict[str, DataFrame]) -> DataFrame:
 
 def batch_report_suite(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the eleven live reports over the data set `root`; returns their tagged rows."""
-    reports = run_report_suite(spark, typed_inputs(spark, root), out_root or new_output_path(spark, "reports"),
-                               show=False)
-    return suite_rows(reports)
+    return run_report_suite(spark, typed_inputs(spark, root), out_root or new_output_path(spark, "reports"))
