@@ -5,8 +5,11 @@ catalog rows for its sensor and m location rows for its node yields
 max(k,1) x max(m,1) enriched rows.  Validity times of locations are ignored.
 
 Scale: the catalog and the location list are dimension tables.  They are
-broadcast only after a row-count check; past the limit the join falls back to
-a shuffle join, where adaptive execution splits a hot node's partition.
+broadcast only after a row-count check.  Past the limit the join becomes a
+salted shuffle join: each dimension row is copied to every salt bucket and
+each fact row goes to one bucket chosen by a hash of its content, so a node
+holding a third of all readings is spread over all buckets instead of one
+task.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension table that is shipped to every executor (rows).
 BROADCAST_ROW_LIMIT = 200_000
+# Buckets a hot join key is spread over when the dimension is too large to broadcast.
+SALT_BUCKETS = 64
 
 MATCH_SENSOR = "sensor"
 MATCH_CHANNEL = "channel"
@@ -31,6 +36,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
+                   max_rows: int = BROADCAST_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join a fact table to a dimension table on `keys`, keeping the USING-join columns.
+
+    A dimension of at most `max_rows` rows is broadcast.  A larger one is
+    joined with salting: the result is the same rows, but no single task has
+    to take every fact row of a hot key.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return fact.join(F.broadcast(dim), keys, how)
+    salt = "__salt"
+    spread = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    bucketed = fact.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
+    return bucketed.join(spread, keys + [salt], how).drop(salt)
+
+
 def catalog_keys(match: str) -> list[str]:
     """Columns a reading and a catalog row must share to match."""
     if match == MATCH_SENSOR:
@@ -49,8 +70,8 @@ def _catalog_side(catalog: DataFrame, match: str, extra: list[str]) -> DataFrame
 
 def join_sensors(readings: DataFrame, catalog: DataFrame, match: str = MATCH_SENSOR) -> DataFrame:
     """Typed readings left-joined to typed catalog rows: unit, bounds and ontology added."""
-    side = broadcast_if_small(_catalog_side(catalog, match, ["ontology"]))
-    return readings.join(side, catalog_keys(match), "left").select(
+    side = _catalog_side(catalog, match, ["ontology"])
+    return join_dimension(readings, side, catalog_keys(match)).select(
         *READING_OUTPUT, "unit", "hrf_minval", "hrf_maxval", "ontology"
     )
 
@@ -64,8 +85,8 @@ def _location_side(locations: DataFrame, with_times: bool) -> DataFrame:
 
 def join_locations(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Typed readings left-joined to every location row of their node."""
-    side = broadcast_if_small(_location_side(locations, with_times=True))
-    return readings.join(side, "node_id", "left").select(
+    side = _location_side(locations, with_times=True)
+    return join_dimension(readings, side, ["node_id"]).select(
         *READING_OUTPUT, "address", "latitude", "longitude", "start_timestamp", "end_timestamp"
     )
 
@@ -83,10 +104,7 @@ def enrich_readings(readings: DataFrame, catalog: DataFrame, locations: DataFram
     with several channels repeats each of its readings once per channel;
     `match="channel"` also compares subsystem and parameter.
     """
-    cat = broadcast_if_small(_catalog_side(catalog, match, []))
-    loc = broadcast_if_small(_location_side(locations, with_times=False))
-    return (
-        readings.join(cat, catalog_keys(match), "left")
-        .join(loc, "node_id", "left")
-        .select(*ENRICHED_OUTPUT)
+    with_catalog = join_dimension(readings, _catalog_side(catalog, match, []), catalog_keys(match))
+    return join_dimension(with_catalog, _location_side(locations, with_times=False), ["node_id"]).select(
+        *ENRICHED_OUTPUT
     )

@@ -105,3 +105,17 @@ def test_result_does_not_depend_on_partitioning(spark, parts):
     t = tables(spark, TEMPERATURE * 5)
     readings = t[0].repartition(parts)
     assert stats(rollup(readings, t[1], t[2], "temperature", "hour"), "hour_of_day") == {1: (15, 10.0), 2: (5, 40.0)}
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    from citysense.operators.joins import join_dimension
+
+    readings, catalog, locations = tables(spark, TEMPERATURE * 3 + [
+        ("2020/09/19 01:00:00", "n004", "cam", "image_detector", "car_total", "3", "3"),
+        ("2020/09/19 01:00:00", "n009", "cam", "image_detector", "car_total", "3", "3")])
+    side = locations.select("node_id", "address")
+    broadcast = join_dimension(readings, side, ["node_id"])
+    salted = join_dimension(readings, side, ["node_id"], max_rows=0, salt_buckets=4)
+    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+    assert salted.count() == 3 * 4 + 2 + 1
