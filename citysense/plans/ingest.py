@@ -9,6 +9,7 @@ only on the line, never on which columns a later query reads.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +44,20 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> tuple[str, str]:
-    """Write the typed readings and, next to them, the quarantined lines; returns both paths."""
+    """Write the typed readings and, next to them, the quarantined lines; returns both paths.
+
+    The lines are scanned and split once; both outputs read the parsed rows
+    kept in executor memory and disk (recomputed from the scan if an
+    executor is lost).
+    """
     base = out or new_output_path(spark, "ingest")
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     readings_path, quarantine_path = f"{base}/readings", f"{base}/quarantine"
-    typed_from_raw(well_formed_readings(parsed)).write.mode("errorifexists").parquet(readings_path)
-    malformed_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    try:
+        typed_from_raw(well_formed_readings(parsed)).write.mode("errorifexists").parquet(readings_path)
+        malformed_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return readings_path, quarantine_path
 
 

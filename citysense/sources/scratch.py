@@ -17,9 +17,12 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions only."""
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="citysense-"))
