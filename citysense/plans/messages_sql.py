@@ -22,9 +22,11 @@ def _typed(i: int, name: str) -> str:
     return f"{_element(i)} AS {name}"
 
 
-DECODED_CTE = f"""
+def decoded_cte(source: str = "feed_messages") -> str:
+    """CTEs `raw_messages`, `checked` and `decoded` over a relation with the topic's columns."""
+    return f"""
 raw_messages AS (
-  SELECT "partition", "offset", decode(key) AS event_key, decode(value) AS txt FROM feed_messages
+  SELECT "partition", "offset", decode(key) AS event_key, decode(value) AS txt FROM {source}
 ),
 checked AS (
   SELECT *, COALESCE(CASE WHEN json_valid(txt) THEN json_type(txt) = 'ARRAY' AND json_array_length(txt) = 11 END,
@@ -37,6 +39,9 @@ decoded AS (
   FROM checked
 )"""
 
+
+DECODED_CTE = decoded_cte()
+
 DECODE_MESSAGES_SQL = f"WITH {DECODED_CTE}\nSELECT * FROM decoded"
 
 FLAG_OUT_OF_RANGE_SQL = (f"WITH {DECODED_CTE}\nSELECT \"partition\", \"offset\", value_hrf, hrf_minval, hrf_maxval, "
@@ -100,6 +105,12 @@ FROM (SELECT l.*, t.threshold,
 
 STREAM_ARCHIVE_FEED_SQL = DECODE_MESSAGES_SQL
 
+# One row per distinct (key, value) message, decoded, without topic positions.
+STREAM_FEED_DEDUPLICATED_SQL = (
+    f"WITH {decoded_cte('(SELECT DISTINCT key, value, 0 AS "partition", 0 AS "offset" FROM feed_messages)')}\n"
+    'SELECT * EXCLUDE ("partition", "offset") FROM decoded'
+)
+
 STREAM_CONCENTRATION_EXTREMES_HOURLY_SQL = f"""WITH {DECODED_CTE}
 SELECT node_id, sensor, hrf_unit, CAST(hour(timestamp) AS INTEGER) AS hour_of_day, count(*) AS message_count,
        max(value_hrf) AS max_value, min(value_hrf) AS min_value

@@ -49,6 +49,11 @@ def stream_archive_feed(spark: SparkSession, root: str, interval: str | None = N
     return _append_job(spark, monitors.archive_rows(topic_stream(spark, root)), "feed_archive", interval)
 
 
+def stream_feed_deduplicated(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+    """The feed archive without re-sent copies, for consumers that must not double-count."""
+    return _append_job(spark, monitors.deduplicated_rows(topic_stream(spark, root)), "feed_unique", interval)
+
+
 def _update_job(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], interval: str | None) -> DataFrame:
     sink = monitors.Sink.under(new_output_path(spark, name))
     monitors.run_to_end(monitors.start_update(rows, sink, interval), WAIT_SECONDS)

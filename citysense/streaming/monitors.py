@@ -62,6 +62,26 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     return decode_messages(messages)
 
 
+# How long after a message its re-sent copy may still arrive (broker time).
+RESEND_WINDOW = "10 minutes"
+
+DEDUPLICATED_COLUMNS = ["event_key", "decode_ok", "timestamp", "node_id", "sensor", "parameter", "value_hrf",
+                        "hrf_unit", "hrf_minval", "hrf_maxval", "address", "latitude", "longitude"]
+
+
+def deduplicated_rows(messages: DataFrame, resend_window: str = RESEND_WINDOW) -> DataFrame:
+    """Decoded messages with re-sent copies (same key and value) dropped.
+
+    State holds each (key, value) only until the broker-time watermark
+    passes `resend_window`, so it stays bounded on an endless topic.  Broker
+    time is stamped on arrival, so it runs in delivery order up to the small
+    skew between topic partitions, which the window must exceed.  Which copy
+    survives is not defined, so topic positions are not part of the output.
+    """
+    unique = messages.withWatermark("timestamp", resend_window).dropDuplicatesWithinWatermark(["key", "value"])
+    return decode_messages(unique).select(*DEDUPLICATED_COLUMNS)
+
+
 def concentration_extremes_hourly(messages: DataFrame) -> DataFrame:
     """Running per-node gas maxima and minima by hour of day."""
     rows = decode_messages(messages).where(F.col("decode_ok") & (F.col("parameter") == "concentration"))

@@ -52,6 +52,7 @@ CHECKS = [
     (stream_jobs.temperature_range_monitor, messages_sql.TEMPERATURE_RANGE_MONITOR_SQL),
     (stream_jobs.gas_monitor, messages_sql.GAS_MONITOR_SQL),
     (stream_jobs.stream_archive_feed, messages_sql.STREAM_ARCHIVE_FEED_SQL),
+    (stream_jobs.stream_feed_deduplicated, messages_sql.STREAM_FEED_DEDUPLICATED_SQL),
     (stream_jobs.stream_concentration_extremes_hourly, messages_sql.STREAM_CONCENTRATION_EXTREMES_HOURLY_SQL),
     (stream_jobs.stream_gas_alert_counts_by_node, messages_sql.STREAM_GAS_ALERT_COUNTS_BY_NODE_SQL),
 ] + [(getattr(reports, name), getattr(reports_sql, f"{name.upper()}_SQL")) for name in reports.REPORTS]
