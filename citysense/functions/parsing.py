@@ -35,8 +35,8 @@ def parse_number(c: Column | str) -> Column:
     does a number too large for a double.
     """
     text = _col(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_DOUBLE_MAX), value)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) <= F.lit(_DOUBLE_MAX)), value)
 
 
 def parse_timestamp(c: Column | str) -> Column:

@@ -160,10 +160,11 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
       pass False when the caller sorts or writes the rows itself.
     """
     fam = family(fam)
-    if summary is None:
+    exact_grain = summary is None
+    if exact_grain:
         summary = summarize_readings(readings, catalog, [fam], [grain], match)
     cond = fam.reading_filter()
-    if cond is not None:
+    if cond is not None and not exact_grain:
         summary = summary.where(cond)
     bucket = BUCKET_COLUMNS.get(grain)
     if grain != OVERALL and bucket is None:
@@ -179,7 +180,10 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
         F.min("min_value").alias("min_value"),
         F.min("first_timestamp").alias("first_timestamp"),
     ]
-    per_channel = summary.groupBy("node_id", "sensor", "parameter", *sub_keys, *bucket_keys).agg(*stats)
+    if exact_grain:
+        per_channel = summary
+    else:
+        per_channel = summary.groupBy("node_id", "sensor", "parameter", *sub_keys, *bucket_keys).agg(*stats)
 
     if weights is None:
         weights = broadcast_if_small(catalog_weights(catalog, match))

@@ -23,9 +23,15 @@ from citysense.sources.scratch import new_output_path
 FEED_TOPIC = "city_sensor_feed"
 
 
-def family_feed(spark: SparkSession, root: str, family: str, truncate_bounds: bool = True) -> DataFrame:
+def family_feed(spark: SparkSession, root: str, family: str, truncate_bounds: bool = True,
+                ordered: bool = True) -> DataFrame:
     t = typed_inputs(spark, root, truncate_bounds=truncate_bounds)
-    return feed(t.readings, t.catalog, t.locations, family)
+    return feed(t.readings, t.catalog, t.locations, family, ordered=ordered)
+
+
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """Feed rows by time, NULL first (sort last: a later join would not keep the order)."""
+    return rows.orderBy(F.col("timestamp").asc_nulls_first())
 
 
 def feed_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +51,8 @@ def feed_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def concentration_feed_with_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """The concentration feed with each gas's threshold attached."""
-    return lookup_gas_threshold(feed_concentration(spark, root), gas_thresholds(spark))
+    rows = family_feed(spark, root, "concentration", ordered=False)
+    return in_time_order(lookup_gas_threshold(rows, gas_thresholds(spark)))
 
 
 def temperature_alerts_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +62,14 @@ def temperature_alerts_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def gas_alerts_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """The gas monitor's fault and threshold rules over the concentration feed."""
-    return annotate_gas(feed_concentration(spark, root), gas_thresholds(spark))
+    rows = family_feed(spark, root, "concentration", ordered=False)
+    return in_time_order(annotate_gas(rows, gas_thresholds(spark)))
 
 
 def gas_alerts_untruncated_bounds(spark: SparkSession, root: str) -> DataFrame:
     """As `gas_alerts_from_tables`, with fractional catalog bounds kept as written."""
-    return annotate_gas(family_feed(spark, root, "concentration", truncate_bounds=False), gas_thresholds(spark))
+    rows = family_feed(spark, root, "concentration", truncate_bounds=False, ordered=False)
+    return in_time_order(annotate_gas(rows, gas_thresholds(spark)))
 
 
 def humidity_range_monitor(spark: SparkSession, root: str) -> DataFrame:
