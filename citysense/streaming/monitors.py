@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -146,10 +146,15 @@ def start_update(rows: DataFrame, sink: Sink, interval: str | None, name: str |
 
 
 def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every group in an update sink: the running aggregate's current value."""
+    """The newest row of every group in an update sink: the running aggregate's current value.
+
+    `max_by` combines map-side, so a group updated in every one of many
+    micro-batches never lands in one task as a whole.
+    """
     rows = spark.read.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("__pick", F.row_number().over(newest)).where(F.col("__pick") == 1).drop("__pick", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__newest"))
+    return newest.select(*keys, *[F.col(f"__newest.{c}").alias(c) for c in values])
 
 
 def start_preview(rows: DataFrame, sink: Sink, rows_per_batch: int, interval: str | None,

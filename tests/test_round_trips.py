@@ -15,9 +15,12 @@ from citysense.sources.tables import FEED_COLUMNS
 NUMERIC = ["value_hrf", "hrf_minval", "hrf_maxval", "latitude", "longitude"]
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} data set")
+    return path
 
 
 def as_feed_rows(df):
