@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import DEFAULT_GAS_THRESHOLDS, high_concentration, out_of_range, sensor_fault
-from citysense.operators.families import Family, family, select_by_unit, select_family
+from citysense.operators.families import Family, family, select_by_unit
 from citysense.operators.joins import MATCH_SENSOR, broadcast_if_small, enrich_readings
-from citysense.sources.tables import FEED_COLUMNS
 
 
 def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str | Family,
@@ -63,10 +62,3 @@ def annotate_gas(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     return (lookup_gas_threshold(rows, thresholds)
             .withColumn("sensor_fault", sensor_fault())
             .withColumn("high_concentration", high_concentration()))
-
-
-FEED_OUTPUT = FEED_COLUMNS
-
-
-def select_humidity(readings: DataFrame) -> DataFrame:
-    return select_family(readings, "humidity")

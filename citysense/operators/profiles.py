@@ -101,3 +101,35 @@ def distinct_nodes_by_date(readings: DataFrame, relative_error: float = 0.01) ->
         F.count(F.lit(1)).alias("reading_count"),
         F.approx_count_distinct("node_id", relative_error).alias("approx_nodes"),
     )
+
+
+def node_daily_coverage(readings: DataFrame) -> DataFrame:
+    """Per node and calendar date: readings, usable readings, hours and channels reporting.
+
+    A reading is usable when both its time and its value parsed.  Hours are
+    collected as a 24-bit mask (`bit_or`), so both aggregation levels keep
+    fixed-width buffers and combine map-side; channels (sensor, parameter)
+    are counted after a first aggregation per channel, never as a distinct
+    set held in one buffer.
+    """
+    rows = readings.where(F.col("timestamp").isNotNull())
+    usable = F.col("value_hrf").isNotNull()
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("timestamp"))
+    per_channel = rows.groupBy("node_id", F.to_date("timestamp").alias("reading_date"), "sensor", "parameter").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(usable).alias("usable"),
+        F.bit_or(F.when(usable, hour_bit).otherwise(F.lit(0))).alias("hours"),
+    )
+    per_day = per_channel.groupBy("node_id", "reading_date").agg(
+        F.sum("rows").alias("reading_count"),
+        F.sum("usable").alias("usable_count"),
+        F.bit_or("hours").alias("hours"),
+        F.count_if(F.col("usable") > 0).alias("channels_reporting"),
+    )
+    return per_day.select(
+        "node_id", "reading_date",
+        F.col("reading_count").cast("bigint").alias("reading_count"),
+        F.col("usable_count").cast("bigint").alias("usable_count"),
+        F.bit_count("hours").cast("int").alias("hours_reporting"),
+        F.col("channels_reporting").cast("bigint").alias("channels_reporting"),
+    )

@@ -9,7 +9,6 @@ untouched columns still reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citysense.functions.parsing import parse_number, parse_timestamp, truncate_toward_zero
 
@@ -60,8 +59,3 @@ def type_node_locations(raw: DataFrame) -> DataFrame:
         parse_timestamp("start_timestamp").alias("start_timestamp"),
         parse_timestamp("end_timestamp").alias("end_timestamp"),
     )
-
-
-def reading_date(timestamp: str = "timestamp"):
-    """Calendar date of a reading time."""
-    return F.to_date(F.col(timestamp))

@@ -28,3 +28,8 @@ def temperature_quantiles_hourly_approx(spark: SparkSession, root: str) -> DataF
 def distinct_nodes_by_date_approx(spark: SparkSession, root: str) -> DataFrame:
     """Rows and approximate distinct reporting nodes per calendar date."""
     return profiles.distinct_nodes_by_date(type_readings(tables.read_readings(spark, root)))
+
+
+def node_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per node and calendar date: readings, usable readings, hours and channels reporting."""
+    return profiles.node_daily_coverage(type_readings(tables.read_readings(spark, root)))

@@ -27,3 +27,12 @@ SELECT node_id, CAST(timestamp AS DATE) AS reading_date, count(*) AS reading_cou
 FROM typed_readings
 WHERE parameter = 'temperature' AND sensor = 'pr103j2' AND timestamp IS NOT NULL
 GROUP BY 1, 2"""
+
+NODE_DAILY_COVERAGE_SQL = f"""WITH {TYPED_READINGS_CTE}
+SELECT node_id, CAST(timestamp AS DATE) AS reading_date, count(*) AS reading_count,
+       count(value_hrf) AS usable_count,
+       CAST(count(DISTINCT CASE WHEN value_hrf IS NOT NULL THEN hour(timestamp) END) AS INTEGER) AS hours_reporting,
+       count(DISTINCT CASE WHEN value_hrf IS NOT NULL THEN (sensor, parameter) END) AS channels_reporting
+FROM typed_readings
+WHERE timestamp IS NOT NULL
+GROUP BY 1, 2"""
