@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans import feeds, ingest, reports, suite
-from citysense.plans.inputs import typed_inputs
+from citysense.plans.inputs import typed_inputs, typed_inputs_from_csv
 from citysense.sources import tables
 from citysense.sources.csv_files import read_feed_csv
 from citysense.sources.messages import encode_feed, publish_to_folder, publish_to_kafka, read_topic_stream
@@ -33,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     s = sub.add_parser("suite", help="the eleven live reports, each to its own CSV folder")
-    s.add_argument("--data", required=True)
+    s.add_argument("--data", help="data set folder of Parquet tables")
+    s.add_argument("--csv", nargs=3, metavar=("READINGS", "CATALOG", "LOCATIONS"),
+                   help="CSV exports instead of a data set folder")
     s.add_argument("--out", required=True)
 
     r = sub.add_parser("report", help="one report as one CSV folder")
@@ -74,7 +76,13 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"citysense-{args.command}").getOrCreate()
     if args.command == "suite":
-        suite.run_report_suite(spark, typed_inputs(spark, args.data), args.out)
+        if args.csv:
+            inputs = typed_inputs_from_csv(spark, *args.csv)
+        elif args.data:
+            inputs = typed_inputs(spark, args.data)
+        else:
+            raise SystemExit("suite needs --data or --csv")
+        suite.run_report_suite(spark, inputs, args.out)
     elif args.command == "report":
         reports.run_report(spark, args.data, args.name, out=args.out)
     elif args.command == "ingest":

@@ -20,3 +20,23 @@ def test_report_export_publish_and_monitor(spark, data_root, tmp_path):
     monitored = spark.read.parquet(str(tmp_path / "gas" / "rows" / "rows"))
     assert monitored.count() == published
     assert monitored.where("NOT decode_ok").count() == 0
+
+
+def test_suite_from_csv_exports_equals_suite_from_tables(spark, data_root, tmp_path):
+    from citysense.plans.inputs import typed_inputs
+    from citysense.plans.suite import run_report_suite
+    from citysense.sources import tables
+    from citysense.sources.csv_files import write_csv
+
+    data = os.path.join(data_root, "sf0.001")
+    paths = {}
+    for name in (tables.READINGS, tables.CATALOG, tables.LOCATIONS):
+        paths[name] = write_csv(tables.read_table(spark, data, name), str(tmp_path / f"{name}_csv"))
+    cli.main(["suite", "--csv", paths[tables.READINGS], paths[tables.CATALOG], paths[tables.LOCATIONS],
+              "--out", str(tmp_path / "from_csv")])
+    from_tables = run_report_suite(spark, typed_inputs(spark, data), str(tmp_path / "from_tables"), show=False)
+    for report in ("temperature_mean_hourly", "particulate_extremes_daily"):
+        a = spark.read.option("header", "true").csv(str(tmp_path / "from_csv" / report))
+        b = spark.read.option("header", "true").csv(str(tmp_path / "from_tables" / report))
+        assert a.collect() == b.collect()
+        assert a.count() == from_tables.where(f"report = '{report}'").count()
