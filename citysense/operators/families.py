@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citysense.operators.joins import broadcast_if_small
+
 # Catalog unit of particulate matter: micrograms per cubic metre written with
 # Greek small mu (U+03BC).  The look-alike micro sign (U+00B5) is a different
 # unit string and does not match.
@@ -19,6 +21,9 @@ PARTICULATE_UNIT = "μg/m^3"
 
 DEFAULT_CUTOFF = "2026-04-15 00:00:00"
 
+# Largest number of sensor names turned into an IN filter on the readings.
+SENSOR_LIST_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -107,3 +112,21 @@ def select_particulate(joined: DataFrame) -> DataFrame:
 def select_after_cutoff(readings: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Readings strictly later than `cutoff`, a time without zone; NULL times are dropped."""
     return readings.where(F.col("timestamp") > F.lit(cutoff).cast("timestamp_ntz"))
+
+
+def unit_sensor_filter(readings: DataFrame, catalog: DataFrame, unit: str) -> tuple[DataFrame, Column]:
+    """A condition keeping readings whose sensor has a catalog row with `unit`.
+
+    Only such readings can join to a row with that unit, so this is a safe
+    pre-filter before the catalog join.  A short sensor list (the catalog is a
+    small dimension) becomes an IN filter that reaches the Parquet scan; a
+    long one becomes a flag from a size-checked broadcast join.  Returns the
+    (possibly flagged) readings and the condition.
+    """
+    unit_sensors = catalog.where(F.col("hrf_unit") == F.lit(unit)).select("sensor").distinct()
+    names = [r.sensor for r in unit_sensors.limit(SENSOR_LIST_LIMIT + 1).collect()]
+    if len(names) <= SENSOR_LIST_LIMIT:
+        return readings, (F.col("sensor").isin(names) if names else F.lit(False))
+    flag = f"__unit_match_{len(readings.columns)}"
+    flagged = readings.join(broadcast_if_small(unit_sensors.withColumn(flag, F.lit(True))), "sensor", "left")
+    return flagged, F.col(flag).isNotNull()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import DEFAULT_GAS_THRESHOLDS, high_concentration, out_of_range, sensor_fault
-from citysense.operators.families import Family, family, select_by_unit
+from citysense.operators.families import Family, family, select_by_unit, unit_sensor_filter
 from citysense.operators.joins import MATCH_SENSOR, broadcast_if_small, enrich_readings
 
 
@@ -25,6 +25,10 @@ def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str
     fam = family(fam)
     if fam.reading_filter() is not None:
         readings = readings.where(fam.reading_filter())
+    if fam.unit is not None:
+        columns = readings.columns
+        readings, cond = unit_sensor_filter(readings, catalog, fam.unit)
+        readings = readings.where(cond).select(*columns)
     rows = enrich_readings(readings, catalog, locations, match)
     if fam.unit is not None:
         rows = select_by_unit(rows, fam.unit)

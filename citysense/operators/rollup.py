@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.rounding import exact_value, rounded_quotient
-from citysense.operators.families import Family, family
+from citysense.operators.families import Family, family, unit_sensor_filter
 from citysense.operators.joins import MATCH_CHANNEL, MATCH_SENSOR, broadcast_if_small, catalog_keys
 
 OVERALL = "overall"
@@ -47,10 +47,6 @@ TOTAL = "total"
 ROWS = "rows"
 VALUES = "values"
 
-# Largest number of sensor names turned into an IN filter on the readings.
-SENSOR_LIST_LIMIT = 1000
-
-
 def bucket_expr(grain: str) -> Column:
     """The time bucket of a reading: hour of day, day of month or calendar month."""
     ts = F.col("timestamp")
@@ -63,21 +59,6 @@ def bucket_expr(grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def _unit_filter(readings: DataFrame, catalog: DataFrame, unit: str) -> tuple[DataFrame, Column]:
-    """A condition keeping readings whose sensor has a catalog row with `unit`.
-
-    A short sensor list becomes an IN filter; a long one a flag from a
-    broadcast (size-checked) join.
-    """
-    unit_sensors = catalog.where(F.col("hrf_unit") == F.lit(unit)).select("sensor").distinct()
-    names = [r.sensor for r in unit_sensors.limit(SENSOR_LIST_LIMIT + 1).collect()]
-    if len(names) <= SENSOR_LIST_LIMIT:
-        return readings, (F.col("sensor").isin(names) if names else F.lit(False))
-    flag = f"__unit_match_{len(readings.columns)}"
-    flagged = readings.join(broadcast_if_small(unit_sensors.withColumn(flag, F.lit(True))), "sensor", "left")
-    return flagged, F.col(flag).isNotNull()
-
-
 def summarize_readings(readings: DataFrame, catalog: DataFrame, families, grains=(OVERALL,),
                        match: str = MATCH_SENSOR) -> DataFrame:
     """Step 1: aggregate typed readings of the given families by node, channel and buckets.
@@ -91,7 +72,7 @@ def summarize_readings(readings: DataFrame, catalog: DataFrame, families, grains
     for fam in fams:
         cond = fam.reading_filter()
         if fam.unit is not None:
-            readings, unit_cond = _unit_filter(readings, catalog, fam.unit)
+            readings, unit_cond = unit_sensor_filter(readings, catalog, fam.unit)
             cond = unit_cond if cond is None else (cond & unit_cond)
         if cond is None:
             keep_all = True

@@ -56,8 +56,14 @@ def traffic_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def particulate_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Readings joined to the catalog whose catalog unit is micrograms per cubic metre."""
-    return families.select_particulate(readings_with_sensors(spark, root))
+    """Readings joined to the catalog whose catalog unit is micrograms per cubic metre.
+
+    Readings of sensors without such a catalog row are skipped at the scan.
+    """
+    t = typed_inputs(spark, root)
+    columns = t.readings.columns
+    readings, cond = families.unit_sensor_filter(t.readings, t.catalog, families.PARTICULATE_UNIT)
+    return families.select_particulate(joins.join_sensors(readings.where(cond).select(*columns), t.catalog))
 
 
 def readings_after_cutoff(spark: SparkSession, root: str, cutoff: str = families.DEFAULT_CUTOFF) -> DataFrame:
