@@ -66,3 +66,21 @@ def test_running_counts_survive_restart(spark, topic_parts, tmp_path):
     expected = monitors.gas_alert_counts_by_node(messages, thresholds)
     assert normalized(tuple(r) for r in got.select(*expected.columns).collect()) == \
         normalized(tuple(r) for r in expected.collect())
+
+
+def test_preview_shows_first_rows_of_each_batch(spark, topic_parts, tmp_path):
+    messages, parts = topic_parts
+    topic, sink = str(tmp_path / "topic"), monitors.Sink.under(str(tmp_path / "preview"))
+    deliver(parts, topic)
+    stream = read_topic_stream(spark, path=topic, max_files_per_trigger=1)
+    monitors.run_to_end(monitors.start_preview(monitors.range_monitor(stream), sink, 9, None, console=False), 300)
+    shown = spark.read.parquet(sink.path)
+    batches = sorted(r.batch_id for r in shown.select("batch_id").distinct().collect())
+    assert len(batches) == len(parts)
+    expected = []
+    for part in parts:
+        head = spark.read.parquet(part).orderBy("partition", "offset").limit(9).collect()
+        expected.append([(r.partition, r.offset) for r in head])
+    got = sorted([sorted((r.partition, r.offset) for r in shown.where(F.col("batch_id") == b).collect())
+                  for b in batches])
+    assert got == sorted(sorted(e) for e in expected)
