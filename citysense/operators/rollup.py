@@ -216,6 +216,6 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
 
 
 def report_order(columns: list[str]) -> list[Column]:
-    """The total order of a report: node, time bucket, parameter, sensor, unit; NULL first."""
+    """The total order of a report: node, time bucket(s), parameter, sensor, unit; NULL first."""
     bucket = [c for c in BUCKET_COLUMNS.values() if c in columns]
     return [F.col(c).asc_nulls_first() for c in ["node_id", *bucket, "parameter", "sensor", "unit"]]

@@ -81,11 +81,14 @@ def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def run_report(spark: SparkSession, root: str, name: str, out: str | None = None) -> DataFrame:
-    """Compute the named report over the data set `root`, write it as one CSV folder, return it ordered."""
-    report = materialize(spark, build_report(typed_inputs(spark, root), name, ordered=False))
-    order = report_order(report.columns)
-    write_csv(report, out or new_output_path(spark, name), single_file=True, order=order)
-    return report.orderBy(*order)
+    """Compute the named report over the data set `root`, write it as one CSV folder, return it.
+
+    The report is sorted once (range-partitioned, in parallel) and saved; the
+    CSV part files and the returned rows both read it in report order.
+    """
+    report = materialize(spark, build_report(typed_inputs(spark, root), name))
+    write_csv(report, out or new_output_path(spark, name))
+    return report
 
 
 def preview(report: DataFrame, rows: int = 20) -> DataFrame:

@@ -7,7 +7,7 @@ folder; every report is then a small re-aggregation of it, so the readings
 are scanned once for all eleven reports instead of twice per report.  The
 catalog fan-out weights and node places are likewise prepared (and their
 size checked for broadcast) once.  Each report is previewed (first 20 rows)
-and written to its own CSV folder.
+and written to its own CSV folder, part files in report order.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from citysense.operators.joins import broadcast_if_small
 from citysense.operators.rollup import DAY, HOUR, catalog_weights, node_places, summarize_readings
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.operators.rollup import report_order
-from citysense.plans.reports import LIVE_REPORTS, build_report, materialize, preview
+from citysense.plans.reports import LIVE_REPORTS, build_report, materialize
 from citysense.sources.csv_files import write_csv
 from citysense.sources.scratch import new_output_path
 
@@ -56,13 +56,17 @@ def run_report_suite(spark: SparkSession, inputs: TypedInputs, out_root: str, na
     places = broadcast_if_small(node_places(shared.locations))
     built = {name: build_report(shared, name, summary=summary, weights=weights, places=places, ordered=False)
              for name in names}
-    rows = materialize(spark, suite_rows(built))
+    # One range-partitioned sort of all reports, saved once: each report is then
+    # a run of consecutive partitions already in report order, so previews and
+    # writes read it in order with no further shuffle or sort.
+    order = [F.col("report").asc()] + report_order(SUITE_COLUMNS)
+    rows = materialize(spark, suite_rows(built).orderBy(*order))
     for name, report in built.items():
         one = rows.where(F.col("report") == F.lit(name)).select(*report.columns)
         if show:
             print(f"report {name}")
-            preview(one, preview_rows).show(preview_rows, truncate=False)
-        write_csv(one, f"{out_root.rstrip('/')}/{name}", single_file=True, order=report_order(one.columns))
+            one.show(preview_rows, truncate=False)
+        write_csv(one, f"{out_root.rstrip('/')}/{name}")
     return rows
 
 

@@ -1,5 +1,6 @@
 """The command line drives the same jobs: a report, a feed export and replay, a monitor run."""
 
+import csv
 import os
 
 from citysense import cli
@@ -36,7 +37,19 @@ def test_suite_from_csv_exports_equals_suite_from_tables(spark, data_root, tmp_p
               "--out", str(tmp_path / "from_csv")])
     from_tables = run_report_suite(spark, typed_inputs(spark, data), str(tmp_path / "from_tables"), show=False)
     for report in ("temperature_mean_hourly", "particulate_extremes_daily"):
-        a = spark.read.option("header", "true").csv(str(tmp_path / "from_csv" / report))
-        b = spark.read.option("header", "true").csv(str(tmp_path / "from_tables" / report))
-        assert a.collect() == b.collect()
-        assert a.count() == from_tables.where(f"report = '{report}'").count()
+        a = read_parts_in_order(tmp_path / "from_csv" / report)
+        b = read_parts_in_order(tmp_path / "from_tables" / report)
+        assert a == b
+        assert len(a) == from_tables.where(f"report = '{report}'").count()
+        keys = [(r[2], -1 if r[0] == "" else int(r[0]), r[3], r[5], r[6]) for r in a]
+        assert keys == sorted(keys)
+
+
+def read_parts_in_order(folder):
+    """Rows of a CSV folder, part files in name order, each file's header skipped."""
+    rows = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-") and name.endswith(".csv"):
+            with open(os.path.join(folder, name), newline="", encoding="utf-8") as f:
+                rows += list(csv.reader(f))[1:]
+    return rows
