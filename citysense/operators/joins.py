@@ -5,20 +5,28 @@ catalog rows for its sensor and m location rows for its node yields
 max(k,1) x max(m,1) enriched rows.  Validity times of locations are ignored.
 
 Scale: the catalog and the location list are dimension tables.  They are
-broadcast only after a row-count check.  Past the limit the join becomes a
-salted shuffle join: each dimension row is copied to every salt bucket and
-each fact row goes to one bucket chosen by a hash of its content, so a node
-holding a third of all readings is spread over all buckets instead of one
-task.
+broadcast only after a check of their row count and of the bytes their
+values take.  Past the limit the join becomes a shuffle join that salts hot
+keys only: fact rows are counted per join key (a map-side partial aggregate,
+so a hot key costs one row per task), and each key holding more than
+`HOT_KEY_ROWS` fact rows is spread over `SALT_BUCKETS` buckets, its fact rows
+by a hash of their content and its dimension rows copied to every bucket.
+Other keys keep one bucket and their dimension rows are not copied, so a node
+holding a third of all readings is spread over many tasks while the
+dimension is not multiplied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table that is shipped to every executor (rows).
+# Largest dimension table that is shipped to every executor: rows, and bytes
+# (each row's JSON text plus 8 bytes per field, above its in-memory size).
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# A join key with more fact rows than this is hot and gets salted.
+HOT_KEY_ROWS = 1_000_000
 # Buckets a hot join key is spread over when the dimension is too large to broadcast.
 SALT_BUCKETS = 64
 
@@ -26,29 +34,62 @@ MATCH_SENSOR = "sensor"
 MATCH_CHANNEL = "channel"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` with a broadcast hint if it has at most `max_rows` rows, else unchanged.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True if `df` has at most `max_rows` rows whose values take at most `max_bytes`.
 
-    The check reads at most `max_rows + 1` rows, so it stays cheap on a large
-    table.
+    The check reads at most `max_rows + 1` rows and returns one aggregate
+    row, so it stays cheap on a large table.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    size = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns]))) + F.lit(8 * len(df.columns))
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` with a broadcast hint if it passes `fits_broadcast`, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def _any_null(keys: list[str]) -> Column:
+    cond = F.col(keys[0]).isNull()
+    for k in keys[1:]:
+        cond = cond | F.col(k).isNull()
+    return cond
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
-                   max_rows: int = BROADCAST_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   max_rows: int = BROADCAST_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS,
+                   hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a fact table to a dimension table on `keys`, keeping the USING-join columns.
 
-    A dimension of at most `max_rows` rows is broadcast.  A larger one is
-    joined with salting: the result is the same rows, but no single task has
-    to take every fact row of a hot key.
+    A dimension that passes `fits_broadcast(dim, max_rows)` is broadcast.  A
+    larger one is joined by a shuffle that salts the hot keys (more than
+    `hot_rows` fact rows): the result is the same rows, but no single task
+    has to take every fact row of a hot key.  Fact rows with a NULL key match
+    nothing and are spread too.  If more than `max_hot_keys` keys are hot,
+    every key is salted.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), keys, how)
-    salt = "__salt"
-    spread = dim.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    bucketed = fact.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets)))
+    salt, flag = "__salt", "__hot"
+    hot_keys = fact.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
+    if fits_broadcast(hot_keys, max_hot_keys):
+        listed = F.broadcast(hot_keys.withColumn(flag, F.lit(True)))
+        fact_hot = fact.join(listed, keys, "left").select(
+            *[F.col(c) for c in fact.columns], (F.col(flag).isNotNull() | _any_null(keys)).alias(flag))
+        dim_hot = dim.join(listed, keys, "left").select(
+            *[F.col(c) for c in dim.columns], F.col(flag).isNotNull().alias(flag))
+    else:
+        fact_hot = fact.withColumn(flag, F.lit(True))
+        dim_hot = dim.withColumn(flag, F.lit(True))
+    buckets = F.lit(salt_buckets)
+    bucketed = fact_hot.withColumn(
+        salt, F.when(F.col(flag), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), buckets)).otherwise(0)
+    ).drop(flag)
+    spread = dim_hot.withColumn(
+        salt, F.explode(F.when(F.col(flag), F.sequence(F.lit(0), buckets - 1)).otherwise(F.array(F.lit(0))))
+    ).drop(flag)
     return bucketed.join(spread, keys + [salt], how).drop(salt)
 
 

@@ -107,15 +107,29 @@ def test_result_does_not_depend_on_partitioning(spark, parts):
     assert stats(rollup(readings, t[1], t[2], "temperature", "hour"), "hour_of_day") == {1: (15, 10.0), 2: (5, 40.0)}
 
 
-def test_salted_join_equals_broadcast_join(spark):
+@pytest.mark.parametrize("hot_rows,max_hot_keys", [(2, 100), (0, 100), (10**9, 100), (2, 0)])
+def test_salted_join_equals_broadcast_join(spark, hot_rows, max_hot_keys):
     from citysense.operators.joins import join_dimension
 
     readings, catalog, locations = tables(spark, TEMPERATURE * 3 + [
         ("2020/09/19 01:00:00", "n004", "cam", "image_detector", "car_total", "3", "3"),
-        ("2020/09/19 01:00:00", "n009", "cam", "image_detector", "car_total", "3", "3")])
+        ("2020/09/19 01:00:00", "n009", "cam", "image_detector", "car_total", "3", "3"),
+        ("2020/09/19 02:00:00", None, "cam", "image_detector", "car_total", "4", "4"),
+        ("2020/09/19 03:00:00", None, "cam", "image_detector", "car_total", "5", "5")])
     side = locations.select("node_id", "address")
     broadcast = join_dimension(readings, side, ["node_id"])
-    salted = join_dimension(readings, side, ["node_id"], max_rows=0, salt_buckets=4)
-    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    salted = join_dimension(readings, side, ["node_id"], max_rows=0, salt_buckets=4,
+                            hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+    assert "SortMergeJoin" in salted._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
-    assert salted.count() == 3 * 4 + 2 + 1
+    assert salted.count() == 3 * 4 + 2 + 1 + 2
+
+
+def test_broadcast_check_counts_bytes(spark):
+    from citysense.operators.joins import fits_broadcast
+
+    # Two rows, the second with a 1,000-character address made up for the test.
+    df = spark.createDataFrame([("n001", "a"), ("n002", "x" * 1000)], "node_id string, address string")
+    assert fits_broadcast(df, max_rows=2, max_bytes=10_000)
+    assert not fits_broadcast(df, max_rows=1, max_bytes=10_000)
+    assert not fits_broadcast(df, max_rows=2, max_bytes=1_000)
