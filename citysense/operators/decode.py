@@ -9,7 +9,7 @@ array is kept with `decode_ok = false` and NULL fields, so nothing is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.parsing import parse_number, parse_timestamp
@@ -20,18 +20,27 @@ _NUMERIC = {"value_hrf", "hrf_minval", "hrf_maxval", "latitude", "longitude"}
 DECODED_COLUMNS = ["partition", "offset", "event_key", "decode_ok"] + FEED_COLUMNS
 
 
+def feed_array(value: Column | str = "value") -> Column:
+    """The message value parsed as a JSON array of text, NULL when it is not JSON."""
+    return F.from_json((F.col(value) if isinstance(value, str) else value).cast("string"), "array<string>")
+
+
+def decodable(value: Column | str = "value") -> Column:
+    """True when the message value is a JSON array of exactly eleven fields, else false (never NULL)."""
+    return F.coalesce(F.size(feed_array(value)) == 11, F.lit(False))
+
+
 def decode_messages(messages: DataFrame, keep_value_text: bool = False) -> DataFrame:
     """Typed feed rows of `messages` (columns key, value, partition, offset).
 
     With `keep_value_text`, the value element's text as sent is kept as
     `value_text`, for alert lines that print it unchanged.
     """
-    array = F.from_json(F.col("value").cast("string"), "array<string>")
     decoded = messages.select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("event_key"),
-        array.alias("__fields"),
+        feed_array().alias("__fields"),
     ).withColumn("decode_ok", F.coalesce(F.size("__fields") == 11, F.lit(False)))
 
     def element(i: int):

@@ -36,9 +36,10 @@ OVERALL = "overall"
 HOUR = "hour"
 DAY = "day"
 MONTH = "month"
+DATE = "date"
 
 # Output column of each time bucket.
-BUCKET_COLUMNS = {HOUR: "hour_of_day", DAY: "day_of_month", MONTH: "month"}
+BUCKET_COLUMNS = {HOUR: "hour_of_day", DAY: "day_of_month", MONTH: "month", DATE: "reading_date"}
 
 MEAN = "mean"
 EXTREMES = "extremes"
@@ -48,7 +49,7 @@ ROWS = "rows"
 VALUES = "values"
 
 def bucket_expr(grain: str) -> Column:
-    """The time bucket of a reading: hour of day, day of month or calendar month."""
+    """The time bucket of a reading: hour of day, day of month, calendar month or calendar date."""
     ts = F.col("timestamp")
     if grain == HOUR:
         return F.hour(ts)
@@ -56,6 +57,8 @@ def bucket_expr(grain: str) -> Column:
         return F.dayofmonth(ts)
     if grain == MONTH:
         return F.trunc(F.to_date(ts), "month")
+    if grain == DATE:
+        return F.to_date(ts)
     raise ValueError(f"unknown grain {grain!r}")
 
 
@@ -126,7 +129,8 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     - `fam`: a family name (`temperature`, `concentration`, `particulate`,
       `traffic`, `humidity`) or a `Family`.
     - `grain`: `overall`, `hour` (hour of day pooled over days), `day` (day of
-      month pooled over months) or `month` (calendar month).
+      month pooled over months), `month` (calendar month) or `date` (calendar
+      date).
     - `measure`: `mean` (rounded half away from zero to 2 places),
       `extremes` (max and min) or `total` (sum over joined rows).
     - `match`: `sensor` joins the catalog on sensor name alone; `channel`

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import address_label, high_concentration, out_of_range, sensor_fault
+from citysense.operators import delivery
 from citysense.operators.decode import decode_messages
 from citysense.operators.feeds import gas_thresholds, lookup_gas_threshold
 from citysense.plans.enrichment import typed_locations_job
@@ -53,3 +54,8 @@ def address_labels(spark: SparkSession, root: str) -> DataFrame:
         "node_id", "address", address_label("address", 1).alias("label_1"),
         address_label("address", 3).alias("label_3"),
     )
+
+
+def feed_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition and event date: messages, undecodable, re-sent and late (over an hour) ones."""
+    return delivery.feed_delivery_profile(tables.read_feed_messages(spark, root))

@@ -124,3 +124,20 @@ SELECT d.node_id, count(*) AS messages,
 FROM decoded d LEFT JOIN gas_thresholds t ON d.sensor = t.sensor
 WHERE d.decode_ok
 GROUP BY 1"""
+
+# Broker and event times in one frame; the first copy of a message is the earliest by broker time.
+FEED_DELIVERY_PROFILE_SQL = f"""WITH {DECODED_CTE},
+copies AS (
+  SELECT m.topic, m."partition", m."offset", m.key, m.value,
+         {timestamp_sql("decode(m.key)")} AS event_time,
+         epoch_us(m.timestamp) - epoch_us({timestamp_sql("decode(m.key)")}) AS lag_us,
+         row_number() OVER (PARTITION BY m.topic, m.key, m.value ORDER BY m.timestamp, m."partition", m."offset") AS copy_no
+  FROM feed_messages m
+)
+SELECT c.topic, c."partition", CAST(c.event_time AS DATE) AS event_date, count(*) AS messages,
+       count(*) FILTER (WHERE NOT d.decode_ok) AS undecodable,
+       count(*) FILTER (WHERE c.copy_no > 1) AS resent,
+       count(*) FILTER (WHERE c.lag_us > 3600000000) AS late,
+       CAST(floor(max(c.lag_us) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM copies c JOIN decoded d ON c."partition" = d."partition" AND c."offset" = d."offset"
+GROUP BY 1, 2, 3"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citysense.operators.joins import MATCH_CHANNEL, MATCH_SENSOR
 from citysense.operators.rollup import (
-    DAY, EXTREMES, HOUR, MEAN, MONTH, OVERALL, ROWS, TOTAL, VALUES, report_order, rollup,
+    DATE, DAY, EXTREMES, HOUR, MEAN, MONTH, OVERALL, ROWS, TOTAL, VALUES, report_order, rollup,
 )
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.sources.csv_files import write_csv
@@ -51,6 +51,7 @@ REPORTS: dict[str, ReportSpec] = {
     "temperature_mean_monthly": ReportSpec("temperature", MONTH, MEAN),
     "concentration_mean_monthly": ReportSpec("concentration", MONTH, MEAN),
     "particulate_mean_monthly": ReportSpec("particulate", MONTH, MEAN),
+    "particulate_mean_daily_by_date": ReportSpec("particulate", DATE, MEAN),
     # Corrected variants: full-channel catalog match, mean over present values.
     "particulate_mean_hourly_channel_match": ReportSpec("particulate", HOUR, MEAN, match=MATCH_CHANNEL),
     "temperature_mean_overall_present_values": ReportSpec("temperature", OVERALL, MEAN, denominator=VALUES),
@@ -172,6 +173,11 @@ def particulate_mean_monthly(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "particulate_mean_monthly")
 
 
+def particulate_mean_daily_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Particulate means per node by calendar date, not day of month pooled over months."""
+    return run_report(spark, root, "particulate_mean_daily_by_date")
+
+
 def particulate_mean_hourly_channel_match(spark: SparkSession, root: str) -> DataFrame:
     return run_report(spark, root, "particulate_mean_hourly_channel_match")
 

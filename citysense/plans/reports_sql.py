@@ -21,6 +21,7 @@ _BUCKET = {
     "hour": ("hour_of_day", "CAST(hour(timestamp) AS INTEGER)"),
     "day": ("day_of_month", "CAST(day(timestamp) AS INTEGER)"),
     "month": ("month", "CAST(date_trunc('month', timestamp) AS DATE)"),
+    "date": ("reading_date", "CAST(timestamp AS DATE)"),
 }
 
 _CHANNEL_ENRICHED_CTE = """
@@ -106,6 +107,7 @@ PARTICULATE_MEAN_OVERALL_SQL = report_sql("particulate", "overall", "mean")
 TEMPERATURE_MEAN_MONTHLY_SQL = report_sql("temperature", "month", "mean")
 CONCENTRATION_MEAN_MONTHLY_SQL = report_sql("concentration", "month", "mean")
 PARTICULATE_MEAN_MONTHLY_SQL = report_sql("particulate", "month", "mean")
+PARTICULATE_MEAN_DAILY_BY_DATE_SQL = report_sql("particulate", "date", "mean")
 PARTICULATE_MEAN_HOURLY_CHANNEL_MATCH_SQL = report_sql("particulate", "hour", "mean", match="channel")
 TEMPERATURE_MEAN_OVERALL_PRESENT_VALUES_SQL = report_sql("temperature", "overall", "mean", denominator="values")
 

@@ -43,6 +43,7 @@ CHECKS = [
     (messages.flag_high_concentration, messages_sql.FLAG_HIGH_CONCENTRATION_SQL),
     (messages.alert_counts_by_node_date, messages_sql.ALERT_COUNTS_BY_NODE_DATE_SQL),
     (messages.address_labels, messages_sql.ADDRESS_LABELS_SQL),
+    (messages.feed_delivery_profile, messages_sql.FEED_DELIVERY_PROFILE_SQL),
     (quality.reading_quality_profile, quality_sql.READING_QUALITY_PROFILE_SQL),
     (quality.temperature_daily_by_date, quality_sql.TEMPERATURE_DAILY_BY_DATE_SQL),
     (quality.node_daily_coverage, quality_sql.NODE_DAILY_COVERAGE_SQL),

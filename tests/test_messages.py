@@ -73,3 +73,42 @@ def test_encode_then_decode_round_trips(spark):
     assert all(r.decode_ok for r in rows)
     assert rows[0].value_hrf == 0.0001 and rows[0].address == 'Mill Rd, Gate "B"'
     assert rows[1].value_hrf is None and rows[1].address == "  Harbor " and rows[1].hrf_unit is None
+
+
+TOPIC = "key binary, value binary, topic string, partition int, offset bigint, timestamp {}"
+
+
+def topic_rows(broker_type):
+    """Six made-up deliveries: a re-sent copy on another partition, a late one, junk and NULL keys."""
+    t0 = dt.datetime(2026, 3, 8, 1, 59, 0)
+    second = dt.timedelta(seconds=1)
+    return [
+        (b"2026-03-08 01:59:00", SPACED.encode(), "feed", 0, 0, t0 + 2 * second),
+        (b"2026-03-08 01:59:00", SPACED.encode(), "feed", 1, 0, t0 + 9 * second),       # re-sent copy
+        (b"2026-03-08 01:59:00", SPACED.encode(), "feed", 1, 1, t0 + 10 * second),      # and again
+        (b"2026-03-08 01:59:00", TRUNCATED.encode(), "feed", 0, 1, t0 + 3601 * second),  # late, undecodable
+        (None, SPACED.encode(), "feed", 0, 2, t0),
+        (None, SPACED.encode(), "feed", 1, 2, t0 + second),                             # re-sent, NULL key
+    ]
+
+
+def test_feed_delivery_profile(spark):
+    from citysense.operators.delivery import feed_delivery_profile
+
+    df = spark.createDataFrame(topic_rows(None), TOPIC.format("timestamp_ntz"))
+    got = {(r.partition, r.event_date): tuple(r)[3:] for r in feed_delivery_profile(df).collect()}
+    day = dt.date(2026, 3, 8)
+    # messages, undecodable, resent, late, max_lag_seconds
+    assert got == {(0, day): (2, 1, 0, 1, 3601), (1, day): (2, 0, 2, 0, 10),
+                   (0, None): (1, 0, 0, 0, None), (1, None): (1, 0, 1, 0, None)}
+
+
+def test_feed_delivery_profile_with_zoned_broker_times(spark):
+    from citysense.operators.delivery import feed_delivery_profile
+
+    # Broker instants as a Kafka source gives them: wall-clock times in UTC, read in zone UTC.
+    df = spark.createDataFrame(topic_rows(None), TOPIC.format("timestamp_ntz"))
+    zoned = df.withColumn("timestamp", F.to_utc_timestamp(F.col("timestamp").cast("string"), "UTC"))
+    assert dict(zoned.dtypes)["timestamp"] == "timestamp"
+    got = sorted(tuple(r) for r in feed_delivery_profile(zoned, zone="UTC").where("event_date IS NOT NULL").collect())
+    assert [r[3:] for r in got] == [(2, 1, 0, 1, 3601), (2, 0, 2, 0, 10)]
