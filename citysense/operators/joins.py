@@ -34,16 +34,31 @@ MATCH_SENSOR = "sensor"
 MATCH_CHANNEL = "channel"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True if `df` has at most `max_rows` rows whose values take at most `max_bytes`.
+def _size_check(df: DataFrame, tag: int, max_rows: int) -> DataFrame:
+    size = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns]))) + F.lit(8 * len(df.columns))
+    return df.limit(max_rows + 1).agg(F.lit(tag).alias("tag"), F.count(F.lit(1)).alias("rows"),
+                                      F.sum(size).alias("bytes"))
 
-    The check reads at most `max_rows + 1` rows and returns one aggregate
-    row, so it stays cheap on a large table.
+
+def fit_broadcast(dfs: list[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT,
+                  max_bytes: int = BROADCAST_BYTE_LIMIT) -> list[bool]:
+    """For each of `dfs`: at most `max_rows` rows whose values take at most `max_bytes`?
+
+    One query checks them all.  It reads at most `max_rows + 1` rows of each
+    and returns one aggregate row per table, so it stays cheap on a large one.
     """
-    size = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns]))) + F.lit(8 * len(df.columns))
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
-    return stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes
+    checks = [_size_check(df, i, max_rows) for i, df in enumerate(dfs)]
+    union = checks[0]
+    for check in checks[1:]:
+        union = union.unionByName(check)
+    stats = {r["tag"]: r for r in union.collect()}
+    return [stats[i]["rows"] <= max_rows and (stats[i]["bytes"] or 0) <= max_bytes for i in range(len(dfs))]
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                   max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True if `df` has at most `max_rows` rows whose values take at most `max_bytes`."""
+    return fit_broadcast([df], max_rows, max_bytes)[0]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -51,6 +66,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def broadcast_each_if_small(*dfs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """Each of `dfs` with a broadcast hint if it passes the size check, checked in one query."""
+    return [F.broadcast(df) if small else df for df, small in zip(dfs, fit_broadcast(list(dfs), max_rows))]
+
+
 def _any_null(keys: list[str]) -> Column:
     cond = F.col(keys[0]).isNull()
     for k in keys[1:]:

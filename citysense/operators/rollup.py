@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 
 from citysense.functions.rounding import exact_value, rounded_quotient
 from citysense.operators.families import Family, family, unit_sensor_filter
-from citysense.operators.joins import MATCH_CHANNEL, MATCH_SENSOR, broadcast_if_small, catalog_keys
+from citysense.operators.joins import (
+    MATCH_CHANNEL, MATCH_SENSOR, broadcast_each_if_small, broadcast_if_small, catalog_keys,
+)
 
 OVERALL = "overall"
 HOUR = "hour"
@@ -170,8 +172,12 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     else:
         per_channel = summary.groupBy("node_id", "sensor", "parameter", *sub_keys, *bucket_keys).agg(*stats)
 
-    if weights is None:
+    if weights is None and places is None:
+        weights, places = broadcast_each_if_small(catalog_weights(catalog, match), node_places(locations))
+    elif weights is None:
         weights = broadcast_if_small(catalog_weights(catalog, match))
+    elif places is None:
+        places = broadcast_if_small(node_places(locations))
     how = "left"
     if fam.unit is not None:
         weights = weights.where(F.col("unit") == F.lit(fam.unit))
@@ -187,8 +193,6 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
         F.min("first_timestamp").alias("first_timestamp"),
     )
 
-    if places is None:
-        places = broadcast_if_small(node_places(locations))
     placed = per_unit.join(places, "node_id", "left")
     m = F.coalesce(F.col("place_rows"), F.lit(1))
 

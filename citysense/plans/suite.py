@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citysense.operators.joins import broadcast_if_small
+from citysense.operators.joins import broadcast_each_if_small
 from citysense.operators.rollup import DAY, HOUR, catalog_weights, node_places, summarize_readings
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.operators.rollup import report_order
@@ -52,8 +52,7 @@ def run_report_suite(spark: SparkSession, inputs: TypedInputs, out_root: str, na
     # further shuffle.
     summary = materialize(spark, summary.repartition("node_id", "sensor", "parameter"))
     shared = TypedInputs(readings, catalog, spark.table("locations"))
-    weights = broadcast_if_small(catalog_weights(catalog))
-    places = broadcast_if_small(node_places(shared.locations))
+    weights, places = broadcast_each_if_small(catalog_weights(catalog), node_places(shared.locations))
     built = {name: build_report(shared, name, summary=summary, weights=weights, places=places, ordered=False)
              for name in names}
     # One range-partitioned sort of all reports, saved once: each report is then
