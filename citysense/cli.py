@@ -23,7 +23,6 @@ from citysense.operators.feeds import gas_thresholds
 from citysense.plans import feeds, ingest, reports, suite
 from citysense.plans.inputs import typed_inputs, typed_inputs_from_csv
 from citysense.sources import tables
-from citysense.sources.csv_files import read_feed_csv
 from citysense.sources.messages import encode_feed, publish_to_folder, publish_to_kafka, read_topic_stream
 from citysense.streaming import monitors
 
@@ -90,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "export-feed":
         feeds.save_feed(spark, args.data, args.family, out=args.out)
     elif args.command == "publish":
-        messages = encode_feed(read_feed_csv(spark, args.feed))
+        messages = encode_feed(feeds.read_saved_feed(spark, args.feed))
         if args.kafka:
             publish_to_kafka(messages, args.kafka, args.topic)
         else:

@@ -80,7 +80,8 @@ def _any_null(keys: list[str]) -> Column:
 
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "left",
                    max_rows: int = BROADCAST_ROW_LIMIT, salt_buckets: int = SALT_BUCKETS,
-                   hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS, max_hot_keys: int = BROADCAST_ROW_LIMIT,
+                   small: bool | None = None) -> DataFrame:
     """Join a fact table to a dimension table on `keys`, keeping the USING-join columns.
 
     A dimension that passes `fits_broadcast(dim, max_rows)` is broadcast.  A
@@ -88,9 +89,12 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str =
     `hot_rows` fact rows): the result is the same rows, but no single task
     has to take every fact row of a hot key.  Fact rows with a NULL key match
     nothing and are spread too.  If more than `max_hot_keys` keys are hot,
-    every key is salted.
+    every key is salted.  `small` passes the result of a size check already
+    made on `dim` (see `fit_broadcast`).
     """
-    if fits_broadcast(dim, max_rows):
+    if small is None:
+        small = fits_broadcast(dim, max_rows)
+    if small:
         return fact.join(F.broadcast(dim), keys, how)
     salt, flag = "__salt", "__hot"
     hot_keys = fact.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
@@ -165,7 +169,8 @@ def enrich_readings(readings: DataFrame, catalog: DataFrame, locations: DataFram
     with several channels repeats each of its readings once per channel;
     `match="channel"` also compares subsystem and parameter.
     """
-    with_catalog = join_dimension(readings, _catalog_side(catalog, match, []), catalog_keys(match))
-    return join_dimension(with_catalog, _location_side(locations, with_times=False), ["node_id"]).select(
-        *ENRICHED_OUTPUT
-    )
+    catalog_side = _catalog_side(catalog, match, [])
+    location_side = _location_side(locations, with_times=False)
+    catalog_small, locations_small = fit_broadcast([catalog_side, location_side])
+    with_catalog = join_dimension(readings, catalog_side, catalog_keys(match), small=catalog_small)
+    return join_dimension(with_catalog, location_side, ["node_id"], small=locations_small).select(*ENRICHED_OUTPUT)

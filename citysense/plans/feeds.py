@@ -97,18 +97,29 @@ def save_feed(spark: SparkSession, root: str, family: str = "concentration", out
     return write_csv(feed_as_text(family_feed(spark, root, family)), path)
 
 
+def read_saved_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A saved feed read back as text, in time order (NULL first).
+
+    Spark packs the part files into read tasks by size, not by name, so the
+    order is restored from the time text, whose fixed width makes text
+    order time order.
+    """
+    return read_feed_csv(spark, path).orderBy(F.col("timestamp").asc_nulls_first())
+
+
 def export_feed_csv(spark: SparkSession, root: str, family: str = "concentration") -> DataFrame:
     """Save a family feed as CSV for replay and return the saved rows read back as text."""
-    return read_feed_csv(spark, save_feed(spark, root, family))
+    return read_saved_feed(spark, save_feed(spark, root, family))
 
 
 def publish_feed_messages(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:
     """Replay the saved concentration feed as keyed JSON messages to the feed topic.
 
-    Without a broker, the topic is a folder in the Kafka column layout; the
-    returned rows are the published key and value as text.
+    Messages go out in time order, as the feed was saved.  Without a broker,
+    the topic is a folder in the Kafka column layout; the returned rows are
+    the published key and value as text.
     """
-    saved = read_feed_csv(spark, save_feed(spark, root, "concentration"))
+    saved = read_saved_feed(spark, save_feed(spark, root, "concentration"))
     topic = topic_path or new_output_path(spark, "topic")
     publish_to_folder(encode_feed(saved), topic, FEED_TOPIC)
     return read_topic(spark, topic).select(F.col("key").cast("string").alias("key"),
