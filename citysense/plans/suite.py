@@ -47,9 +47,11 @@ def run_report_suite(spark: SparkSession, inputs: TypedInputs, out_root: str, na
     readings = spark.table("readings")
     catalog = spark.table("sensors")
     summary = summarize_readings(readings, catalog, ["temperature", "concentration", "particulate"], [HOUR, DAY])
-    # The summary is small; clustering it by node and channel lets every
-    # report regroup it (by node, channel and a coarser bucket) without a
-    # further shuffle.
+    # The summary holds at most one row per node, channel, hour and day of
+    # month (744 per channel however many readings a hot node sends), far
+    # fewer rows than the readings.  Clustering it by node and channel lets
+    # every report regroup it (by node, channel and a coarser bucket)
+    # without a further shuffle.
     summary = materialize(spark, summary.repartition("node_id", "sensor", "parameter"))
     shared = TypedInputs(readings, catalog, spark.table("locations"))
     weights, places = broadcast_each_if_small(catalog_weights(catalog), node_places(shared.locations))
