@@ -1,4 +1,4 @@
-"""Laws that have no single SQL answer: file and message round trips, approximations."""
+"""Laws that have no single SQL answer: file and message round trips, batch equal to live, approximations."""
 
 import math
 import os
@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from citysense.operators.decode import decode_messages
+from citysense.operators.feeds import gas_thresholds
 from citysense.plans import feeds, quality
 from citysense.plans.enrichment import temperature_readings, typed_readings_job
+from citysense.sources.messages import encode_feed, publish_to_folder, read_topic_stream
 from citysense.sources.tables import FEED_COLUMNS
+from citysense.streaming import monitors
 
 NUMERIC = ["value_hrf", "hrf_minval", "hrf_maxval", "latitude", "longitude"]
 
@@ -72,3 +75,34 @@ def test_distinct_nodes_within_five_percent(spark, folder):
     for r in exact:
         assert got[r.d].reading_count == r.n
         assert abs(got[r.d].approx_nodes - r.k) <= 0.05 * r.k
+
+
+def monitored(spark, monitor_rows, tmp_path, name):
+    """Run a monitor over a topic folder to its end and return what its sink holds."""
+    sink = monitors.Sink.under(str(tmp_path / name))
+    monitors.run_to_end(monitors.start_append(monitor_rows, sink, None), 600)
+    return spark.read.parquet(sink.path)
+
+
+def published(spark, folder, family, tmp_path):
+    """The family feed saved, replayed as messages to a topic folder, and read as a stream."""
+    saved = feeds.read_saved_feed(spark, feeds.save_feed(spark, folder, family, out=str(tmp_path / f"feed_{family}")))
+    topic = publish_to_folder(encode_feed(saved), str(tmp_path / f"topic_{family}"), feeds.FEED_TOPIC)
+    return read_topic_stream(spark, path=topic)
+
+
+def test_gas_monitor_over_published_feed_equals_batch_alerts(spark, folder, tmp_path):
+    stream = published(spark, folder, "concentration", tmp_path)
+    live = monitored(spark, monitors.gas_monitor(stream, gas_thresholds(spark)), tmp_path, "gas")
+    columns = FEED_COLUMNS + ["threshold", "sensor_fault", "high_concentration"]
+    assert live.where(~F.col("decode_ok")).count() == 0
+    assert as_feed_rows(live.select(*columns)) == as_feed_rows(feeds.gas_alerts_from_tables(spark, folder).select(*columns))
+
+
+def test_range_monitor_over_published_feed_equals_batch_alerts(spark, folder, tmp_path):
+    stream = published(spark, folder, "temperature", tmp_path)
+    live = monitored(spark, monitors.range_monitor(stream), tmp_path, "range")
+    columns = FEED_COLUMNS + ["out_of_range"]
+    assert live.where(~F.col("decode_ok")).count() == 0
+    batch = feeds.temperature_alerts_from_tables(spark, folder).select(*columns)
+    assert as_feed_rows(live.select(*columns)) == as_feed_rows(batch)
