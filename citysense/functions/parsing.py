@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 # A decimal number written with ASCII digits: optional sign, digits with an
 # optional decimal point, optional exponent.  Surrounding white space is
 # allowed and ignored.  NaN, infinity, grouping commas and non-ASCII digits
-# do not match.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# do not match.  Quantifiers are possessive (the pieces never need to give
+# characters back), so a long junk value fails in linear time.
+NUMBER_PATTERN = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+$"
 
 # The only accepted time layout once slashes have become dashes.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

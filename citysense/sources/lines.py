@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]|"")*"'
-_UNQUOTED = r'[^,"]+'
-_FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})?"
+# Quantifiers are possessive: a field never needs to give characters back,
+# and without backtracking state a field or line of any length is matched
+# without deep recursion in the regular-expression engine.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_UNQUOTED = r'[^,"]++'
+_FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})?+"
 # A whole line of well-formed fields.
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # One field with the comma before it; lines are read with a comma prepended,
 # so every match consumes at least that comma.
 FIELD_PATTERN = rf',({_QUOTED}|{_UNQUOTED}|)'

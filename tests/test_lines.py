@@ -43,3 +43,22 @@ def test_csv_reader_drops_bad_records_whatever_is_selected(spark, tmp_path):
     assert df.count() == 1
     assert df.select("node_id").count() == 1
     assert df.collect()[0].value_hrf == "NA"
+
+
+def test_very_long_lines_parse_without_failing(spark):
+    # Made-up junk: a 200,000-character quoted address, 100,000 quote pairs, 100,000 commas,
+    # and unclosed quoting after a long field.
+    long_text = "a,b " * 50_000
+    lines = [
+        (2, f'2026/03/01 00:00:09,n1,met,"{long_text}",humidity,1,2'),
+        (3, '2026/03/01 00:00:09,n1,met,"' + '""' * 100_000 + '",humidity,1,2'),
+        (4, "," * 100_000),
+        (5, "2026/03/01 00:00:09,n1,met,hx2,humidity,1," + '"' + "x" * 200_000),
+    ]
+    df = spark.createDataFrame([("f.csv", n, l) for n, l in lines], "file_name string, line_no bigint, line string")
+    parsed = parse_lines(df)
+    good = {r.line_no: r for r in well_formed_readings(parsed).collect()}
+    bad = {r.line_no: r.field_count for r in malformed_lines(parsed).collect()}
+    assert sorted(good) == [2, 3]
+    assert good[2].sensor == long_text and good[3].sensor == '"' * 100_000
+    assert bad == {4: 100_001, 5: None}

@@ -29,6 +29,13 @@ def test_parse_number(spark, text, expected):
     assert got == expected
 
 
+def test_long_junk_values_parse_to_null(spark):
+    # Made-up junk of 200,000 characters; the rule rejects each in one pass over the text.
+    junk = ["1" * 200_000 + "x", " " * 200_000 + "1x", "1." + "2" * 200_000 + "e+5x", "1" * 200_000]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in junk], "t string").select(parse_number("t")).collect()]
+    assert got == [None, None, None, None]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
