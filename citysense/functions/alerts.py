@@ -55,9 +55,12 @@ def high_concentration(value="value_hrf", threshold="threshold") -> Column:
 
 
 def address_words(address: Column | str) -> Column:
-    """The address trimmed and split at runs of white space."""
-    trimmed = F.regexp_replace(_col(address), r"^\s+|\s+$", "")
-    return F.split(trimmed, r"\s+")
+    """The address split at runs of white space, leading and trailing white space ignored.
+
+    Splitting matches each run once, so this is linear in the address
+    length; only the first and last pieces can be empty, and those go.
+    """
+    return F.array_remove(F.split(_col(address), r"\s+"), "")
 
 
 def address_label(address: Column | str, words: int) -> Column:

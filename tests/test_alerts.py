@@ -49,3 +49,14 @@ def test_custom_thresholds(spark):
     rows = spark.createDataFrame([("co", 1.0)], "sensor string, value_hrf double")
     out = lookup_gas_threshold(rows, gas_thresholds(spark, {"co": 2.0}))
     assert out.select(high_concentration()).first()[0] is False
+
+
+def test_address_labels(spark):
+    from citysense.functions.alerts import address_label
+
+    # Made-up addresses, one with a 100,000-space gap between its words.
+    addresses = ["Elm St & 5th Ave", "  padded\tname  ", "   ", "", None, "one", "a" + " " * 100_000 + "b"]
+    df = spark.createDataFrame([(a,) for a in addresses], "address string")
+    got = [tuple(r) for r in df.select(address_label("address", 1), address_label("address", 3)).collect()]
+    assert got == [("Elm", "ElmSt&"), ("padded", "paddedname"), ("", ""), ("", ""), (None, None),
+                   ("one", "one"), ("a", "ab")]
