@@ -133,3 +133,14 @@ def test_broadcast_check_counts_bytes(spark):
     assert fits_broadcast(df, max_rows=2, max_bytes=10_000)
     assert not fits_broadcast(df, max_rows=1, max_bytes=10_000)
     assert not fits_broadcast(df, max_rows=2, max_bytes=1_000)
+
+
+def test_broadcast_checks_of_several_tables_run_as_one_query(spark):
+    from citysense.operators.joins import broadcast_each_if_small, fit_broadcast
+
+    small = spark.range(3).selectExpr("id AS node")
+    large = spark.range(50).selectExpr("id AS node", "repeat('x', 100) AS address")
+    assert fit_broadcast([small, large, small], max_rows=10) == [True, False, True]
+    hinted = broadcast_each_if_small(small, large, max_rows=10)
+    plans = [df._jdf.queryExecution().analyzed().toString() for df in hinted]
+    assert "ResolvedHint" in plans[0] and "ResolvedHint" not in plans[1]
