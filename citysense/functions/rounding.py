@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # sums scaled by fan-out counts stay exact.
 VALUE_SCALE = 6
 VALUE_DECIMAL = f"decimal(28,{VALUE_SCALE})"
+# Values of at least this magnitude do not fit VALUE_DECIMAL.
+EXACT_LIMIT = 1e22
 
 
 def exact_value(c: Column | str) -> Column:
@@ -23,12 +25,23 @@ def exact_value(c: Column | str) -> Column:
 
     Spark converts a double to decimal through its shortest text form, so
     `21.4` becomes exactly 21.400000 rather than the binary neighbour.
-    Magnitudes beyond 10^22 do not fit and give NULL.
+    Magnitudes of EXACT_LIMIT or more do not fit and give NULL.
     """
     value = F.col(c) if isinstance(c, str) else c
     return value.try_cast(VALUE_DECIMAL)
 
 
+def exact_sum_holds(total: Column, values: Column, max_value: Column, min_value: Column) -> Column:
+    """Whether an exact DECIMAL sum `total` of `values` present values is complete.
+
+    It is not when some value was too large to be summed exactly (the
+    group's extremes reach EXACT_LIMIT) or the sum overflowed (`try_sum`
+    left NULL although values are present); callers then use a DOUBLE sum.
+    """
+    fits = (max_value < F.lit(EXACT_LIMIT)) & (min_value > F.lit(-EXACT_LIMIT))
+    return (values == 0) | (total.isNotNull() & fits)
+
+
 def rounded_quotient(total: Column, count: Column, decimals: int = 2) -> Column:
     """`total / count` rounded half away from zero, as DOUBLE; NULL if either is NULL.
 

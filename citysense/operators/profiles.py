@@ -26,8 +26,8 @@ def exact_mean(units: str, count: str):
 
 
 def micro_units(value: str = "value_hrf"):
-    """A reading in exact micro-units (value x 10^6 as an integer)."""
-    return F.round(F.col(value) * F.lit(1e6)).cast("decimal(38,0)")
+    """A reading in exact micro-units (value x 10^6 as an integer); NULL when too large for DECIMAL(38,0)."""
+    return F.round(F.col(value) * F.lit(1e6)).try_cast("decimal(38,0)")
 
 
 def reading_quality_profile(raw_readings: DataFrame, typed_catalog: DataFrame) -> DataFrame:
@@ -67,13 +67,19 @@ def temperature_daily_by_date(readings: DataFrame) -> DataFrame:
     stats = rows.groupBy("node_id", F.to_date("timestamp").alias("reading_date")).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count("value_hrf").alias("value_count"),
-        F.sum(micro_units()).alias("units"),
+        F.try_sum(micro_units()).alias("units"),
+        F.count(micro_units()).alias("unit_count"),
+        F.avg("value_hrf").alias("double_mean"),
         F.min("value_hrf").alias("min_value"),
         F.max("value_hrf").alias("max_value"),
     )
+    # A value too large for micro-units, or a sum that overflowed, leaves the
+    # exact sum incomplete; such a group takes the DOUBLE mean instead.
+    exact = F.col("units").isNotNull() & (F.col("unit_count") == F.col("value_count"))
+    mean = F.when(exact, exact_mean("units", "value_count")).otherwise(F.col("double_mean"))
     return stats.select(
         "node_id", "reading_date", "reading_count", "value_count",
-        F.when(F.col("value_count") > 0, exact_mean("units", "value_count")).alias("mean_value"),
+        F.when(F.col("value_count") > 0, mean).alias("mean_value"),
         "min_value", "max_value",
     )
 

@@ -9,8 +9,9 @@ Joining first would multiply the largest table before aggregating it.  The
 rollup aggregates first instead (eager aggregation):
 
 1. Filter the readings to the family and aggregate them by node, sensor,
-   parameter and bucket, keeping rows, present values, an exact DECIMAL sum,
-   extremes and the earliest time.  All buffers are fixed width, so Spark
+   parameter and bucket, keeping rows, present values, an exact DECIMAL sum
+   (and a DOUBLE one for groups holding values too large for it), extremes
+   and the earliest time.  All buffers are fixed width, so Spark
    uses a hash aggregate with a map-side partial step; a hot node is
    combined before the shuffle.
 2. Reduce the catalog to one row per match key and unit with its row count
@@ -28,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citysense.functions.rounding import exact_value, rounded_quotient
+from citysense.functions.rounding import exact_sum_holds, exact_value, rounded_quotient
 from citysense.operators.families import Family, family, unit_sensor_filter
 from citysense.operators.joins import (
     MATCH_CHANNEL, MATCH_SENSOR, broadcast_each_if_small, broadcast_if_small, catalog_keys,
@@ -96,7 +97,8 @@ def summarize_readings(readings: DataFrame, catalog: DataFrame, families, grains
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value_hrf").alias("values"),
-        F.sum(exact_value("value_hrf")).alias("total"),
+        F.try_sum(exact_value("value_hrf")).alias("total"),
+        F.sum("value_hrf").alias("double_total"),
         F.max("value_hrf").alias("max_value"),
         F.min("value_hrf").alias("min_value"),
         F.min("timestamp").alias("first_timestamp"),
@@ -162,7 +164,8 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     stats = [
         F.sum("rows").alias("rows"),
         F.sum("values").alias("values"),
-        F.sum("total").alias("total"),
+        F.try_sum("total").alias("total"),
+        F.sum("double_total").alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
         F.min("first_timestamp").alias("first_timestamp"),
@@ -187,7 +190,8 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     per_unit = joined.groupBy("node_id", "parameter", "sensor", "unit", *bucket_keys).agg(
         F.sum(F.col("rows") * k).cast("bigint").alias("rows"),
         F.sum(F.col("values") * k).cast("bigint").alias("values"),
-        F.sum(F.col("total") * k).alias("total"),
+        F.try_sum(F.try_multiply(F.col("total"), k)).alias("total"),
+        F.sum(F.col("double_total") * k.cast("double")).alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
         F.min("first_timestamp").alias("first_timestamp"),
@@ -196,14 +200,20 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     placed = per_unit.join(places, "node_id", "left")
     m = F.coalesce(F.col("place_rows"), F.lit(1))
 
+    # Groups holding a value too large for the exact sum fall back to DOUBLE.
+    exact = exact_sum_holds(F.col("total"), F.col("values"), F.col("max_value"), F.col("min_value"))
     if measure == MEAN:
         if denominator not in (ROWS, VALUES):
             raise ValueError(f"denominator must be {ROWS!r} or {VALUES!r}")
-        measures = [rounded_quotient(F.col("total"), F.col(denominator)).alias("mean_value")]
+        wide = F.round(F.col("double_total") / F.col(denominator), 2)
+        mean = F.when(exact, rounded_quotient(F.col("total"), F.col(denominator))).otherwise(wide)
+        measures = [mean.alias("mean_value")]
     elif measure == EXTREMES:
         measures = [F.col("max_value"), F.col("min_value")]
     elif measure == TOTAL:
-        measures = [(F.col("total") * m.cast("decimal(20,0)")).try_cast("double").alias("total_value")]
+        scaled = F.try_multiply(F.col("total"), m.cast("decimal(20,0)")).try_cast("double")
+        wide = F.col("double_total") * m.cast("double")
+        measures = [F.when(exact & scaled.isNotNull(), scaled).otherwise(wide).alias("total_value")]
     else:
         raise ValueError(f"unknown measure {measure!r}")
 

@@ -91,6 +91,33 @@ def test_traffic_total_multiplies_fan_out(spark):
     assert rows[0].address == "Canal St North"
 
 
+def test_values_too_large_for_exact_sums_fall_back_to_double(spark):
+    # Made-up faulty readings: 1e25 and 4e40 do not fit the exact DECIMAL sum.
+    huge = [("2020/09/19 01:00:00", "n000", "met", "pr103j2", "temperature", "1", "1e25"),
+            ("2020/09/19 01:10:00", "n000", "met", "pr103j2", "temperature", "1", "3"),
+            ("2020/09/19 02:00:00", "n000", "met", "pr103j2", "temperature", "1", "-4e40"),
+            ("2020/09/19 03:00:00", "n000", "met", "pr103j2", "temperature", "1", "2.5")]
+    t = tables(spark, huge)
+    assert stats(rollup(*t, "temperature", "hour"), "hour_of_day") == {1: (2, 5e24), 2: (1, -4e40), 3: (1, 2.5)}
+    cars = [("2020/09/19 01:00:00", "n004", "cam", "image_detector", "car_total", "1", "1e30"),
+            ("2020/09/19 01:00:00", "n004", "cam", "image_detector", "car_total", "1", "1")]
+    rows = rollup(*tables(spark, cars), "traffic", measure="total").collect()
+    assert [(r.measurement_count, r.total_value) for r in rows] == [(8, 4e30)]
+
+
+def test_daily_statistics_with_values_too_large_for_micro_units(spark):
+    from citysense.operators.profiles import temperature_daily_by_date
+
+    huge = [("2020/09/19 01:00:00", "n000", "met", "pr103j2", "temperature", "1", "1e35"),
+            ("2020/09/19 02:00:00", "n000", "met", "pr103j2", "temperature", "1", "1e35"),
+            ("2020/09/20 01:00:00", "n000", "met", "pr103j2", "temperature", "1", "1.25"),
+            ("2020/09/20 02:00:00", "n000", "met", "pr103j2", "temperature", "1", "NA")]
+    readings, _, _ = tables(spark, huge)
+    got = {r.reading_date.day: (r.reading_count, r.value_count, r.mean_value)
+           for r in temperature_daily_by_date(readings).collect()}
+    assert got == {19: (2, 2, 1e35), 20: (2, 1, 1.25)}
+
+
 def test_unknown_sensor_and_missing_location_form_null_groups(spark):
     gas = [("2020/09/19 01:00:00", "n009", "chem", "nh3", "concentration", "1", "0.1"),
            (None, "n009", "chem", "nh3", "concentration", "1", "0.3")]
