@@ -51,10 +51,19 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+# Doubles of this magnitude or more are whole numbers already.
+_WHOLE_DOUBLES = float(2**52)
+
+
 def truncate_toward_zero(c: Column | str) -> Column:
-    """Drop the fractional part of a DOUBLE: 1.5 -> 1, -0.5 -> 0, NULL stays NULL."""
+    """Drop the fractional part of a DOUBLE: 1.5 -> 1, -0.5 -> 0, NULL stays NULL.
+
+    `floor` and `ceil` return BIGINT, so values too large for it, which have
+    no fractional part anyway, are passed through unchanged.
+    """
     value = _col(c)
-    return (F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))).cast("double")
+    truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("double")
+    return F.when(F.abs(value) >= F.lit(_WHOLE_DOUBLES), value).otherwise(truncated)
 
 
 def format_timestamp(c: Column | str) -> Column:

@@ -62,7 +62,8 @@ def test_timestamp_has_no_zone(spark):
 
 
 @pytest.mark.parametrize("text, expected", [("1.5", 1.0), ("999.9", 999.0), ("-0.5", 0.0), (" 50", 50.0),
-                                            ("-1.7", -1.0), ("n/a", None), ("", None)])
+                                            ("-1.7", -1.0), ("n/a", None), ("", None), ("1e30", 1e30),
+                                            ("4503599627370495.5", 4503599627370495.0)])
 def test_truncate_bounds(spark, text, expected):
     got = spark.createDataFrame([(text,)], "t string").select(truncate_toward_zero(parse_number("t"))).first()[0]
     assert got == expected
