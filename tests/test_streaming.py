@@ -84,3 +84,32 @@ def test_preview_shows_first_rows_of_each_batch(spark, topic_parts, tmp_path):
     got = sorted([sorted((r.partition, r.offset) for r in shown.where(F.col("batch_id") == b).collect())
                   for b in batches])
     assert got == sorted(sorted(e) for e in expected)
+
+
+def test_deduplication_drops_copies_across_batches_and_restarts(spark, data_root, tmp_path):
+    """The topic delivered in three broker-time slices, one per batch, with a restart in between."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    # Cut the broker-time line between the two copies of two re-sent messages, so those copies
+    # land in different micro-batches.
+    copies = sorted((r.lo, r.hi) for r in messages.groupBy("key", "value").agg(
+        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count(F.lit(1)).alias("n")).where("n > 1").collect())
+    assert len(copies) >= 2
+    cuts = sorted(lo + (hi - lo) / 2 for lo, hi in (copies[len(copies) // 3], copies[2 * len(copies) // 3]))
+    slices = [F.col("timestamp") < F.lit(cuts[0]),
+              (F.col("timestamp") >= F.lit(cuts[0])) & (F.col("timestamp") < F.lit(cuts[1])),
+              F.col("timestamp") >= F.lit(cuts[1])]
+    parts = []
+    for i, cond in enumerate(slices):
+        out = str(tmp_path / "staged" / f"part{i}")
+        messages.where(cond).coalesce(1).write.parquet(out)
+        parts.append(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")))
+
+    topic, sink = str(tmp_path / "topic"), monitors.Sink.under(str(tmp_path / "unique"))
+    for chunk in (parts[:2], parts[2:]):
+        deliver(chunk, topic)
+        stream = read_topic_stream(spark, path=topic, max_files_per_trigger=1)
+        monitors.run_to_end(monitors.start_append(monitors.deduplicated_rows(stream), sink, None), 300)
+    got = spark.read.parquet(sink.path)
+    expected = monitors.archive_rows(messages.dropDuplicates(["key", "value"])).select(*monitors.DEDUPLICATED_COLUMNS)
+    assert normalized(tuple(r) for r in got.select(*expected.columns).collect()) == \
+        normalized(tuple(r) for r in expected.collect())
