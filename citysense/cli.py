@@ -6,6 +6,7 @@
     ... cli.py export-feed --data ... --family concentration --out ...
     ... cli.py publish --feed <saved feed folder> --kafka broker:9092 --topic city_sensor_feed
     ... cli.py monitor gas --kafka broker:9092 --topic city_sensor_feed --sink hdfs:///streams/gas --preview
+    ... cli.py profile delivery --data ... --out ...     # or: readings, coverage, daily-temperature
 
 (`python -m citysense.cli ...` works the same with a local session.)
 
@@ -20,13 +21,22 @@ import argparse
 from pyspark.sql import SparkSession
 
 from citysense.operators.feeds import gas_thresholds
-from citysense.plans import feeds, ingest, reports, suite
+from citysense.plans import feeds, ingest, messages, quality, reports, suite
 from citysense.plans.inputs import typed_inputs, typed_inputs_from_csv
 from citysense.sources import tables
 from citysense.sources.messages import encode_feed, publish_to_folder, publish_to_kafka, read_topic_stream
 from citysense.streaming import monitors
 
 
+# Profiles the command line can write: name -> job over a data set folder.
+PROFILES = {
+    "readings": quality.reading_quality_profile,
+    "coverage": quality.node_daily_coverage,
+    "daily-temperature": quality.temperature_daily_by_date,
+    "delivery": messages.feed_delivery_profile,
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="citysense")
     sub = p.add_subparsers(dest="command", required=True)
@@ -56,6 +66,11 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--feed", required=True)
     _topic_args(pub)
 
+    pr = sub.add_parser("profile", help="a data-quality or delivery profile as a Parquet table")
+    pr.add_argument("kind", choices=sorted(PROFILES))
+    pr.add_argument("--data", required=True)
+    pr.add_argument("--out", required=True)
+
     m = sub.add_parser("monitor", help="run a live monitor over the feed topic")
     m.add_argument("kind", choices=["temperature", "gas", "archive"])
     _topic_args(m)
@@ -94,6 +109,8 @@ def main(argv: list[str] | None = None) -> None:
             publish_to_kafka(messages, args.kafka, args.topic)
         else:
             publish_to_folder(messages, args.topic_folder, args.topic)
+    elif args.command == "profile":
+        PROFILES[args.kind](spark, args.data).write.mode("errorifexists").parquet(args.out)
     elif args.command == "monitor":
         _monitor(spark, args)
 

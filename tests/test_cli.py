@@ -53,3 +53,15 @@ def read_parts_in_order(folder):
             with open(os.path.join(folder, name), newline="", encoding="utf-8") as f:
                 rows += list(csv.reader(f))[1:]
     return rows
+
+
+def test_profiles_are_written_as_tables(spark, data_root, tmp_path):
+    from citysense.plans import messages
+
+    data = os.path.join(data_root, "sf0.001")
+    for kind in sorted(cli.PROFILES):
+        cli.main(["profile", kind, "--data", data, "--out", str(tmp_path / kind)])
+        assert spark.read.parquet(str(tmp_path / kind)).count() > 0
+    written = spark.read.parquet(str(tmp_path / "delivery"))
+    assert sorted(map(tuple, written.collect()), key=repr) == \
+        sorted(map(tuple, messages.feed_delivery_profile(spark, data).collect()), key=repr)
