@@ -8,6 +8,7 @@ catalog unit, so it can only be decided after the catalog join.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,20 @@ def select_after_cutoff(readings: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Da
     return readings.where(F.col("timestamp") > F.lit(cutoff).cast("timestamp_ntz"))
 
 
+def raw_after_cutoff(raw: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Raw readings that may be later than `cutoff`: a superset, for the Parquet scan.
+
+    Raw times that type at all are fixed-width `YYYY-MM-DD HH:MM:SS` or
+    `YYYY/MM/DD HH:MM:SS` text, and `/` sorts after `-`, so a time later
+    than the cutoff has text no smaller than the cutoff's whole second in
+    dash form.  This plain text comparison reaches the scan and its
+    row-group statistics; apply `select_after_cutoff` after typing for the
+    exact rows.
+    """
+    whole_second = datetime.fromisoformat(cutoff).strftime("%Y-%m-%d %H:%M:%S")
+    return raw.where(F.col("timestamp") >= F.lit(whole_second))
+
+
 def unit_sensor_filter(readings: DataFrame, catalog: DataFrame, unit: str) -> tuple[DataFrame, Column]:
     """A condition keeping readings whose sensor has a catalog row with `unit`.
 

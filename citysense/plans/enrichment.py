@@ -67,5 +67,6 @@ def particulate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_after_cutoff(spark: SparkSession, root: str, cutoff: str = families.DEFAULT_CUTOFF) -> DataFrame:
-    """Readings strictly later than `cutoff`."""
-    return families.select_after_cutoff(typed_readings_job(spark, root), cutoff)
+    """Readings strictly later than `cutoff`; a text pre-filter lets the scan skip earlier data."""
+    raw = families.raw_after_cutoff(tables.read_readings(spark, root), cutoff)
+    return families.select_after_cutoff(type_readings(raw), cutoff)

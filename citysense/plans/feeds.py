@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysense.functions.parsing import format_number, format_timestamp
-from citysense.operators.families import DEFAULT_CUTOFF, select_after_cutoff
+from citysense.operators.families import DEFAULT_CUTOFF, raw_after_cutoff, select_after_cutoff
 from citysense.operators.feeds import annotate_gas, annotate_range, feed, gas_thresholds, lookup_gas_threshold
 from citysense.operators.typed import type_readings
 from citysense.plans.inputs import typed_inputs
@@ -131,7 +131,8 @@ def export_recent_readings(spark: SparkSession, root: str, cutoff: str = DEFAULT
 
     The folder is a reduced data set the batch job reads like any export.
     """
-    recent = select_after_cutoff(type_readings(tables.read_readings(spark, root)), cutoff)
+    raw = raw_after_cutoff(tables.read_readings(spark, root), cutoff)
+    recent = select_after_cutoff(type_readings(raw), cutoff)
     as_text = recent.select(
         format_timestamp("timestamp").alias("timestamp"), "node_id", "subsystem", "sensor", "parameter",
         format_number("value_raw").alias("value_raw"), format_number("value_hrf").alias("value_hrf"),

@@ -101,3 +101,20 @@ def test_format_number_reads_back(spark, value):
     row = spark.createDataFrame([(value,)], "v double").select(format_number("v").alias("t")).first()
     assert "E" not in row.t or abs(value) >= 1e20
     assert float(row.t) == value
+
+
+def test_raw_cutoff_prefilter_keeps_every_later_reading(spark):
+    from citysense.operators.families import raw_after_cutoff, select_after_cutoff
+    from citysense.operators.typed import type_readings
+
+    times = ["2026/04/14 23:59:59", "2026-04-14 23:59:59", "2026/04/15 00:00:00", "2026-04-15 00:00:00",
+             "2026/04/15 00:00:01", "2026-04-15 00:00:01", "2027/01/01 00:00:00", "2026-4-16 00:00:00",
+             "2026/02/30 00:00:00", None, "junk"]
+    raw = spark.createDataFrame([(t, "n1", "met", "s", "p", "1", "1") for t in times],
+                                "timestamp string, node_id string, subsystem string, sensor string, "
+                                "parameter string, value_raw string, value_hrf string")
+    for cutoff in ["2026-04-15 00:00:00", "2026-04-15 00:00:00.5", "2026-04-14 23:59:59"]:
+        exact = select_after_cutoff(type_readings(raw), cutoff).collect()
+        filtered = select_after_cutoff(type_readings(raw_after_cutoff(raw, cutoff)), cutoff).collect()
+        assert sorted(map(tuple, filtered), key=repr) == sorted(map(tuple, exact), key=repr)
+    assert len(select_after_cutoff(type_readings(raw), "2026-04-15 00:00:00").collect()) == 3
