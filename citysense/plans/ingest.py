@@ -3,13 +3,15 @@
 The lines of one file, in line order, form a CSV file with a header.  A line
 with exactly seven fields becomes a typed reading; any other non-empty,
 non-header line is set aside in a quarantine table with its field count, so
-together the two account for every line once.  Which lines survive depends
+together the two account for every line once.  The ingest reads the lines
+twice rather than caching them: at scale a second scan is cheaper than
+holding every parsed line on executor storage, and only the few lines that
+can be malformed are parsed again.  Which lines survive depends
 only on the line, never on which columns a later query reads.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +45,29 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "line", count.alias("field_count"))
 
 
+def maybe_malformed(lines: DataFrame) -> DataFrame:
+    """Lines that can have a wrong field count: a superset found without parsing.
+
+    A line without quotes always parses, into one more field than it has
+    commas, so only quoted lines and lines without exactly six commas need
+    the parser to decide.
+    """
+    text = strip_carriage_return(F.col("line"))
+    commas = F.length(text) - F.length(F.translate(text, ",", ""))
+    return lines.where(text.contains('"') | (commas != F.lit(READING_FIELDS - 1)))
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> tuple[str, str]:
     """Write the typed readings and, next to them, the quarantined lines; returns both paths.
 
-    The lines are scanned and split once; both outputs read the parsed rows
-    kept in executor memory and disk (recomputed from the scan if an
-    executor is lost).
+    Two passes over the lines, nothing cached: the first parses every line
+    and writes the readings; the second parses only the lines that
+    `maybe_malformed` keeps (a few per cent) and writes the quarantine.
     """
     base = out or new_output_path(spark, "ingest")
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     readings_path, quarantine_path = f"{base}/readings", f"{base}/quarantine"
-    try:
-        typed_from_raw(well_formed_readings(parsed)).write.mode("errorifexists").parquet(readings_path)
-        malformed_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    typed_from_raw(well_formed_readings(parse_lines(lines))).write.mode("errorifexists").parquet(readings_path)
+    malformed_lines(parse_lines(maybe_malformed(lines))).write.mode("errorifexists").parquet(quarantine_path)
     return readings_path, quarantine_path
 
 

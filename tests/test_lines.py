@@ -62,3 +62,13 @@ def test_very_long_lines_parse_without_failing(spark):
     assert sorted(good) == [2, 3]
     assert good[2].sensor == long_text and good[3].sensor == '"' * 100_000
     assert bad == {4: 100_001, 5: None}
+
+
+def test_malformed_prefilter_keeps_every_malformed_line(spark):
+    from citysense.plans.ingest import maybe_malformed
+
+    lines = spark.createDataFrame([("f.csv", n, l) for n, l in LINES], "file_name string, line_no bigint, line string")
+    full = {r.line_no for r in malformed_lines(parse_lines(lines)).collect()}
+    narrowed = {r.line_no for r in malformed_lines(parse_lines(maybe_malformed(lines))).collect()}
+    assert narrowed == full == {4, 5, 9, 10}
+    assert {r.line_no for r in maybe_malformed(lines).collect()} == {3, 4, 5, 7, 8, 9, 10}
