@@ -7,7 +7,8 @@ delivered (same key and value, on any partition) and messages that reached
 the broker long after their event time.
 
 Scale: messages are first aggregated per (partition, key, value), a
-map-side-combined aggregation, so a message re-sent many times is one row
+map-side-combined hash aggregation (the earliest copy is kept as one packed
+number, a fixed-width buffer), so a message re-sent many times is one row
 per partition.  Finding the first copy of each message is then a window over
 at most one row per topic partition, never over the copies themselves.
 """
@@ -23,6 +24,9 @@ from citysense.operators.decode import decodable
 
 # A message is late when the broker received it more than this long after its event time.
 LATE_AFTER_SECONDS = 3600
+# Offsets are below this, so (broker microsecond, offset) packs into one DECIMAL(38,0) in order.
+_OFFSET_SPAN = 10**19
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def event_time(key: str = "key") -> Column:
@@ -46,6 +50,15 @@ def delivery_lag_seconds(messages: DataFrame, zone: str = "UTC") -> Column:
     return (broker - event_time()).cast("interval second").cast("decimal(38,6)")
 
 
+def broker_micros(messages: DataFrame) -> Column:
+    """The broker time in microseconds since 1970 (as written, for a time without zone)."""
+    broker = F.col("timestamp")
+    if isinstance(messages.schema["timestamp"].dataType, TimestampNTZType):
+        seconds = (broker - F.lit(_EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(38,6)")
+        return (seconds * F.lit(1_000_000)).cast("decimal(38,0)")
+    return F.unix_micros(broker).cast("decimal(38,0)")
+
+
 def feed_delivery_profile(messages: DataFrame, zone: str = "UTC",
                           late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per topic, partition and event date: messages, undecodable, re-sent and late ones.
@@ -60,13 +73,15 @@ def feed_delivery_profile(messages: DataFrame, zone: str = "UTC",
     `zone`); max_lag_seconds is the largest delay, in whole seconds.
     """
     lag = delivery_lag_seconds(messages, zone)
+    span = F.lit(str(_OFFSET_SPAN)).cast("decimal(20,0)")
     per_copy_group = messages.groupBy("topic", "partition", "key", "value").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("timestamp", "offset")).alias("first_here"),
+        F.min(broker_micros(messages) * span + F.col("offset")).alias("first_here"),
         F.count_if(lag > F.lit(late_after_seconds)).alias("late"),
         F.max(lag).alias("max_lag"),
     )
-    first_key = F.struct(F.col("first_here.timestamp"), F.col("partition"), F.col("first_here.offset"))
+    micros = F.floor(F.col("first_here") / span)
+    first_key = F.struct(micros, F.col("partition"), F.col("first_here") - micros * span)
     same_message = Window.partitionBy("topic", "key", "value")
     marked = per_copy_group.select(
         "topic", "partition", "copies", "late", "max_lag",
