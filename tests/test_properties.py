@@ -121,3 +121,28 @@ def test_hourly_counts_add_up_to_overall(spark, data_root):
         joined = overall.join(summed, same_key, "full_outer")
         assert joined.where(F.col("n").isNull() | F.col("measurement_count").isNull()).count() == 0
         assert joined.where(F.col("n") != F.col("measurement_count")).count() == 0
+
+
+def test_salted_dimension_join_equals_brute_force_left_join(spark):
+    from citysense.operators.joins import join_dimension
+
+    # One made-up key holds about a third of the fact rows; some keys are NULL, some have no
+    # dimension row, some have several.
+    keys = [f"k{i}" for i in range(12)]
+    fact = []
+    for i in range(3000):
+        r = RNG.random()
+        key = "k0" if r < 0.33 else (None if r < 0.36 else RNG.choice(keys + ["k99"]))
+        fact.append((key, i, RNG.choice(["a", "b", None])))
+    dim = [(k, f"{k}-{j}") for k in keys[:9] for j in range(1 + keys.index(k) % 3)] + [(None, "null-key")]
+    expected = []
+    for key, i, tag in fact:
+        matches = [place for k, place in dim if k is not None and k == key] or [None]
+        expected += [(key, i, tag, place) for place in matches]
+    fact_df = spark.createDataFrame(fact, "node string, seq int, tag string")
+    dim_df = spark.createDataFrame(dim, "node string, place string")
+    for hot_rows, buckets, max_hot_keys in [(500, 8, 100), (0, 3, 100), (10**9, 4, 100), (100, 5, 0)]:
+        got = join_dimension(fact_df, dim_df, ["node"], max_rows=0, salt_buckets=buckets,
+                             hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+        assert sorted(map(tuple, got.select("node", "seq", "tag", "place").collect()), key=repr) == \
+            sorted(expected, key=repr)
