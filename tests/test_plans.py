@@ -48,3 +48,18 @@ def test_feed_plan_stays_in_the_jvm(spark, data_root):
 def test_message_plan_stays_in_the_jvm(spark, data_root):
     plan = plan_text(alert_counts_by_node_date(spark, os.path.join(data_root, "sf0.01")))
     assert "EvalPython" not in plan and "HashAggregate" in plan
+
+
+def test_cutoff_reaches_the_scan(spark, data_root):
+    from citysense.plans.enrichment import readings_after_cutoff
+
+    plan = plan_text(readings_after_cutoff(spark, os.path.join(data_root, "sf0.01")))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "sensor_readings" in line][0]
+    assert "GreaterThanOrEqual(timestamp,2026-04-15 00:00:00)" in scan
+
+
+def test_delivery_profile_aggregates_by_hash(spark, data_root):
+    from citysense.plans.messages import feed_delivery_profile
+
+    plan = plan_text(feed_delivery_profile(spark, os.path.join(data_root, "sf0.01")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan and "EvalPython" not in plan
