@@ -6,7 +6,7 @@
     ... cli.py export-feed --data ... --family concentration --out ...
     ... cli.py publish --feed <saved feed folder> --kafka broker:9092 --topic city_sensor_feed
     ... cli.py monitor gas --kafka broker:9092 --topic city_sensor_feed --sink hdfs:///streams/gas --preview
-    ... cli.py profile delivery --data ... --out ...     # or: readings, coverage, daily-temperature
+    ... cli.py profile delivery --data ... --out ...     # or: readings, coverage, daily-temperature, range-violations
 
 (`python -m citysense.cli ...` works the same with a local session.)
 
@@ -34,6 +34,7 @@ PROFILES = {
     "coverage": quality.node_daily_coverage,
     "daily-temperature": quality.temperature_daily_by_date,
     "delivery": messages.feed_delivery_profile,
+    "range-violations": quality.range_violations_by_channel,
 }
 
 

@@ -139,3 +139,33 @@ def node_daily_coverage(readings: DataFrame) -> DataFrame:
         F.bit_count("hours").cast("int").alias("hours_reporting"),
         F.col("channels_reporting").cast("bigint").alias("channels_reporting"),
     )
+
+
+def range_violations_by_channel(readings: DataFrame, typed_catalog: DataFrame) -> DataFrame:
+    """Per node and full channel: readings below, above or without a valid catalog range.
+
+    A channel (subsystem, sensor, parameter) takes the widest range its
+    catalog rows allow: the smallest minimum and the largest maximum, with
+    bounds typed as the alert rules read them.  A present value is
+    `below_min` under that minimum, `above_max` over that maximum (bounds
+    inclusive), and `unchecked` when its channel has no catalog row.  The
+    ranges are one row per channel, a size-checked broadcast; the counts
+    combine map-side, so a hot node costs one partial row per task.
+    """
+    keys = ["subsystem", "sensor", "parameter"]
+    ranges = typed_catalog.groupBy(*keys).agg(
+        F.min("hrf_minval").alias("min_allowed"),
+        F.max("hrf_maxval").alias("max_allowed"),
+        F.lit(True).alias("in_catalog"),
+    )
+    value = F.col("value_hrf")
+    joined = readings.join(broadcast_if_small(ranges), keys, "left")
+    return joined.groupBy("node_id", *keys).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(value).alias("values"),
+        F.count_if(value < F.col("min_allowed")).alias("below_min"),
+        F.count_if(value > F.col("max_allowed")).alias("above_max"),
+        F.count_if(value.isNotNull() & F.col("in_catalog").isNull()).alias("unchecked"),
+        F.max("min_allowed").alias("min_allowed"),
+        F.max("max_allowed").alias("max_allowed"),
+    )

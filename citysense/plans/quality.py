@@ -33,3 +33,9 @@ def distinct_nodes_by_date_approx(spark: SparkSession, root: str) -> DataFrame:
 def node_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per node and calendar date: readings, usable readings, hours and channels reporting."""
     return profiles.node_daily_coverage(type_readings(tables.read_readings(spark, root)))
+
+
+def range_violations_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Per node and full channel: readings below or above the catalog range, or without one."""
+    return profiles.range_violations_by_channel(type_readings(tables.read_readings(spark, root)),
+                                                type_sensor_catalog(tables.read_catalog(spark, root)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from citysense.plans.typed_sql import TYPED_READINGS_CTE, number_sql, timestamp_sql
+from citysense.plans.typed_sql import TYPED_CATALOG_CTE, TYPED_READINGS_CTE, number_sql, timestamp_sql
 
 READING_QUALITY_PROFILE_SQL = f"""WITH distinct_rows AS (
   SELECT timestamp, node_id, subsystem, sensor, parameter, value_raw, value_hrf, count(*) AS copies
@@ -36,3 +36,18 @@ SELECT node_id, CAST(timestamp AS DATE) AS reading_date, count(*) AS reading_cou
 FROM typed_readings
 WHERE timestamp IS NOT NULL
 GROUP BY 1, 2"""
+
+# Each channel's widest catalog range; bounds inclusive.
+RANGE_VIOLATIONS_BY_CHANNEL_SQL = f"""WITH {TYPED_READINGS_CTE},{TYPED_CATALOG_CTE},
+ranges AS (
+  SELECT subsystem, sensor, parameter, min(hrf_minval) AS min_allowed, max(hrf_maxval) AS max_allowed
+  FROM typed_catalog GROUP BY 1, 2, 3
+)
+SELECT r.node_id, r.subsystem, r.sensor, r.parameter, count(*) AS readings, count(r.value_hrf) AS "values",
+       count(*) FILTER (WHERE r.value_hrf < g.min_allowed) AS below_min,
+       count(*) FILTER (WHERE r.value_hrf > g.max_allowed) AS above_max,
+       count(*) FILTER (WHERE r.value_hrf IS NOT NULL AND g.sensor IS NULL) AS unchecked,
+       max(g.min_allowed) AS min_allowed, max(g.max_allowed) AS max_allowed
+FROM typed_readings r
+LEFT JOIN ranges g ON r.subsystem = g.subsystem AND r.sensor = g.sensor AND r.parameter = g.parameter
+GROUP BY 1, 2, 3, 4"""

@@ -47,6 +47,7 @@ CHECKS = [
     (quality.reading_quality_profile, quality_sql.READING_QUALITY_PROFILE_SQL),
     (quality.temperature_daily_by_date, quality_sql.TEMPERATURE_DAILY_BY_DATE_SQL),
     (quality.node_daily_coverage, quality_sql.NODE_DAILY_COVERAGE_SQL),
+    (quality.range_violations_by_channel, quality_sql.RANGE_VIOLATIONS_BY_CHANNEL_SQL),
     (ingest.ingest_reading_files, ingest_sql.INGEST_READING_FILES_SQL),
     (ingest.quarantine_malformed_lines, ingest_sql.QUARANTINE_MALFORMED_LINES_SQL),
     (suite.batch_report_suite, suite_sql.BATCH_REPORT_SUITE_SQL),

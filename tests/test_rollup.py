@@ -171,3 +171,20 @@ def test_broadcast_checks_of_several_tables_run_as_one_query(spark):
     hinted = broadcast_each_if_small(small, large, max_rows=10)
     plans = [df._jdf.queryExecution().analyzed().toString() for df in hinted]
     assert "ResolvedHint" in plans[0] and "ResolvedHint" not in plans[1]
+
+
+def test_range_violations_by_channel(spark):
+    from citysense.operators.profiles import range_violations_by_channel
+
+    rows = [("2020/09/19 01:00:00", "n000", "met", "pr103j2", "temperature", "1", v) for v in ["10", "-60", "90", "80", "NA"]]
+    rows += [("2020/09/19 01:00:00", "n000", "chem", "pr103j2", "temperature", "1", "500"),  # no such channel
+             ("2020/09/19 01:00:00", "n001", "dust", "pm_a", "bins", "1", "-1")]           # range 0 to open
+    readings, catalog, _ = tables(spark, rows)
+    got = {(r.node_id, r.subsystem, r.sensor, r.parameter):
+           (r.readings, r["values"], r.below_min, r.above_max, r.unchecked, r.min_allowed, r.max_allowed)
+           for r in range_violations_by_channel(readings, catalog).collect()}
+    assert got == {
+        ("n000", "met", "pr103j2", "temperature"): (5, 4, 1, 1, 0, -55.0, 80.0),
+        ("n000", "chem", "pr103j2", "temperature"): (1, 1, 0, 0, 1, None, None),
+        ("n001", "dust", "pm_a", "bins"): (1, 1, 1, 0, 0, 0.0, None),
+    }
