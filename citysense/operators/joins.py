@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citysense.sources.scratch import shared_folder
+
 # Largest dimension table that is shipped to every executor: rows, and bytes
 # (each row's JSON text plus 8 bytes per field, above its in-memory size).
 BROADCAST_ROW_LIMIT = 200_000
@@ -98,6 +100,10 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str =
         return fact.join(F.broadcast(dim), keys, how)
     salt, flag = "__salt", "__hot"
     hot_keys = fact.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
+    # Saved once to the shared checkpoint folder: the size check and both joins read the saved keys
+    # instead of counting the fact table again.
+    shared_folder(fact.sparkSession)
+    hot_keys = hot_keys.checkpoint(eager=True)
     if fits_broadcast(hot_keys, max_hot_keys):
         listed = F.broadcast(hot_keys.withColumn(flag, F.lit(True)))
         fact_hot = fact.join(listed, keys, "left").select(
