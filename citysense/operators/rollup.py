@@ -164,7 +164,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     stats = [
         F.sum("rows").alias("rows"),
         F.sum("values").alias("values"),
-        F.try_sum("total").alias("total"),
+        complete_sum(F.col("total"), F.col("values")).alias("total"),
         F.sum("double_total").alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
@@ -190,7 +190,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     per_unit = joined.groupBy("node_id", "parameter", "sensor", "unit", *bucket_keys).agg(
         F.sum(F.col("rows") * k).cast("bigint").alias("rows"),
         F.sum(F.col("values") * k).cast("bigint").alias("values"),
-        F.try_sum(F.try_multiply(F.col("total"), k)).alias("total"),
+        complete_sum(F.try_multiply(F.col("total"), k), F.col("values")).alias("total"),
         F.sum(F.col("double_total") * k.cast("double")).alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
@@ -233,6 +233,17 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     return out.orderBy(*report_order(out.columns)) if ordered else out
 
 
+def complete_sum(part: Column, values: Column) -> Column:
+    """Aggregate: the exact sum of partial totals, NULL unless every part with values has one.
+
+    A partial total is NULL when its own sum overflowed or held a value too
+    large for it; summing the rest would silently leave it out, so the whole
+    total becomes NULL and the caller falls back to its DOUBLE sum.
+    """
+    missing = F.max(F.when((values > 0) & part.isNull(), F.lit(1)).otherwise(F.lit(0)))
+    return F.when(missing == 0, F.try_sum(part))
+
+
 def report_order(columns: list[str]) -> list[Column]:
     """The total order of a report: node, time bucket(s), parameter, sensor, unit; NULL first."""
     bucket = [c for c in BUCKET_COLUMNS.values() if c in columns]

@@ -188,3 +188,18 @@ def test_range_violations_by_channel(spark):
         ("n000", "chem", "pr103j2", "temperature"): (1, 1, 0, 0, 1, None, None),
         ("n001", "dust", "pm_a", "bins"): (1, 1, 1, 0, 0, 0.0, None),
     }
+
+
+def test_a_missing_partial_total_is_not_left_out_of_the_sum(spark):
+    # A made-up summary: two partial groups of one hour, the first with an overflowed (NULL) exact total.
+    from decimal import Decimal
+
+    _, catalog, locations = tables(spark, TEMPERATURE)
+    summary = spark.createDataFrame(
+        [("n000", "pr103j2", "temperature", 1, 19, 1, 1, None, 30.0, 30.0, 30.0, dt.datetime(2020, 9, 19, 1)),
+         ("n000", "pr103j2", "temperature", 1, 20, 1, 1, Decimal("10.000000"), 10.0, 10.0, 10.0, dt.datetime(2020, 9, 20, 1))],
+        "node_id string, sensor string, parameter string, hour_of_day int, day_of_month int, rows bigint, "
+        "`values` bigint, total decimal(38,6), double_total double, max_value double, min_value double, "
+        "first_timestamp timestamp_ntz")
+    rows = rollup(None, catalog, locations, "temperature", "hour", summary=summary).collect()
+    assert [(r.hour_of_day, r.measurement_count, r.mean_value) for r in rows] == [(1, 2, 20.0)]
