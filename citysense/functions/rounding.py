@@ -43,7 +43,7 @@ def exact_sum_holds(total: Column, values: Column, max_value: Column, min_value:
 
 
 def rounded_quotient(total: Column, count: Column, decimals: int = 2) -> Column:
-    """`total / count` rounded half away from zero, as DOUBLE; NULL if either is NULL.
+    """`total / count` rounded half away from zero, as DOUBLE; NULL if either is NULL or too large.
 
     `total` is a DECIMAL sum at VALUE_SCALE places and `count` a positive
     integer.  With `u` the sum in units of 10^-VALUE_SCALE and
@@ -52,9 +52,11 @@ def rounded_quotient(total: Column, count: Column, decimals: int = 2) -> Column:
     Integer division keeps it exact for any group size.
     """
     factor = 10 ** (VALUE_SCALE - decimals)
-    units = (total * F.lit(10**VALUE_SCALE)).cast("decimal(38,0)")
+    # try_ arithmetic: a total too large for DECIMAL(38,0) units gives NULL
+    # rather than failing the job; callers then use a DOUBLE mean.
+    units = F.try_multiply(total, F.lit(10**VALUE_SCALE)).try_cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    numerator = F.abs(units) * 2 + n * factor
+    numerator = F.try_add(F.try_multiply(F.abs(units), F.lit(2)), n * factor)
     denominator = n * (2 * factor)
     quotient = F.try_divide(numerator, denominator)
     steps = F.floor(quotient)

@@ -206,7 +206,8 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
         if denominator not in (ROWS, VALUES):
             raise ValueError(f"denominator must be {ROWS!r} or {VALUES!r}")
         wide = F.round(F.col("double_total") / F.col(denominator), 2)
-        mean = F.when(exact, rounded_quotient(F.col("total"), F.col(denominator))).otherwise(wide)
+        exact_mean = rounded_quotient(F.col("total"), F.col(denominator))
+        mean = F.when(exact & exact_mean.isNotNull(), exact_mean).otherwise(wide)
         measures = [mean.alias("mean_value")]
     elif measure == EXTREMES:
         measures = [F.col("max_value"), F.col("min_value")]

@@ -118,3 +118,13 @@ def test_raw_cutoff_prefilter_keeps_every_later_reading(spark):
         filtered = select_after_cutoff(type_readings(raw_after_cutoff(raw, cutoff)), cutoff).collect()
         assert sorted(map(tuple, filtered), key=repr) == sorted(map(tuple, exact), key=repr)
     assert len(select_after_cutoff(type_readings(raw), "2026-04-15 00:00:00").collect()) == 3
+
+
+def test_rounded_quotient_of_a_too_large_total_is_null_not_an_error(spark):
+    from decimal import Decimal
+
+    # A made-up total of 10^31, past the DECIMAL(38,0) micro-units of the exact rounding.
+    df = spark.createDataFrame([(Decimal("1" + "0" * 31 + ".000000"), 3)], "t decimal(38,6), n bigint")
+    assert df.select(rounded_quotient(F.col("t"), F.col("n"))).first()[0] is None
+    small = spark.createDataFrame([(Decimal("10.010000"), 4)], "t decimal(38,6), n bigint")
+    assert small.select(rounded_quotient(F.col("t"), F.col("n"))).first()[0] == 2.5

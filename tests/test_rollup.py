@@ -203,3 +203,18 @@ def test_a_missing_partial_total_is_not_left_out_of_the_sum(spark):
         "first_timestamp timestamp_ntz")
     rows = rollup(None, catalog, locations, "temperature", "hour", summary=summary).collect()
     assert [(r.hour_of_day, r.measurement_count, r.mean_value) for r in rows] == [(1, 2, 20.0)]
+
+
+def test_a_total_too_large_for_exact_rounding_falls_back_to_double(spark):
+    # A made-up summary row: 10^27 fits the exact sum but not its rounding in micro-units.
+    from decimal import Decimal
+
+    _, catalog, locations = tables(spark, TEMPERATURE)
+    summary = spark.createDataFrame(
+        [("n000", "pr103j2", "temperature", 1, 19, 1000000, 1000000, Decimal("1" + "0" * 27), 1e27, 1e21, 1e21,
+          dt.datetime(2020, 9, 19, 1))],
+        "node_id string, sensor string, parameter string, hour_of_day int, day_of_month int, rows bigint, "
+        "`values` bigint, total decimal(38,6), double_total double, max_value double, min_value double, "
+        "first_timestamp timestamp_ntz")
+    rows = rollup(None, catalog, locations, "temperature", "hour", summary=summary).collect()
+    assert [(r.measurement_count, r.mean_value) for r in rows] == [(1000000, 1e21)]
