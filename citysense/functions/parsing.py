@@ -81,6 +81,6 @@ def format_number(c: Column | str) -> Column:
     """
     value = _col(c)
     plain = value.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", "")
+    # Trailing zeros of the fraction go, and the point with them when nothing is left after it.
+    plain = F.regexp_replace(plain, r"\.?0+$", "")
     return F.coalesce(plain, value.cast("string"))
