@@ -65,3 +65,13 @@ def test_profiles_are_written_as_tables(spark, data_root, tmp_path):
     written = spark.read.parquet(str(tmp_path / "delivery"))
     assert sorted(map(tuple, written.collect()), key=repr) == \
         sorted(map(tuple, messages.feed_delivery_profile(spark, data).collect()), key=repr)
+
+
+def test_temperature_and_archive_monitors_run_once_over_the_topic(spark, data_root, tmp_path):
+    topic = os.path.join(data_root, "sf0.001", "feed_messages.parquet")
+    messages = spark.read.parquet(topic).count()
+    for kind in ["temperature", "archive"]:
+        cli.main(["monitor", kind, "--topic-folder", topic, "--sink", str(tmp_path / kind), "--once"])
+        rows = spark.read.parquet(str(tmp_path / kind / "rows" / "rows"))
+        assert rows.count() == messages
+    assert "line" in spark.read.parquet(str(tmp_path / "temperature" / "rows" / "rows")).columns
