@@ -75,3 +75,14 @@ def test_temperature_and_archive_monitors_run_once_over_the_topic(spark, data_ro
         rows = spark.read.parquet(str(tmp_path / kind / "rows" / "rows"))
         assert rows.count() == messages
     assert "line" in spark.read.parquet(str(tmp_path / "temperature" / "rows" / "rows")).columns
+
+
+def test_suite_writes_eleven_report_folders(spark, data_root, tmp_path, capsys):
+    from citysense.plans.reports import LIVE_REPORTS
+
+    cli.main(["suite", "--data", os.path.join(data_root, "sf0.001"), "--out", str(tmp_path / "reports")])
+    assert sorted(os.listdir(tmp_path / "reports")) == sorted(LIVE_REPORTS)
+    for name in LIVE_REPORTS:
+        written = spark.read.option("header", "true").csv(str(tmp_path / "reports" / name))
+        assert "node_id" in written.columns and written.count() > 0
+    assert capsys.readouterr().out.count("report ") == len(LIVE_REPORTS)
