@@ -36,7 +36,18 @@ def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str
         "timestamp", "node_id", "sensor", "parameter", "value_hrf",
         F.col("unit").alias("hrf_unit"), "hrf_minval", "hrf_maxval", "address", "latitude", "longitude",
     )
-    return out.orderBy(F.col("timestamp").asc_nulls_first()) if ordered else out
+    return in_time_order(out) if ordered else out
+
+
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """`rows` sorted by time, NULL first; equal times in a fixed order given by a row hash.
+
+    A global sort puts all rows with one sort key into one range partition.
+    The hash of the whole row breaks ties, so the rows of a crowded second,
+    or the many rows without a time, are split over several tasks instead of
+    landing in one.
+    """
+    return rows.orderBy(F.col("timestamp").asc_nulls_first(), F.xxhash64(*[F.col(c) for c in rows.columns]))
 
 
 def gas_thresholds(spark, thresholds: dict[str, float] | None = None) -> DataFrame:

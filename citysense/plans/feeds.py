@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from citysense.functions.parsing import format_number, format_timestamp
 from citysense.operators.families import DEFAULT_CUTOFF, raw_after_cutoff, select_after_cutoff
-from citysense.operators.feeds import annotate_gas, annotate_range, feed, gas_thresholds, lookup_gas_threshold
+from citysense.operators.feeds import (
+    annotate_gas, annotate_range, feed, gas_thresholds, in_time_order, lookup_gas_threshold,
+)
 from citysense.operators.typed import type_readings
 from citysense.plans.inputs import typed_inputs
 from citysense.sources import tables
@@ -29,11 +31,6 @@ def family_feed(spark: SparkSession, root: str, family: str, truncate_bounds: bo
     return feed(t.readings, t.catalog, t.locations, family, ordered=ordered)
 
 
-def in_time_order(rows: DataFrame) -> DataFrame:
-    """Feed rows by time, NULL first (sort last: a later join would not keep the order)."""
-    return rows.orderBy(F.col("timestamp").asc_nulls_first())
-
-
 def feed_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Enriched gas concentration readings as feed columns in time order."""
     return family_feed(spark, root, "concentration")
@@ -104,7 +101,7 @@ def read_saved_feed(spark: SparkSession, path: str) -> DataFrame:
     order is restored from the time text, whose fixed width makes text
     order time order.
     """
-    return read_feed_csv(spark, path).orderBy(F.col("timestamp").asc_nulls_first())
+    return in_time_order(read_feed_csv(spark, path))
 
 
 def export_feed_csv(spark: SparkSession, root: str, family: str = "concentration") -> DataFrame:

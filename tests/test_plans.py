@@ -63,3 +63,26 @@ def test_delivery_profile_aggregates_by_hash(spark, data_root):
 
     plan = plan_text(feed_delivery_profile(spark, os.path.join(data_root, "sf0.01")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan and "EvalPython" not in plan
+
+
+def test_time_order_splits_rows_without_a_time_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from citysense.operators.feeds import in_time_order
+
+    # Made-up rows, three in four without a time, as a crowded sort key.
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 4 == 0, F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")).alias("timestamp"),
+        F.col("id").cast("string").alias("node_id"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        placed = in_time_order(rows).withColumn("part", F.spark_partition_id())
+        untimed_parts = placed.where(F.col("timestamp").isNull()).select("part").distinct().count()
+        ordered = [r.timestamp for r in in_time_order(rows).collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert untimed_parts > 1
+    assert ordered[:3000] == [None] * 3000
+    assert ordered[3000:] == sorted(ordered[3000:])
