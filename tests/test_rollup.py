@@ -160,6 +160,7 @@ def test_broadcast_check_counts_bytes(spark):
     assert fits_broadcast(df, max_rows=2, max_bytes=10_000)
     assert not fits_broadcast(df, max_rows=1, max_bytes=10_000)
     assert not fits_broadcast(df, max_rows=2, max_bytes=1_000)
+    assert fits_broadcast(df.where("false"), max_rows=0, max_bytes=0)
 
 
 def test_broadcast_checks_of_several_tables_run_as_one_query(spark):
