@@ -5,7 +5,7 @@ from __future__ import annotations
 from citysense.plans.typed_sql import number_sql, timestamp_sql
 
 _QUOTED = '"(?:[^"]|"")*"'
-_UNQUOTED = '[^,"]+'
+_UNQUOTED = '[^,"][^,]*'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})?"
 
 PARSED_LINES_CTE = f"""

@@ -2,8 +2,9 @@
 
 Each line is one record; quoting never spans lines.  A field is either
 quoted (`"..."`, with `""` standing for one quote, commas allowed inside) or
-unquoted (no commas and no quotes).  A line that cannot be read that way has
-unclosed or stray quoting and gets no field list.  Parsing is done with
+unquoted (no commas, not starting with a quote; a quote inside it is kept as
+a character).  A line that cannot be read that way has unclosed quoting, or
+text after a closing quote, and gets no field list.  Parsing is done with
 built-in regular-expression functions, so it runs in the JVM on every
 partition in parallel.
 """
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 # and without backtracking state a field or line of any length is matched
 # without deep recursion in the regular-expression engine.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_UNQUOTED = r'[^,"]++'
+# An unquoted field does not start with a quote; a quote later in it is a literal character.
+_UNQUOTED = r'[^,"][^,]*+'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})?+"
 # A whole line of well-formed fields.
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"

@@ -19,6 +19,8 @@ LINES = [
     (8, ',n1,met,"say ""hi""",humidity,,NA'),
     (9, '2026/03/01 00:00:14,n1,met,"hx2,humidity,1,2'),
     (10, "2026/03/01 00:00:15,n1,met,hx2,humidity,1,2,"),
+    (11, '2026/03/01 00:00:16,n1,met,h"x2,humidity,1,2'),
+    (12, '2026/03/01 00:00:17,n1,met,"hx2"x,humidity,1,2'),
 ]
 
 
@@ -27,8 +29,9 @@ def test_ingest_and_quarantine_partition_the_lines(spark):
     parsed = parse_lines(lines)
     good = {r.line_no: r for r in typed_from_raw(well_formed_readings(parsed)).collect()}
     bad = {r.line_no: r.field_count for r in malformed_lines(parsed).collect()}
-    assert sorted(good) == [2, 3, 6, 8]
-    assert bad == {4: 6, 5: 8, 9: None, 10: 8}
+    assert sorted(good) == [2, 3, 6, 8, 11]
+    assert bad == {4: 6, 5: 8, 9: None, 10: 8, 12: None}
+    assert good[11].sensor == 'h"x2'
     assert good[3].value_hrf is None and good[3].value_raw == 138.0
     assert good[6].value_hrf == 70.9
     assert good[8].timestamp is None and good[8].sensor == 'say "hi"' and good[8].value_raw is None
@@ -70,5 +73,5 @@ def test_malformed_prefilter_keeps_every_malformed_line(spark):
     lines = spark.createDataFrame([("f.csv", n, l) for n, l in LINES], "file_name string, line_no bigint, line string")
     full = {r.line_no for r in malformed_lines(parse_lines(lines)).collect()}
     narrowed = {r.line_no for r in malformed_lines(parse_lines(maybe_malformed(lines))).collect()}
-    assert narrowed == full == {4, 5, 9, 10}
-    assert {r.line_no for r in maybe_malformed(lines).collect()} == {3, 4, 5, 7, 8, 9, 10}
+    assert narrowed == full == {4, 5, 9, 10, 12}
+    assert {r.line_no for r in maybe_malformed(lines).collect()} == {3, 4, 5, 7, 8, 9, 10, 11, 12}
