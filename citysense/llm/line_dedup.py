@@ -29,10 +29,15 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def line_key(line: Column, min_chars: int = MIN_KEY_CHARS) -> Column:
-    """Hash of the trimmed, lower-cased line; NULL for a key too short to count."""
-    key = lower_ascii(F.btrim(line, F.lit(WHITE_SPACE)))
-    return F.when(F.length(key) >= min_chars, F.xxhash64(key))
+def line_keys(lines: Column) -> Column:
+    """Hash of each line, trimmed and lower-cased."""
+    return F.transform(lines, lambda x: F.xxhash64(lower_ascii(F.btrim(x, F.lit(WHITE_SPACE)))))
+
+
+def distinct_keys(text: Column, min_chars: int) -> Column:
+    """The keys of a text's lines, each once, without those of lines too short to count."""
+    long_enough = lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) >= min_chars
+    return F.array_distinct(line_keys(F.filter(split_lines(text), long_enough)))
 
 
 class LineRuns:
@@ -68,9 +73,8 @@ class LineRuns:
 
     def add(self, batch: DataFrame, text: str = "text") -> None:
         """Count the lines of a batch of documents, each row one document, and add them as a run."""
-        keys = F.array_distinct(F.transform(split_lines(text_or_empty(text)), lambda x: line_key(x, self.min_chars)))
-        counts = (batch.select(F.explode(keys).alias("key")).where(F.col("key").isNotNull())
-                  .groupBy("key").agg(F.count("*").alias("documents")))
+        keys = distinct_keys(text_or_empty(text), self.min_chars)
+        counts = batch.select(F.explode(keys).alias("key")).groupBy("key").agg(F.count("*").alias("documents"))
         if self.common:
             counts = counts.join(self.common_keys(), "key", "left_anti")
         self.levels[0].append(self._write(counts))
@@ -101,19 +105,19 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, text: str = "text") -> Da
     """
     # Whether a line goes depends on its key alone, so rows that share `own` by chance do each other no harm.
     own = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if c == text or c.endswith("id")])
-    lines = split_lines(text_or_empty(text))
     found = (
-        docs.select(own.alias("own"), F.explode(
-            F.array_distinct(F.transform(lines, lambda x: line_key(x, runs.min_chars)))).alias("key"))
+        docs.select(own.alias("own"), F.explode(distinct_keys(text_or_empty(text), runs.min_chars)).alias("key"))
         .join(runs.common_keys(), "key", "left_semi")
         .groupBy("own").agg(F.collect_set("key").alias("gone"))
     )
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own.alias("own"))
     lines = split_lines(F.coalesce(F.col("row").getField(text), F.lit("")))
-    stays = lambda x: ~F.coalesce(F.array_contains("gone", line_key(x, runs.min_chars)), F.lit(False))
-    cut = rows.join(found, "own", "left").select(
-        "row", F.size(lines).cast("long").alias("n_lines"),
-        F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, stays)).alias("kept"))
+    met = rows.join(found, "own", "left").select(
+        "row", "gone", lines.alias("lines"), F.when(F.col("gone").isNotNull(), line_keys(lines)).alias("keys"))
+    stays = lambda x, i: ~F.array_contains("gone", F.get("keys", i))
+    cut = met.select(
+        "row", F.size("lines").cast("long").alias("n_lines"),
+        F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", stays)).alias("kept"))
     result = cut.select("row.*", F.array_join("kept", "\n").alias("__kept"), F.col("n_lines").alias("__lines"),
                         (F.col("n_lines") - F.size("kept")).alias("__dropped"))
     named = {text: F.col("__kept"), "n_lines": F.col("__lines"), "n_dropped": F.col("__dropped")}

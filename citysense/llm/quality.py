@@ -47,16 +47,19 @@ def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     names = {*STATISTICS, "base_failed"}
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
-    body, blank = text_or_empty(text), " " * len(WHITE_SPACE)
+    body = text_or_empty(text)
     lines = F.filter(F.split(body, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
-    words = F.filter(F.split(F.translate(body, WHITE_SPACE, blank), " ", -1), lambda w: w != "")
-    first = docs.select(
+    # Splitting leaves an empty word before leading and after trailing white space.
+    words = F.array_remove(F.split(body, f"[{WHITE_SPACE}]+", -1), "")
+    symbols = F.when(body.rlike(f"[{SYMBOLS}]"), F.length(body) - F.length(F.translate(body, SYMBOLS, "")))
+    split = docs.select(
         *own,
-        F.length(F.translate(body, WHITE_SPACE, "")).cast("long").alias("word_chars"),
-        (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.coalesce(symbols, F.lit(0)).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        F.transform(words, lambda w: F.xxhash64(w)).alias("__words"),
+        words.alias("__words"),
     )
+    first = split.withColumn("word_chars", F.length(F.array_join("__words", "")).cast("long")).withColumn(
+        "__words", F.transform("__words", lambda w: F.xxhash64(w)))
     at = lambda i, k: F.get("__words", i + k)
     windows = F.when(F.size("__words") >= WINDOW_WORDS, F.transform(
         F.sequence(F.lit(0), F.size("__words") - WINDOW_WORDS),

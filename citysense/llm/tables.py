@@ -15,6 +15,8 @@ EMBEDDINGS = "embeddings"
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Characters beside A-Z that have a lower-case form: letters, letter-like numbers and circled letters.
+OTHER_CAPITALS = r"[\p{Lu}\p{Lt}\p{Nl}\p{So}&&[^A-Z]]"
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -27,12 +29,9 @@ def text_or_empty(column: str = "text") -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and leave every other character alone."""
-    return F.translate(text, UPPER, UPPER.lower())
+    """Lower-case A-Z and leave every other character alone.
 
-
-def replace_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """`withColumns`, with new columns last: an input column of the same name (in any case) goes."""
-    taken = {name.lower() for name in columns}
-    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
-    return df.select(*kept, *[value.alias(name) for name, value in columns.items()])
+    `lower` does just that for a text without other capitals, many times faster than `translate`.
+    """
+    plain = (F.octet_length(text) == F.length(text)) | ~text.rlike(OTHER_CAPITALS)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
