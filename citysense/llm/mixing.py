@@ -116,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
             "source", F.coalesce("weight", least, F.lit(1.0)).alias("weight"))
     places = slots_of_sources(slot_quotas(wanted, period), period)
 
-    numbered = rows.repartition("bucket").withColumn(
+    numbered = rows.withColumn(
         "number", F.row_number().over(Window.partitionBy("bucket", "source").orderBy("mixed")) - 1)
     plan = before.join(places, "source")
     number = F.col("number") + F.col("before")
