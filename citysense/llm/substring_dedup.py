@@ -36,6 +36,8 @@ from citysense.sources.scratch import new_output_path
 STRING_BYTES = 100
 TRIGGER_BYTES = (32, 88, 100)
 ROWS_AT_ONCE = 2000
+BYTES_AT_ONCE = 1 << 18
+PHRASES_AT_ONCE = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 _BYTE = _RANDOM.integers(0, 2 ** 63, 256, dtype=np.uint64)
@@ -76,16 +78,24 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if size < width else values
 
 
-def phrases(data: np.ndarray, trigger: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigger hash, phrase hash, first start and number of starts of every phrase of `data`, 100 bytes or more."""
-    hashes = _hashes(data, {trigger, STRING_BYTES})
-    strings, grams = hashes[STRING_BYTES], hashes[trigger]
-    owner = _smallest(grams, STRING_BYTES - trigger + 1)
-    # A phrase ends where the smallest hash changes or its place drops out of reach.
-    first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (grams[:len(owner) - 1] == owner[:-1])]))
-    count = np.diff(np.append(first, len(owner)))
-    place = np.arange(len(owner)) - np.repeat(first, count)
-    return owner[first], np.add.reduceat(strings * _FACTORS[place], first), first, count
+def phrases(pieces: list[np.ndarray], trigger: int) -> tuple[np.ndarray, ...]:
+    """Every phrase of some texts of 100 bytes or more: trigger hash, phrase hash, text, first start, number of starts."""
+    hashes = _hashes(np.concatenate(pieces), {trigger, STRING_BYTES})
+    grams, owner = hashes[trigger], _smallest(hashes[trigger], STRING_BYTES - trigger + 1)
+    sizes = np.array([len(x) for x in pieces])
+    offsets = np.cumsum(sizes) - sizes
+    inside = np.ones(len(owner), dtype=bool)  # strings that reach into the next text do not count
+    for end in (offsets + sizes)[:-1]:
+        inside[end - STRING_BYTES + 1:end] = False
+    at = np.flatnonzero(inside)
+    own = owner[at]
+    # A phrase ends with its text, or where the smallest hash changes or its place drops out of reach.
+    ends = (own[1:] != own[:-1]) | (grams[at[:-1]] == own[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(np.concatenate([[True], ends]))
+    count = np.diff(np.append(first, len(at)))
+    place = np.arange(len(at)) - np.repeat(first, count)
+    text = np.searchsorted(offsets, at[first], side="right") - 1
+    return own[first], np.add.reduceat(hashes[STRING_BYTES][at] * _FACTORS[place], first), text, at[first] - offsets[text], count
 
 
 def _settle_batch(rows: list[tuple]) -> pd.DataFrame:
@@ -108,27 +118,47 @@ def _settle_batch(rows: list[tuple]) -> pd.DataFrame:
     return pd.concat([live, done])
 
 
+def joined(stretches: list) -> list[tuple[int, int]]:
+    """Stretches of starts as sorted (start, end), those that touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((x["start"], x["start"] + x["count"]) for x in stretches):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _parser(trigger: int, partly: bool):
     """Parse texts (doc, text), or the stretches of them that `open` lists, into phrases."""
 
+    def parsed(pieces: list[np.ndarray], places: list[tuple[int, int]]) -> tuple[np.ndarray, ...]:
+        t, h, text, first, count = phrases(pieces, trigger)
+        doc, start = np.array(places, dtype=np.int64).T
+        return t, h, doc[text], first + start[text], count
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, size = [], 0
+            rows, pieces, places, size, found = [], [], [], 0, 0
             for i in range(len(batch)):
-                if partly and batch["open"].iat[i] is None:
+                if batch["text"].iat[i] is None:
                     continue
                 data = np.frombuffer(batch["text"].iat[i].encode(), dtype=np.uint8)
-                stretches = sorted((x["start"], x["count"]) for x in batch["open"].iat[i]) if partly else [(0, len(data))]
-                doc = batch["doc"].iat[i]
-                for start, count in stretches:
-                    piece = data[start:start + count + STRING_BYTES - 1]
+                for start, end in joined(batch["open"].iat[i]) if partly else [(0, len(data))]:
+                    piece = data[start:end + STRING_BYTES - 1]
                     if len(piece) >= STRING_BYTES:
-                        t, h, first, counts = phrases(piece, trigger)
-                        rows.append((t, h, np.full(len(t), doc), first + start, counts))
-                        size += len(t)
-                if size > 1_000_000:
+                        pieces.append(piece)
+                        places.append((batch["doc"].iat[i], start))
+                        size += len(piece)
+                if size > BYTES_AT_ONCE:
+                    rows.append(parsed(pieces, places))
+                    found += len(rows[-1][0])
+                    pieces, places, size = [], [], 0
+                if found > PHRASES_AT_ONCE:
                     yield _settle_batch(rows)
-                    rows, size = [], 0
+                    rows, found = [], 0
+            if pieces:
+                rows.append(parsed(pieces, places))
             if rows:
                 yield _settle_batch(rows)
 
@@ -151,17 +181,20 @@ def _marked(parsed: DataFrame) -> DataFrame:
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
     """Stretches of starts (doc, start, count) of all 100-byte strings of `texts` (doc, text) that also start earlier."""
-    path = new_output_path(texts.sparkSession, "phrases")
-    _marked(texts.mapInPandas(_parser(TRIGGER_BYTES[0], False), PHRASES)).write.parquet(path)
-    marks = texts.sparkSession.read.schema("doc long, start int, count int, repeated boolean").parquet(path)
-    found = marks.where("repeated")
+    spark = texts.sparkSession
+    marks, found = _marked(texts.mapInPandas(_parser(TRIGGER_BYTES[0], False), PHRASES)), None
     for trigger in TRIGGER_BYTES[1:]:
+        path = new_output_path(spark, "phrases")
+        marks.write.parquet(path)
+        marks = spark.read.schema("doc long, start int, count int, repeated boolean").parquet(path)
+        found = marks if found is None else found.unionByName(marks)
         open_starts = marks.where(~F.col("repeated")).groupBy("doc").agg(
             F.collect_list(F.struct("start", "count")).alias("open"))
-        # A left join, like the last one, so that Spark moves the texts once for all of them.
-        marks = _marked(texts.join(open_starts, "doc", "left").mapInPandas(_parser(trigger, True), PHRASES))
-        found = found.unionByName(marks.where("repeated"))
-    return found.drop("repeated")
+        # A left join, like the one that removes the bytes, so that Spark moves the texts once for both.
+        stretches = texts.join(open_starts, "doc", "left").select(
+            "doc", F.when(F.col("open").isNotNull(), F.col("text")).alias("text"), "open")
+        marks = _marked(stretches.mapInPandas(_parser(trigger, True), PHRASES))
+    return found.unionByName(marks).where("repeated").drop("repeated")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
