@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+$"
 
 # The only accepted time layout once slashes have become dashes.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _DOUBLE_MAX = 1.7976931348623157e308
 
@@ -76,11 +76,11 @@ def format_number(c: Column | str) -> Column:
 
     Spark prints small and large doubles in scientific notation (`1.0E-4`);
     the shortest decimal digits are kept here instead (`0.0001`).  Values
-    beyond the decimal range fall back to Spark's own text, which still reads
-    back exactly.
+    with more than 18 decimals or beyond the decimal range keep Spark's own
+    text, which always reads back exactly.
     """
     value = _col(c)
     plain = value.try_cast("decimal(38,18)").cast("string")
     # Trailing zeros of the fraction go, and the point with them when nothing is left after it.
     plain = F.regexp_replace(plain, r"\.?0+$", "")
-    return F.coalesce(plain, value.cast("string"))
+    return F.when(plain.try_cast("double") == value, plain).otherwise(value.cast("string"))

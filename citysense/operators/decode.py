@@ -3,8 +3,8 @@
 A message carries the event time as its key and a JSON array of the eleven
 feed fields, all strings, as its value.  Decoding parses the JSON (any
 spacing, `\\u` escapes, raw UTF-8), checks the array length, and types the
-fields with the same rules as the raw tables.  A message that is not such an
-array is kept with `decode_ok = false` and NULL fields, so nothing is lost.
+fields with the same rules as the raw tables.  A message that is not valid
+UTF-8, or not exactly one such array of strings and nulls, is kept with `decode_ok = false` and NULL fields, so nothing is lost.
 """
 
 from __future__ import annotations
@@ -20,9 +20,17 @@ _NUMERIC = {"value_hrf", "hrf_minval", "hrf_maxval", "latitude", "longitude"}
 DECODED_COLUMNS = ["partition", "offset", "event_key", "decode_ok"] + FEED_COLUMNS
 
 
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_ELEMENT = rf"{_SPACE}(?:{_STRING}|null){_SPACE}"
+# One JSON array of eleven strings or nulls, and nothing else.
+FEED_ARRAY_PATTERN = rf"^{_SPACE}\[{_ELEMENT}(?:,{_ELEMENT}){{{len(FEED_COLUMNS) - 1}}}\]{_SPACE}\z"
+
+
 def feed_array(value: Column | str = "value") -> Column:
-    """The message value parsed as a JSON array of text, NULL when it is not JSON."""
-    return F.from_json((F.col(value) if isinstance(value, str) else value).cast("string"), "array<string>")
+    """The eleven fields of a message value, NULL when it is not a JSON array of eleven strings or nulls."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.when(F.is_valid_utf8(text) & text.rlike(FEED_ARRAY_PATTERN), F.from_json(text, "array<string>"))
 
 
 def decodable(value: Column | str = "value") -> Column:
@@ -30,17 +38,19 @@ def decodable(value: Column | str = "value") -> Column:
     return F.coalesce(F.size(feed_array(value)) == 11, F.lit(False))
 
 
-def decode_messages(messages: DataFrame, keep_value_text: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_value_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed feed rows of `messages` (columns key, value, partition, offset).
 
     With `keep_value_text`, the value element's text as sent is kept as
-    `value_text`, for alert lines that print it unchanged.
+    `value_text`, for alert lines that print it unchanged.  Columns named in
+    `carry` are passed on.
     """
     decoded = messages.select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("event_key"),
         feed_array().alias("__fields"),
+        *carry,
     ).withColumn("decode_ok", F.coalesce(F.size("__fields") == 11, F.lit(False)))
 
     def element(i: int):
@@ -56,4 +66,4 @@ def decode_messages(messages: DataFrame, keep_value_text: bool = False) -> DataF
         else:
             fields.append(text.alias(name))
     extra = [element(4).alias("value_text")] if keep_value_text else []
-    return decoded.select("partition", "offset", "event_key", "decode_ok", *fields, *extra)
+    return decoded.select("partition", "offset", "event_key", "decode_ok", *fields, *extra, *carry)

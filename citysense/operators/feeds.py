@@ -52,7 +52,7 @@ def in_time_order(rows: DataFrame) -> DataFrame:
 
 def gas_thresholds(spark, thresholds: dict[str, float] | None = None) -> DataFrame:
     """The per-gas threshold table (sensor, threshold); defaults when none is given."""
-    items = sorted((thresholds or DEFAULT_GAS_THRESHOLDS).items())
+    items = sorted((DEFAULT_GAS_THRESHOLDS if thresholds is None else thresholds).items())
     return spark.createDataFrame([(k, float(v)) for k, v in items], "sensor string, threshold double")
 
 

@@ -29,7 +29,7 @@ BROADCAST_ROW_LIMIT = 200_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 # A join key with more fact rows than this is hot and gets salted.
 HOT_KEY_ROWS = 1_000_000
-# Buckets a hot join key is spread over when the dimension is too large to broadcast.
+# Buckets for rows with a NULL key, and for every key when too many are hot to list them.
 SALT_BUCKETS = 64
 
 MATCH_SENSOR = "sensor"
@@ -98,28 +98,26 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str =
         small = fits_broadcast(dim, max_rows)
     if small:
         return fact.join(F.broadcast(dim), keys, how)
-    salt, flag = "__salt", "__hot"
-    hot_keys = fact.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(*keys)
+    salt, parts = "__salt", "__parts"
+    # As many buckets for a hot key as it takes to keep each near `hot_rows` fact rows.
+    hot_keys = fact.groupBy(*keys).count().where(F.col("count") > F.lit(hot_rows)).select(
+        *keys, F.greatest(F.ceil(F.col("count") / F.lit(max(hot_rows, 1))), F.lit(2)).cast("int").alias(parts))
     # Saved once to the shared checkpoint folder: the size check and both joins read the saved keys
     # instead of counting the fact table again.
     shared_folder(fact.sparkSession)
     hot_keys = hot_keys.checkpoint(eager=True)
     if fits_broadcast(hot_keys, max_hot_keys):
-        listed = F.broadcast(hot_keys.withColumn(flag, F.lit(True)))
-        fact_hot = fact.join(listed, keys, "left").select(
-            *[F.col(c) for c in fact.columns], (F.col(flag).isNotNull() | _any_null(keys)).alias(flag))
+        listed = F.broadcast(hot_keys)
+        fact_parts = F.when(_any_null(keys), F.lit(salt_buckets)).otherwise(F.coalesce(parts, F.lit(1)))
+        fact_hot = fact.join(listed, keys, "left").select(*[F.col(c) for c in fact.columns], fact_parts.alias(parts))
         dim_hot = dim.join(listed, keys, "left").select(
-            *[F.col(c) for c in dim.columns], F.col(flag).isNotNull().alias(flag))
+            *[F.col(c) for c in dim.columns], F.coalesce(parts, F.lit(1)).alias(parts))
     else:
-        fact_hot = fact.withColumn(flag, F.lit(True))
-        dim_hot = dim.withColumn(flag, F.lit(True))
-    buckets = F.lit(salt_buckets)
+        fact_hot = fact.withColumn(parts, F.lit(salt_buckets))
+        dim_hot = dim.withColumn(parts, F.lit(salt_buckets))
     bucketed = fact_hot.withColumn(
-        salt, F.when(F.col(flag), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), buckets)).otherwise(0)
-    ).drop(flag)
-    spread = dim_hot.withColumn(
-        salt, F.explode(F.when(F.col(flag), F.sequence(F.lit(0), buckets - 1)).otherwise(F.array(F.lit(0))))
-    ).drop(flag)
+        salt, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col(parts)).cast("int")).drop(parts)
+    spread = dim_hot.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(parts) - 1))).drop(parts)
     return bucketed.join(spread, keys + [salt], how).drop(salt)
 
 

@@ -25,6 +25,7 @@ from citysense.sources.tables import (
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _KEEP_TEXT = {
+    "escape": '"',  # a quote inside a quoted field is doubled, as CSV readers expect
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -59,18 +60,13 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_text_csv(spark, path, FEED_COLUMNS)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list | None = None) -> str:
+def write_csv(df: DataFrame, path: str, order: list | None = None) -> str:
     """Write `df` as a CSV folder with a header; fails if `path` exists.
 
-    `order` sorts the rows.  With `single_file`, rows go to one part file
-    (meant for reports, which are small), sorted inside that one partition
-    so no sampling pass is needed; otherwise every partition writes its own
-    part, and a range-sorted DataFrame keeps its order across the files.
+    `order` sorts the rows.  Every partition writes its own part, and a
+    range-sorted DataFrame keeps its order across the files.
     """
-    if single_file:
-        out = df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1)
-    else:
-        out = df.orderBy(*order) if order else df
+    out = df.orderBy(*order) if order else df
     writer = out.write.mode("errorifexists").option("header", "true")
     for k, v in _KEEP_TEXT.items():
         writer = writer.option(k, v)

@@ -30,7 +30,7 @@ FIELD_PATTERN = rf',({_QUOTED}|{_UNQUOTED}|)'
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:

@@ -3,15 +3,20 @@
 Each job reads the topic as a stream (`feed_messages` of the data set, or a
 Kafka topic in production through `read_topic_stream`), runs the monitor or
 aggregate into a checkpointed sink under the shared folder, and returns what
-the sink holds once every message is processed.  `interval=None` processes
-the messages available now and stops; pass the monitor's interval to keep
-the query running.
+the sink holds once every message is processed.  With `interval`, such as
+the monitor's own, the query keeps running and the job returns it at once.
+
+`sink` names the folder for rows and checkpoint.  A job started again with
+the same sink goes on where it stopped; without a name it gets a new folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.sources import tables
@@ -19,60 +24,76 @@ from citysense.sources.messages import read_topic_stream
 from citysense.sources.scratch import new_output_path
 from citysense.streaming import monitors
 
-WAIT_SECONDS = 1800
-
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The data set's feed topic as a stream of messages."""
     return read_topic_stream(spark, path=tables.table_path(root, tables.FEED_MESSAGES))
 
 
-def _append_job(spark: SparkSession, rows: DataFrame, name: str, interval: str | None) -> DataFrame:
-    sink = monitors.Sink.under(new_output_path(spark, name))
-    monitors.run_to_end(monitors.start_append(rows, sink, interval), WAIT_SECONDS)
-    return spark.read.parquet(sink.path)
+def _run(spark: SparkSession, name: str, start: Callable[[monitors.Sink], StreamingQuery],
+         read: Callable[[str], DataFrame], interval: str | None, sink: str | None) -> DataFrame | StreamingQuery:
+    """Start a query into its sink; return it if it keeps running, else wait for its end and read the sink."""
+    place = monitors.Sink.under(sink or new_output_path(spark, name))
+    query = start(place)
+    if interval is not None:
+        return query
+    monitors.run_to_end(query)
+    return read(place.path)
 
 
-def temperature_range_monitor(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def _append_job(spark: SparkSession, rows: DataFrame, name: str, interval: str | None,
+                sink: str | None) -> DataFrame | StreamingQuery:
+    return _run(spark, name, lambda place: monitors.start_append(rows, place, interval), spark.read.parquet, interval, sink)
+
+
+def temperature_range_monitor(spark: SparkSession, root: str, interval: str | None = None,
+                              sink: str | None = None) -> DataFrame | StreamingQuery:
     """Every feed message with its range check and alert line."""
-    return _append_job(spark, monitors.range_monitor(topic_stream(spark, root)), "range_monitor", interval)
+    return _append_job(spark, monitors.range_monitor(topic_stream(spark, root)), "range_monitor", interval, sink)
 
 
-def gas_monitor(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def gas_monitor(spark: SparkSession, root: str, interval: str | None = None,
+                sink: str | None = None) -> DataFrame | StreamingQuery:
     """Every feed message with sensor-fault and high-concentration flags and alert line."""
     rows = monitors.gas_monitor(topic_stream(spark, root), gas_thresholds(spark))
-    return _append_job(spark, rows, "gas_monitor", interval)
+    return _append_job(spark, rows, "gas_monitor", interval, sink)
 
 
-def stream_archive_feed(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def stream_archive_feed(spark: SparkSession, root: str, interval: str | None = None,
+                        sink: str | None = None) -> DataFrame | StreamingQuery:
     """Every feed message decoded and appended, exactly once, to a feed table."""
-    return _append_job(spark, monitors.archive_rows(topic_stream(spark, root)), "feed_archive", interval)
+    return _append_job(spark, monitors.archive_rows(topic_stream(spark, root)), "feed_archive", interval, sink)
 
 
-def stream_feed_deduplicated(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def stream_feed_deduplicated(spark: SparkSession, root: str, interval: str | None = None,
+                             sink: str | None = None) -> DataFrame | StreamingQuery:
     """The feed archive without re-sent copies, for consumers that must not double-count."""
-    return _append_job(spark, monitors.deduplicated_rows(topic_stream(spark, root)), "feed_unique", interval)
+    messages = topic_stream(spark, root)
+    return _run(spark, "feed_unique", lambda place: monitors.start_deduplicated(messages, place, interval),
+                lambda path: monitors.deduplicated_feed(spark, path), interval, sink)
 
 
-def _update_job(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], interval: str | None) -> DataFrame:
-    sink = monitors.Sink.under(new_output_path(spark, name))
-    monitors.run_to_end(monitors.start_update(rows, sink, interval), WAIT_SECONDS)
-    return monitors.latest_groups(spark, sink.path, keys)
+def _update_job(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], interval: str | None,
+                sink: str | None) -> DataFrame | StreamingQuery:
+    return _run(spark, name, lambda place: monitors.start_update(rows, place, interval),
+                lambda path: monitors.latest_groups(spark, path, keys), interval, sink)
 
 
-def stream_concentration_extremes_hourly(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def stream_concentration_extremes_hourly(spark: SparkSession, root: str, interval: str | None = None,
+                                         sink: str | None = None) -> DataFrame | StreamingQuery:
     """Running per-node gas maxima and minima by hour of day, after all messages."""
     rows = monitors.concentration_extremes_hourly(topic_stream(spark, root))
-    return _update_job(spark, rows, "gas_extremes", ["node_id", "sensor", "hrf_unit", "hour_of_day"], interval)
+    return _update_job(spark, rows, "gas_extremes", ["node_id", "sensor", "hrf_unit", "hour_of_day"], interval, sink)
 
 
-def stream_gas_alert_counts_by_node(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def stream_gas_alert_counts_by_node(spark: SparkSession, root: str, interval: str | None = None,
+                                    sink: str | None = None) -> DataFrame | StreamingQuery:
     """Running per-node message, fault and warning counts, after all messages."""
     rows = monitors.gas_alert_counts_by_node(topic_stream(spark, root), gas_thresholds(spark))
-    return _update_job(spark, rows, "gas_alert_counts", ["node_id"], interval)
+    return _update_job(spark, rows, "gas_alert_counts", ["node_id"], interval, sink)
 
 
-def stream_preview(spark: SparkSession, root: str, interval: str | None = None) -> DataFrame:
+def stream_preview(spark: SparkSession, root: str) -> DataFrame:
     """Console preview of both monitors: 25 rows per batch of range alerts, 9 of gas alerts.
 
     Returns the previewed rows with their monitor and batch.
@@ -85,7 +106,7 @@ def stream_preview(spark: SparkSession, root: str, interval: str | None = None)
     out = None
     for monitor, rows, n in runs:
         sink = monitors.Sink.under(new_output_path(spark, f"preview_{monitor}"))
-        monitors.run_to_end(monitors.start_preview(rows, sink, n, interval), WAIT_SECONDS)
+        monitors.run_to_end(monitors.start_preview(rows, sink, n, None))
         shown = spark.read.parquet(sink.path).select(
             F.lit(monitor).alias("monitor"), "batch_id", "partition", "offset", "line")
         out = shown if out is None else out.unionByName(shown)

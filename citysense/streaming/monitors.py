@@ -33,6 +33,7 @@ from citysense.functions.alerts import (
     range_alert_line,
     sensor_fault,
 )
+from citysense.functions.parsing import parse_timestamp
 from citysense.operators.decode import decode_messages
 from citysense.operators.feeds import lookup_gas_threshold
 
@@ -62,26 +63,10 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     return decode_messages(messages)
 
 
-# How long after a message its re-sent copy may still arrive (broker time).
-RESEND_WINDOW = "10 minutes"
-
 DEDUPLICATED_COLUMNS = ["event_key", "decode_ok", "timestamp", "node_id", "sensor", "parameter", "value_hrf",
                         "hrf_unit", "hrf_minval", "hrf_maxval", "address", "latitude", "longitude"]
 
 
-def deduplicated_rows(messages: DataFrame, resend_window: str = RESEND_WINDOW) -> DataFrame:
-    """Decoded messages with re-sent copies (same key and value) dropped.
-
-    State holds each (key, value) only until the broker-time watermark
-    passes `resend_window`, so it stays bounded on an endless topic.  Broker
-    time is stamped on arrival, so it runs in delivery order up to the small
-    skew between topic partitions, which the window must exceed.  Which copy
-    survives is not defined, so topic positions are not part of the output.
-    """
-    unique = messages.withWatermark("timestamp", resend_window).dropDuplicatesWithinWatermark(["key", "value"])
-    return decode_messages(unique).select(*DEDUPLICATED_COLUMNS)
-
-
 def concentration_extremes_hourly(messages: DataFrame) -> DataFrame:
     """Running per-node gas maxima and minima by hour of day."""
     rows = decode_messages(messages).where(F.col("decode_ok") & (F.col("parameter") == "concentration"))
@@ -157,6 +142,33 @@ def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"__newest.{c}").alias(c) for c in values])
 
 
+def start_deduplicated(messages: DataFrame, sink: Sink, interval: str | None) -> StreamingQuery:
+    """Archive decoded messages without re-sent copies (same key and value), however late either copy arrives.
+
+    Each micro-batch drops its own copies, then those already written for the
+    same event dates, so nothing is held in state and no message is too late.
+    Which copy survives is not defined; `deduplicated_feed` reads the result.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        part = lambda c: F.coalesce(F.hex(c), F.lit("-"))
+        unique = batch.dropDuplicates(["key", "value"]).withColumn(
+            "copy", F.sha2(F.concat(part("key"), F.lit("|"), part("value")), 256))
+        day = F.coalesce(F.date_format(parse_timestamp("event_key"), "yyyy-MM-dd"), F.lit("none"))
+        rows = decode_messages(unique, carry=("copy",)).withColumn("event_date", day)
+        if batch_id:
+            written = batch.sparkSession.read.schema("copy string, event_date string, batch_id long").parquet(sink.path)
+            rows = rows.join(written.where(F.col("batch_id") < batch_id), ["event_date", "copy"], "left_anti")
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{sink.path}/batch_id={batch_id}")
+
+    writer = messages.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
+    return _trigger(writer.foreachBatch(write_batch), interval).start()
+
+
+def deduplicated_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `start_deduplicated` has written."""
+    return spark.read.parquet(path).select(*DEDUPLICATED_COLUMNS)
+
+
 def start_preview(rows: DataFrame, sink: Sink, rows_per_batch: int, interval: str | None,
                   console: bool = True) -> StreamingQuery:
     """Show the first rows of every micro-batch (by partition and offset) and keep them.

@@ -14,7 +14,7 @@ from citysense.plans import (
 )
 from citysense.streaming import jobs as stream_jobs
 
-from conftest import duckdb_over, normalized
+from table_helpers import duckdb_over, normalized
 
 CHECKS = [
     (enrichment.typed_readings_job, typed_sql.TYPED_READINGS_SQL),

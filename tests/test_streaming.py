@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.sources.messages import MESSAGE_SCHEMA, read_topic_stream
-from citysense.streaming import monitors
+from citysense.streaming import jobs, monitors
 
-from conftest import normalized
+from table_helpers import normalized
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +87,7 @@ def test_preview_shows_first_rows_of_each_batch(spark, topic_parts, tmp_path):
 
 
 def test_deduplication_drops_copies_across_batches_and_restarts(spark, data_root, tmp_path):
-    """The topic delivered in three broker-time slices, one per batch, with a restart in between."""
+    """The topic in three broker-time slices, the newest first, so that the others are weeks late; with a restart."""
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
     # Cut the broker-time line between the two copies of two re-sent messages, so those copies
     # land in different micro-batches.
@@ -105,11 +105,23 @@ def test_deduplication_drops_copies_across_batches_and_restarts(spark, data_root
         parts.append(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".parquet")))
 
     topic, sink = str(tmp_path / "topic"), monitors.Sink.under(str(tmp_path / "unique"))
-    for chunk in (parts[:2], parts[2:]):
+    for chunk in ([parts[2], parts[0]], [parts[1]]):
         deliver(chunk, topic)
         stream = read_topic_stream(spark, path=topic, max_files_per_trigger=1)
-        monitors.run_to_end(monitors.start_append(monitors.deduplicated_rows(stream), sink, None), 300)
-    got = spark.read.parquet(sink.path)
+        monitors.run_to_end(monitors.start_deduplicated(stream, sink, None), 300)
+    got = monitors.deduplicated_feed(spark, sink.path)
     expected = monitors.archive_rows(messages.dropDuplicates(["key", "value"])).select(*monitors.DEDUPLICATED_COLUMNS)
     assert normalized(tuple(r) for r in got.select(*expected.columns).collect()) == \
         normalized(tuple(r) for r in expected.collect())
+
+
+def test_a_job_with_a_named_sink_resumes_and_one_with_an_interval_keeps_running(spark, data_root, tmp_path):
+    folder, sink = os.path.join(data_root, "sf0.001"), str(tmp_path / "archive")
+    rows = jobs.stream_archive_feed(spark, folder, sink=sink).count()
+    assert rows > 0
+    assert jobs.stream_archive_feed(spark, folder, sink=sink).count() == rows
+    query = jobs.stream_archive_feed(spark, folder, interval="1 second", sink=str(tmp_path / "live"))
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    assert spark.read.parquet(str(tmp_path / "live" / "rows")).count() == rows
