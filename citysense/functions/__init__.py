@@ -16,12 +16,12 @@ from citysense.functions.parsing import (
     parse_timestamp,
     truncate_toward_zero,
 )
-from citysense.functions.rounding import exact_value, rounded_quotient
+from citysense.functions.rounding import exact_total, rounded_quotient
 
 __all__ = [
     "DEFAULT_GAS_THRESHOLDS",
     "address_label",
-    "exact_value",
+    "exact_total",
     "format_number",
     "format_timestamp",
     "gas_alert_line",

@@ -11,25 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.parsing import parse_number, parse_timestamp
+from citysense.functions.rounding import exact_quotient, exact_total, exact_total_holds
 from citysense.operators.families import select_temperature
 from citysense.operators.joins import broadcast_if_small
 from citysense.sources.tables import READING_COLUMNS
 
 
-def exact_mean(units: str, count: str):
-    """Mean from a sum in micro-units: one correctly rounded division.
-
-    `units` is the exact sum of values times 10^6 (an integer); the result is
-    the same on any engine and in any summation order.
-    """
-    return F.col(units).cast("double") / (F.col(count).cast("double") * F.lit(1e6))
-
-
-def micro_units(value: str = "value_hrf"):
-    """A reading in exact micro-units (value x 10^6 as an integer); NULL when too large for DECIMAL(38,0)."""
-    return F.round(F.col(value) * F.lit(1e6)).try_cast("decimal(38,0)")
-
-
 def reading_quality_profile(raw_readings: DataFrame, typed_catalog: DataFrame) -> DataFrame:
     """Per node, sensor and parameter as written: rows, unusable values and times, repeats, catalog presence.
 
@@ -67,16 +54,13 @@ def temperature_daily_by_date(readings: DataFrame) -> DataFrame:
     stats = rows.groupBy("node_id", F.to_date("timestamp").alias("reading_date")).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count("value_hrf").alias("value_count"),
-        F.try_sum(micro_units()).alias("units"),
-        F.count(micro_units()).alias("unit_count"),
+        exact_total("value_hrf").alias("total"),
         F.avg("value_hrf").alias("double_mean"),
         F.min("value_hrf").alias("min_value"),
         F.max("value_hrf").alias("max_value"),
     )
-    # A value too large for micro-units, or a sum that overflowed, leaves the
-    # exact sum incomplete; such a group takes the DOUBLE mean instead.
-    exact = F.col("units").isNotNull() & (F.col("unit_count") == F.col("value_count"))
-    mean = F.when(exact, exact_mean("units", "value_count")).otherwise(F.col("double_mean"))
+    exact = exact_total_holds(F.col("total"), F.col("value_count"), F.col("max_value"), F.col("min_value"))
+    mean = F.when(exact, exact_quotient(F.col("total"), F.col("value_count"))).otherwise(F.col("double_mean"))
     return stats.select(
         "node_id", "reading_date", "reading_count", "value_count",
         F.when(F.col("value_count") > 0, mean).alias("mean_value"),

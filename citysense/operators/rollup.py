@@ -9,7 +9,7 @@ Joining first would multiply the largest table before aggregating it.  The
 rollup aggregates first instead (eager aggregation):
 
 1. Filter the readings to the family and aggregate them by node, sensor,
-   parameter and bucket, keeping rows, present values, an exact DECIMAL sum
+   parameter and bucket, keeping rows, present values, an exact total
    (and a DOUBLE one for groups holding values too large for it), extremes
    and the earliest time.  All buffers are fixed width, so Spark
    uses a hash aggregate with a map-side partial step; a hot node is
@@ -29,7 +29,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citysense.functions.rounding import exact_sum_holds, exact_value, rounded_quotient
+from citysense.functions.rounding import (
+    exact_total, exact_total_holds, multiplied_total, rounded_quotient, sum_of_totals, total_as_double,
+)
 from citysense.operators.families import Family, family, unit_sensor_filter
 from citysense.operators.joins import (
     MATCH_CHANNEL, MATCH_SENSOR, broadcast_each_if_small, broadcast_if_small, catalog_keys,
@@ -97,7 +99,7 @@ def summarize_readings(readings: DataFrame, catalog: DataFrame, families, grains
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value_hrf").alias("values"),
-        F.try_sum(exact_value("value_hrf")).alias("total"),
+        exact_total("value_hrf").alias("total"),
         F.sum("value_hrf").alias("double_total"),
         F.max("value_hrf").alias("max_value"),
         F.min("value_hrf").alias("min_value"),
@@ -164,7 +166,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     stats = [
         F.sum("rows").alias("rows"),
         F.sum("values").alias("values"),
-        complete_sum(F.col("total"), F.col("values")).alias("total"),
+        sum_of_totals(F.col("total"), F.col("values")).alias("total"),
         F.sum("double_total").alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
@@ -190,7 +192,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     per_unit = joined.groupBy("node_id", "parameter", "sensor", "unit", *bucket_keys).agg(
         F.sum(F.col("rows") * k).cast("bigint").alias("rows"),
         F.sum(F.col("values") * k).cast("bigint").alias("values"),
-        complete_sum(F.try_multiply(F.col("total"), k), F.col("values")).alias("total"),
+        sum_of_totals(multiplied_total(F.col("total"), k), F.col("values")).alias("total"),
         F.sum(F.col("double_total") * k.cast("double")).alias("double_total"),
         F.max("max_value").alias("max_value"),
         F.min("min_value").alias("min_value"),
@@ -201,7 +203,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     m = F.coalesce(F.col("place_rows"), F.lit(1))
 
     # Groups holding a value too large for the exact sum fall back to DOUBLE.
-    exact = exact_sum_holds(F.col("total"), F.col("values"), F.col("max_value"), F.col("min_value"))
+    exact = exact_total_holds(F.col("total"), F.col("values"), F.col("max_value"), F.col("min_value"))
     if measure == MEAN:
         if denominator not in (ROWS, VALUES):
             raise ValueError(f"denominator must be {ROWS!r} or {VALUES!r}")
@@ -212,7 +214,7 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     elif measure == EXTREMES:
         measures = [F.col("max_value"), F.col("min_value")]
     elif measure == TOTAL:
-        scaled = F.try_multiply(F.col("total"), m.cast("decimal(20,0)")).try_cast("double")
+        scaled = total_as_double(multiplied_total(F.col("total"), m))
         wide = F.col("double_total") * m.cast("double")
         measures = [F.when(exact & scaled.isNotNull(), scaled).otherwise(wide).alias("total_value")]
     else:
@@ -234,17 +236,6 @@ def rollup(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: s
     return out.orderBy(*report_order(out.columns)) if ordered else out
 
 
-def complete_sum(part: Column, values: Column) -> Column:
-    """Aggregate: the exact sum of partial totals, NULL unless every part with values has one.
-
-    A partial total is NULL when its own sum overflowed or held a value too
-    large for it; summing the rest would silently leave it out, so the whole
-    total becomes NULL and the caller falls back to its DOUBLE sum.
-    """
-    missing = F.max(F.when((values > 0) & part.isNull(), F.lit(1)).otherwise(F.lit(0)))
-    return F.when(missing == 0, F.try_sum(part))
-
-
 def report_order(columns: list[str]) -> list[Column]:
     """The total order of a report: node, time bucket(s), parameter, sensor, unit; NULL first."""
     bucket = [c for c in BUCKET_COLUMNS.values() if c in columns]

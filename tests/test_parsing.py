@@ -1,18 +1,21 @@
 """Parsing, truncation, exact rounding and number formatting rules."""
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from citysense.functions import (
-    exact_value,
+    exact_total,
     format_number,
     parse_number,
     parse_timestamp,
     rounded_quotient,
     truncate_toward_zero,
 )
+from citysense.functions.rounding import multiplied_total, total_as_double
 
 
 @pytest.mark.parametrize(
@@ -85,14 +88,14 @@ def test_truncate_bounds(spark, text, expected):
 )
 def test_rounded_mean(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    got = df.agg(rounded_quotient(F.sum(exact_value("v")), F.count(F.lit(1)))).first()[0]
+    got = df.agg(rounded_quotient(exact_total("v"), F.count(F.lit(1)))).first()[0]
     assert got == expected
 
 
 def test_rounded_mean_large_group_is_exact(spark):
     # 3 x 10^5 rows of 0.015 and one of 0.0: the exact mean sits just below 0.015.
     df = spark.range(300000).select(F.lit(0.015).alias("v")).union(spark.createDataFrame([(0.0,)], "v double"))
-    got = df.agg(rounded_quotient(F.sum(exact_value("v")), F.count(F.lit(1)))).first()[0]
+    got = df.agg(rounded_quotient(exact_total("v"), F.count(F.lit(1)))).first()[0]
     assert got == 0.01
 
 
@@ -121,10 +124,26 @@ def test_raw_cutoff_prefilter_keeps_every_later_reading(spark):
 
 
 def test_rounded_quotient_of_a_too_large_total_is_null_not_an_error(spark):
-    from decimal import Decimal
-
-    # A made-up total of 10^31, past the DECIMAL(38,0) micro-units of the exact rounding.
-    df = spark.createDataFrame([(Decimal("1" + "0" * 31 + ".000000"), 3)], "t decimal(38,6), n bigint")
-    assert df.select(rounded_quotient(F.col("t"), F.col("n"))).first()[0] is None
-    small = spark.createDataFrame([(Decimal("10.010000"), 4)], "t decimal(38,6), n bigint")
-    assert small.select(rounded_quotient(F.col("t"), F.col("n"))).first()[0] == 2.5
+    df = spark.createDataFrame([(9e37, 3), (10.01, 4)], "t double, n bigint")
+    got = df.groupBy("n").agg(rounded_quotient(exact_total("t"), F.first("n")).alias("q")).orderBy("n").collect()
+    assert [r.q for r in got] == [None, 2.5]
+
+
+def test_totals_and_means_keep_every_digit(spark):
+    rng = random.Random(5)
+    groups = [[0.0049999999], [0.1, 0.2, -0.3], [1e25, 3.0, -1e25], [9007199254740993.0, 0.5], [-0.0049999999999, -1e-20],
+              [12345678901.234567, 1e-9], [None], [-2.5, 2.5]]
+    for places in range(7, 18):
+        groups += [[float(f"{rng.uniform(-1, 1):.{places}f}e{rng.choice([0, 0, 3, 9])}") for _ in range(9)] for _ in range(5)]
+    df = spark.createDataFrame([(g, v) for g, values in enumerate(groups) for v in values], "g int, v double")
+    total = exact_total("v")
+    got = df.groupBy("g").agg(total_as_double(total).alias("total"), total_as_double(multiplied_total(total, F.lit(7))).alias("seven"),
+                              rounded_quotient(total, F.count("*")).alias("mean"))
+    with localcontext(prec=80):
+        for row in got.collect():
+            values = [Decimal(repr(v)) for v in groups[row.g] if v is not None]
+            if not values:
+                assert row.total is None and row.seven is None and row.mean is None
+                continue
+            mean = (sum(values) / len(groups[row.g])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert (row.total, row.seven, row.mean) == (float(sum(values)), float(7 * sum(values)), float(mean)), groups[row.g]

@@ -13,7 +13,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from citysense.functions import exact_value, parse_number, rounded_quotient
+from citysense.functions import exact_total, parse_number, rounded_quotient
 from citysense.operators.decode import decode_messages
 from citysense.plans.ingest import parse_lines, well_formed_readings
 from citysense.plans.inputs import typed_inputs
@@ -44,7 +44,7 @@ def test_rounded_mean_equals_decimal_arithmetic(spark):
         expected[g] = (float((total / len(values)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
                        if has_value else None)
     df = spark.createDataFrame(rows, "g int, v double")
-    got = df.groupBy("g").agg(rounded_quotient(F.sum(exact_value("v")), F.count(F.lit(1))).alias("m"))
+    got = df.groupBy("g").agg(rounded_quotient(exact_total("v"), F.count(F.lit(1))).alias("m"))
     assert {r.g: r.m for r in got.collect()} == expected
 
 

@@ -92,7 +92,7 @@ def test_traffic_total_multiplies_fan_out(spark):
 
 
 def test_values_too_large_for_exact_sums_fall_back_to_double(spark):
-    # Made-up faulty readings: 1e25 and 4e40 do not fit the exact DECIMAL sum.
+    # Made-up faulty readings: 4e40 does not fit the exact sum.
     huge = [("2020/09/19 01:00:00", "n000", "met", "pr103j2", "temperature", "1", "1e25"),
             ("2020/09/19 01:10:00", "n000", "met", "pr103j2", "temperature", "1", "3"),
             ("2020/09/19 02:00:00", "n000", "met", "pr103j2", "temperature", "1", "-4e40"),
@@ -105,7 +105,7 @@ def test_values_too_large_for_exact_sums_fall_back_to_double(spark):
     assert [(r.measurement_count, r.total_value) for r in rows] == [(8, 4e30)]
 
 
-def test_daily_statistics_with_values_too_large_for_micro_units(spark):
+def test_daily_statistics_with_values_far_beyond_whole_numbers(spark):
     from citysense.operators.profiles import temperature_daily_by_date
 
     huge = [("2020/09/19 01:00:00", "n000", "met", "pr103j2", "temperature", "1", "1e35"),
@@ -197,25 +197,25 @@ def test_a_missing_partial_total_is_not_left_out_of_the_sum(spark):
 
     _, catalog, locations = tables(spark, TEMPERATURE)
     summary = spark.createDataFrame(
-        [("n000", "pr103j2", "temperature", 1, 19, 1, 1, None, 30.0, 30.0, 30.0, dt.datetime(2020, 9, 19, 1)),
-         ("n000", "pr103j2", "temperature", 1, 20, 1, 1, Decimal("10.000000"), 10.0, 10.0, 10.0, dt.datetime(2020, 9, 20, 1))],
+        [("n000", "pr103j2", "temperature", 1, 19, 1, 1, (None, None), 30.0, 30.0, 30.0, dt.datetime(2020, 9, 19, 1)),
+         ("n000", "pr103j2", "temperature", 1, 20, 1, 1, (Decimal(10), Decimal(0)), 10.0, 10.0, 10.0, dt.datetime(2020, 9, 20, 1))],
         "node_id string, sensor string, parameter string, hour_of_day int, day_of_month int, rows bigint, "
-        "`values` bigint, total decimal(38,6), double_total double, max_value double, min_value double, "
+        "`values` bigint, total struct<whole decimal(38,0), fraction decimal(27,26)>, double_total double, max_value double, min_value double, "
         "first_timestamp timestamp_ntz")
     rows = rollup(None, catalog, locations, "temperature", "hour", summary=summary).collect()
     assert [(r.hour_of_day, r.measurement_count, r.mean_value) for r in rows] == [(1, 2, 20.0)]
 
 
 def test_a_total_too_large_for_exact_rounding_falls_back_to_double(spark):
-    # A made-up summary row: 10^27 fits the exact sum but not its rounding in micro-units.
+    # A made-up summary row: 9 x 10^37 fits the exact sum but not its rounding.
     from decimal import Decimal
 
     _, catalog, locations = tables(spark, TEMPERATURE)
     summary = spark.createDataFrame(
-        [("n000", "pr103j2", "temperature", 1, 19, 1000000, 1000000, Decimal("1" + "0" * 27), 1e27, 1e21, 1e21,
+        [("n000", "pr103j2", "temperature", 1, 19, 1000000, 1000000, (Decimal("9" + "0" * 37), Decimal(0)), 9e37, 9e31, 9e31,
           dt.datetime(2020, 9, 19, 1))],
         "node_id string, sensor string, parameter string, hour_of_day int, day_of_month int, rows bigint, "
-        "`values` bigint, total decimal(38,6), double_total double, max_value double, min_value double, "
+        "`values` bigint, total struct<whole decimal(38,0), fraction decimal(27,26)>, double_total double, max_value double, min_value double, "
         "first_timestamp timestamp_ntz")
     rows = rollup(None, catalog, locations, "temperature", "hour", summary=summary).collect()
-    assert [(r.measurement_count, r.mean_value) for r in rows] == [(1000000, 1e21)]
+    assert [(r.measurement_count, r.mean_value) for r in rows] == [(1000000, 9e31)]
