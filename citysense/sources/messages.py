@@ -51,15 +51,20 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 def publish_to_folder(messages: DataFrame, path: str, topic: str) -> str:
     """Append `key, value` messages to a topic folder in the Kafka column layout.
 
-    Partition numbers follow Spark's partitions and offsets count up within
-    each, as a broker would assign them.
+    Partition numbers follow Spark's partitions.  Offsets count up within
+    each, from beyond the largest one that the folder already holds, so that
+    no two messages share a position.  One publisher at a time may append.
     """
+    spark = messages.sparkSession
+    last = read_topic(spark, path).agg(F.max("offset")).first()[0] if _exists(spark, path) else None
+    # Spark's increasing ids hold the partition number above 33 bits of row number.
+    row_number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     numbered = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (row_number + F.lit(-1 if last is None else last) + 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -97,9 +102,18 @@ def read_topic_stream(spark: SparkSession, *, path: str | None = None, kafka: di
     return reader.parquet(path)
 
 
+def _locate(spark: SparkSession, path: str):
+    """The file system that holds `path`, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _locate(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a single file (rather than a folder) on its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _locate(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()

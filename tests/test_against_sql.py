@@ -9,7 +9,7 @@ import os
 import pytest
 
 from citysense.plans import (
-    enrichment, feeds, feeds_sql, ingest, ingest_sql, messages, messages_sql, quality, quality_sql,
+    clean, clean_sql, enrichment, feeds, feeds_sql, ingest, ingest_sql, messages, messages_sql, quality, quality_sql,
     reports, reports_sql, suite, suite_sql, typed_sql,
 )
 from citysense.streaming import jobs as stream_jobs
@@ -48,6 +48,8 @@ CHECKS = [
     (quality.temperature_daily_by_date, quality_sql.TEMPERATURE_DAILY_BY_DATE_SQL),
     (quality.node_daily_coverage, quality_sql.NODE_DAILY_COVERAGE_SQL),
     (quality.range_violations_by_channel, quality_sql.RANGE_VIOLATIONS_BY_CHANNEL_SQL),
+    (clean.build_clean_readings, clean_sql.BUILD_CLEAN_READINGS_SQL),
+    (clean.gas_alert_episodes, clean_sql.GAS_ALERT_EPISODES_SQL),
     (ingest.ingest_reading_files, ingest_sql.INGEST_READING_FILES_SQL),
     (ingest.quarantine_malformed_lines, ingest_sql.QUARANTINE_MALFORMED_LINES_SQL),
     (suite.batch_report_suite, suite_sql.BATCH_REPORT_SUITE_SQL),
@@ -76,6 +78,16 @@ def test_job_matches_sql(spark, data_root, data_set, job, sql):
     assert normalized(tuple(r) for r in got.collect()) == normalized(expected)
 
 
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_gas_exposure_matches_sql(spark, data_root, data_set):
+    folder = os.path.join(data_root, data_set)
+    got = normalized(map(tuple, clean.gas_daily_max_8h_mean(spark, folder).collect()))
+    expected = normalized(duckdb_over(folder).execute(clean_sql.GAS_DAILY_MAX_8H_MEAN_SQL).fetchall())
+    assert [r[:4] for r in got] == [r[:4] for r in expected]
+    # The SQL averages in DOUBLE, which may end in another last digit.
+    assert [r[4] for r in got] == [None if r[4] is None else pytest.approx(r[4], rel=1e-12) for r in expected]
+
+
 def test_reports_are_ordered(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = reports.temperature_mean_hourly(spark, folder).collect()

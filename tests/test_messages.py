@@ -112,3 +112,15 @@ def test_feed_delivery_profile_with_zoned_broker_times(spark):
     assert dict(zoned.dtypes)["timestamp"] == "timestamp"
     got = sorted(tuple(r) for r in feed_delivery_profile(zoned, zone="UTC").where("event_date IS NOT NULL").collect())
     assert [r[3:] for r in got] == [(2, 1, 0, 1, 3601), (2, 0, 2, 0, 10)]
+
+
+def test_publishing_twice_gives_every_message_its_own_position(spark, tmp_path):
+    from citysense.sources.messages import publish_to_folder, read_topic
+
+    # Made-up messages.
+    messages = spark.range(50).selectExpr("string(id) AS key", "'[]' AS value").repartition(3)
+    path = str(tmp_path / "topic")
+    for _ in range(3):
+        publish_to_folder(messages, path, "feed")
+    topic = read_topic(spark, path)
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 150
