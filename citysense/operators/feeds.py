@@ -7,12 +7,12 @@ bounds, and location, in time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import DEFAULT_GAS_THRESHOLDS, high_concentration, out_of_range, sensor_fault
 from citysense.operators.families import Family, family, select_by_unit, unit_sensor_filter
-from citysense.operators.joins import MATCH_SENSOR, broadcast_if_small, enrich_readings
+from citysense.operators.joins import MATCH_SENSOR, broadcast_if_small, dimensions_fit_broadcast, enrich_readings
 
 
 def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str | Family,
@@ -20,7 +20,10 @@ def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str
     """The enriched rows of a family as feed columns, by time (NULL first).
 
     Reading-level family filters are applied before the joins, so they reach
-    the scan; unit families are selected after the catalog join.
+    the scan; unit families are selected after the catalog join.  Where the
+    catalog and locations can be broadcast, the readings are dealt out by time
+    before the joins and sorted after them: the shuffle then moves readings
+    without addresses, and the joins run once.
     """
     fam = family(fam)
     if fam.reading_filter() is not None:
@@ -29,25 +32,36 @@ def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str
         columns = readings.columns
         readings, cond = unit_sensor_filter(readings, catalog, fam.unit)
         readings = readings.where(cond).select(*columns)
-    rows = enrich_readings(readings, catalog, locations, match)
+    small = dimensions_fit_broadcast(catalog, locations, match)
+    by_time = ordered and all(small)
+    if by_time:
+        readings = readings.repartitionByRange(*time_order(readings))
+    rows = enrich_readings(readings, catalog, locations, match, small)
     if fam.unit is not None:
         rows = select_by_unit(rows, fam.unit)
     out = rows.select(
         "timestamp", "node_id", "sensor", "parameter", "value_hrf",
         F.col("unit").alias("hrf_unit"), "hrf_minval", "hrf_maxval", "address", "latitude", "longitude",
     )
+    if by_time:
+        return out.sortWithinPartitions(*time_order(out))
     return in_time_order(out) if ordered else out
 
 
-def in_time_order(rows: DataFrame) -> DataFrame:
-    """`rows` sorted by time, NULL first; equal times in a fixed order given by a row hash.
+def time_order(rows: DataFrame) -> list[Column]:
+    """Sort columns: time, NULL first; equal times in a fixed order given by a row hash.
 
     A global sort puts all rows with one sort key into one range partition.
     The hash of the whole row breaks ties, so the rows of a crowded second,
     or the many rows without a time, are split over several tasks instead of
     landing in one.
     """
-    return rows.orderBy(F.col("timestamp").asc_nulls_first(), F.xxhash64(*[F.col(c) for c in rows.columns]))
+    return [F.col("timestamp").asc_nulls_first(), F.xxhash64(*[F.col(c) for c in rows.columns]).asc()]
+
+
+def in_time_order(rows: DataFrame) -> DataFrame:
+    """`rows` sorted by `time_order`."""
+    return rows.orderBy(*time_order(rows))
 
 
 def gas_thresholds(spark, thresholds: dict[str, float] | None = None) -> DataFrame:

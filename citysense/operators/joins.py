@@ -164,17 +164,23 @@ READING_OUTPUT = ["timestamp", "node_id", "subsystem", "sensor", "parameter", "v
 ENRICHED_OUTPUT = READING_OUTPUT + ["unit", "hrf_minval", "hrf_maxval", "address", "latitude", "longitude"]
 
 
+def dimensions_fit_broadcast(catalog: DataFrame, locations: DataFrame, match: str = MATCH_SENSOR) -> list[bool]:
+    """Whether the catalog and the locations, as `enrich_readings` joins them, can be broadcast."""
+    return fit_broadcast([_catalog_side(catalog, match, []), _location_side(locations, with_times=False)])
+
+
 def enrich_readings(readings: DataFrame, catalog: DataFrame, locations: DataFrame,
-                    match: str = MATCH_SENSOR) -> DataFrame:
+                    match: str = MATCH_SENSOR, small: list[bool] | None = None) -> DataFrame:
     """Readings with their catalog unit and bounds and their node's address and coordinates.
 
     `parameter` and `sensor` always come from the reading.  With
     `match="sensor"` a catalog row matches on sensor name alone, so a sensor
     with several channels repeats each of its readings once per channel;
-    `match="channel"` also compares subsystem and parameter.
+    `match="channel"` also compares subsystem and parameter.  `small` passes
+    the result of `dimensions_fit_broadcast` where it is known.
     """
     catalog_side = _catalog_side(catalog, match, [])
     location_side = _location_side(locations, with_times=False)
-    catalog_small, locations_small = fit_broadcast([catalog_side, location_side])
+    catalog_small, locations_small = small or dimensions_fit_broadcast(catalog, locations, match)
     with_catalog = join_dimension(readings, catalog_side, catalog_keys(match), small=catalog_small)
     return join_dimension(with_catalog, location_side, ["node_id"], small=locations_small).select(*ENRICHED_OUTPUT)

@@ -12,6 +12,9 @@ and written to its own CSV folder, part files in report order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +65,17 @@ def run_report_suite(spark: SparkSession, inputs: TypedInputs, out_root: str, na
     # writes read it in order with no further shuffle or sort.
     order = [F.col("report").asc()] + report_order(SUITE_COLUMNS)
     rows = materialize(spark, suite_rows(built).orderBy(*order))
-    for name, report in built.items():
-        one = rows.where(F.col("report") == F.lit(name)).select(*report.columns)
+    saved = {name: rows.where(F.col("report") == F.lit(name)).select(*report.columns) for name, report in built.items()}
+    # The writes don't depend on each other: Spark runs their small jobs side by side while the previews print.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write_csv), one, f"{out_root.rstrip('/')}/{name}")
+                  for name, one in saved.items()]
         if show:
-            print(f"report {name}")
-            one.show(preview_rows, truncate=False)
-        write_csv(one, f"{out_root.rstrip('/')}/{name}")
+            for name, one in saved.items():
+                print(f"report {name}")
+                one.show(preview_rows, truncate=False)
+        for write in writes:
+            write.result()
     return rows
 
 
