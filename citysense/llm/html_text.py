@@ -2,12 +2,12 @@
 
 Markup is turned into lines, one per block element.  Scripts, forms, menus,
 footers, adverts and other parts that their element, role or class names give
-away lose their text but keep their lines, and so does text that is nearly
-all links.  The lengths of the remaining lines, summed over a sliding window,
-rise steeply where the article begins and fall where it ends: the main text
-lies between the surge and the dive around the densest window.  Inside an
-<article> or <main> element the two points move to that element's borders, so
-that short opening and closing paragraphs are kept.
+away lose their text, and links count as text without length.  The lengths of the remaining lines, summed over a sliding window,
+rise steeply where a part of the article begins and fall where it ends: the
+main text is every stretch from a surge to the next dive, with the few short
+lines, such as list items, between two stretches.  If the densest window lies
+in an <article> or <main> element, that element's whole text is taken instead,
+so that short opening and closing paragraphs are kept.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from citysense.sources.tables import read_table
 WINDOW_LINES = 3
 # A window with fewer characters than this share of the densest one lies outside the text.
 DIVE_SHARE = 0.05
+# So many lines between two stretches of text belong to it.
+BRIDGED_LINES = 8
 
 # Markup in page order: comments and declarations, raw-text elements as a whole, tags.
 MARKUP = re.compile(
@@ -76,7 +78,7 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[int]]:
     def close_line() -> None:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text or parts:
+        if text:  # white space between tags is no line
             lines.append(text)
             weights.append(max(0, len(text) - linked))
             bodies.append(body)
@@ -130,15 +132,16 @@ def main_text(page: str | None) -> str:
         return "\n".join(x for x, body in zip(lines, bodies) if x and body)
     sums = np.convolve(weights, np.ones(WINDOW_LINES, dtype=np.int64), "same")
     peak = int(np.argmax(sums))
-    low = np.flatnonzero(sums < max(1, DIVE_SHARE * sums[peak]))
-    surge = int(low[low < peak].max(initial=-1)) + 1
-    dive = int(low[low > peak].min(initial=len(lines)))
+    dense = np.flatnonzero(sums >= max(1, DIVE_SHARE * sums[peak]))
+    ends = np.flatnonzero(np.diff(dense) > BRIDGED_LINES + 1)
+    stretches = list(zip(dense[[0, *(ends + 1)]].tolist(), (dense[[*ends, -1]] + 1).tolist()))
+    surge, dive = next(x for x in stretches if x[0] <= peak < x[1])
     inside = bodies[peak] or next((b for b in bodies[surge:dive] if b), 0)
     if inside:
         surge = bodies.index(inside)
         dive = len(bodies) - bodies[::-1].index(inside)
         return "\n".join(x for x, b in zip(lines[surge:dive], bodies[surge:dive]) if x and b == inside)
-    return "\n".join(x for x in lines[surge:dive] if x)
+    return "\n".join(x for surge, dive in stretches for x in lines[surge:dive])
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

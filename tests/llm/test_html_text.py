@@ -25,6 +25,17 @@ def test_surge_and_dive_without_an_article_element():
     assert "Home" not in text and "w" not in text.split("\n") and text.count(LONG) == 3
 
 
+def test_all_sections_of_an_indented_page_and_the_lists_between_them():
+    sections = [[f"{LONG} {n}.{k}" for k in range(3)] for n in range(4)]
+    page = "<body>\n" + "\n".join("  <div>\n" + "\n".join(f"    <p>{x}</p>" for x in own) + "\n  </div>" for own in sections) + "\n</body>"
+    assert main_text(page) == "\n".join(x for own in sections for x in own)
+    lengths = [600, 700, 650, 500, 20, 25, 20, 25, 20, 600, 550, 500]
+    lines = [chr(97 + n) * size for n, size in enumerate(lengths)]
+    assert main_text("".join(f"<p>{x}</p>" for x in lines)) == "\n".join(lines)
+    far = [LONG * 5] * 3 + ["x"] * 30 + [LONG * 4] * 3
+    assert main_text("".join(f"<p>{x}</p>" for x in far)).count(LONG) == 27
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no markup at all, just text", "<p>unclosed <b>tags <a href='x", "<!-- only -->", "<article></article>",
              "<p>" + "long " * 50_000 + "</p>", "</p></div></article>"]
