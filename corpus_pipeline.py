@@ -12,7 +12,7 @@ read again for the next; all but the last return the documents' columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysense.llm.line_dedup import without_common_lines
@@ -46,8 +46,19 @@ def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode_stream(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packed token ids of every document, their number, and the text as decoded from them."""
-    return encode_texts(docs, read_vocabulary(), decoded="decoded").drop("text", "n_chars")
+    """Packed token ids of every document, their number, and the text as decoded from them, in training order.
+
+    `position` counts the documents in the order of the saved files that `docs` reads and of the rows in them; Spark
+    itself reads large files first.
+    """
+    rows = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    # One row per file.
+    order = Window.orderBy(F.regexp_extract("__file", r"part-(\d+)", 1).try_cast("long"), "__file")
+    files = rows.groupBy("__file").agg(F.count("*").alias("__rows")).select(
+        "__file", (F.sum("__rows").over(order) - F.col("__rows")).alias("__before"))
+    placed = rows.join(F.broadcast(files), "__file").withColumn("position", F.col("__before") + F.col("__row"))
+    ordered = placed.select(*docs.columns, "position").repartitionByRange("position").sortWithinPartitions("position")
+    return encode_texts(ordered, read_vocabulary(), decoded="decoded").drop("text", "n_chars")
 
 
 STAGES = [

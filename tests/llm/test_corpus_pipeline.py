@@ -21,4 +21,13 @@ def test_junk_lines_and_copies_go_and_the_rest_is_encoded(spark, tmp_path):
     got = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in got) == list(range(120))
     assert all(r["n_tokens"] == len(r["tokens"]) // 4 > 0 and "reserved" not in r["decoded"] for r in got)
+    assert sorted(r["position"] for r in got) == list(range(120))
     assert len(corpus_pipeline.STAGES) == 5
+
+
+def test_the_order_of_saved_files_survives_encoding(spark, tmp_path):
+    path = str(tmp_path / "mixed")
+    docs = spark.range(400).selectExpr("id doc_id", "repeat(concat('word ', id, ' '), int(1 + id)) text", "'en' lang", "'s' source", "1L n_chars")
+    docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+    got = corpus_pipeline.encode_stream(spark, spark.read.parquet(path), "").select("doc_id", "position").collect()
+    assert [tuple(r) for r in got] == [(n, n) for n in range(400)]
