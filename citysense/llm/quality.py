@@ -33,8 +33,9 @@ MAX_DISTANCE = 33.4
 # A half-sample understates the scatter of 4 normal variables by this factor.
 HALF_SAMPLE_SCALE = 2.1
 # Smallest standard deviation of each transformed statistic: what differs by less is not unusual, even in a source
-# whose texts agree exactly.
-FEATURES = {"log_word_length": 0.12, "log_symbol_rate": 0.15, "duplicate_line_share": 0.15, "repeated_word_share": 0.08}
+# whose texts agree exactly.  Each is small enough for its statistic to reject a text by itself: the duplicate-line share
+# stays below 1, and the repeated-word share of texts that pass the base rules is at most 0.2.
+FEATURES = {"log_word_length": 0.12, "log_symbol_rate": 0.15, "duplicate_line_share": 0.1, "repeated_word_share": 0.03}
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 

@@ -51,5 +51,24 @@ def test_junk_goes_and_prose_stays(spark):
     assert got.count() == docs.count()
 
 
+def test_one_statistic_is_enough_to_reject(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("aeioutrsnl", k=rng.randint(2, 8)))
+    # 40 different lines of 4 words, 60 more that repeat them, dealt so that hardly any 5 words follow each other twice.
+    lines = [" ".join(word() for _ in range(4)) for _ in range(40)]
+    repeated_lines = lines + rng.sample(lines, 40) + rng.sample(lines, 20)
+    fresh = [word() for _ in range(162)]
+    repeated_words = fresh + fresh[:19]
+    rows = [(n, prose(n, 60 + n % 90)) for n in range(300)]
+    rows += [(1000, "\n".join(repeated_lines)), (1001, " ".join(repeated_words[:-1] + ["x"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' lang", "'s' source")
+    got = {r["doc_id"]: r for r in judge_quality(docs).collect()}
+    assert all(got[n]["kept"] for n in range(300))
+    assert got[1000]["n_dup_lines"] == 60 and got[1000]["n_repeat_words"] < 20
+    assert got[1001]["n_dup_lines"] == 0 and 0.18 < got[1001]["n_repeat_words"] / got[1001]["n_words"] < 0.2
+    for n in (1000, 1001):
+        assert not got[n]["base_failed"] and not got[n]["kept"]
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "text string, lang string, source string")).count() == 0
