@@ -86,6 +86,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     spark = vectors.sparkSession
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), whole_numbers(F.col("embedding")).alias("v"),
                             F.coalesce(is_query, F.lit(False)).alias("is_query")).where("vec_id is not null and v is not null")
+    # Cells count each id once, as the search does.
+    usable = usable.groupBy("vec_id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query"))
     # The pivots: a fixed number of vectors, those whose ids hash lowest.
     chosen = [r["v"] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
     width = max(usable.agg(F.max(F.size("v"))).first()[0] or 1, 1)
@@ -130,11 +132,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
                 yield pd.concat(found[start:start + 2000])
 
     parts = F.get(F.lit(blocks_by_cell(cells["cell"], blocks)), F.col("cell"))
-    asked = placed.where("is_query").dropDuplicates(["vec_id"]).select("vec_id", "v")
+    asked = placed.where("is_query").select("vec_id", "v")
     shares = max(1, -(-asked.count() // BLOCK_QUERIES))
     queries = asked.mapInPandas(joined, "query_id long, q array<long>, cell int, part int").withColumn(
         "share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int"))
-    data = placed.dropDuplicates(["vec_id"]).select(
+    data = placed.select(
         "vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
 

@@ -32,6 +32,13 @@ def test_same_rows_as_all_products(spark, spread):
     assert sorted(map(tuple, got.collect())) == expected(rows, 4)
 
 
+def test_copies_of_one_row_do_not_stand_for_other_neighbours(spark):
+    rows = [(1, [100.0, 0.0])] * 6 + [(n, [float(n), 3.0 * n]) for n in range(2, 10)] + [(0, [1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") == 0, k=5, pivots=40)
+    assert [(r["rank"], r["vec_id"]) for r in got.orderBy("rank").collect()] == [(1, 1), (2, 9), (3, 8), (4, 7), (5, 6)]
+
+
 def test_fewer_rows_than_asked_for_and_none(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     got = nearest_neighbours(table, F.col("vec_id") == 0).collect()
