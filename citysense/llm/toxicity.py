@@ -13,6 +13,7 @@ driver.  Scoring runs over every text where it lies.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -41,12 +42,14 @@ FOLDS = 3
 SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
 REMEMBERED_WORDS = 300_000
+LONG_WORD = 40
 
 
 def word_pieces(word: str) -> list[str]:
-    """The word itself, marked, and its runs of 4 and 5 characters with the word's borders."""
-    whole = f"^{word[:40]}$"
-    return [f"={word[:40]}", *{whole[i:i + n] for n in (4, 5) for i in range(len(whole) - n + 1)}]
+    """The word itself (a hash of a long one), marked, and its runs of 4 and 5 characters with the word's borders."""
+    whole = f"^{word}$"
+    name = word if len(word) <= LONG_WORD else hashlib.blake2b(word.encode(), digest_size=16).hexdigest()
+    return [f"={name}", *{whole[i:i + n] for n in (4, 5) for i in range(len(whole) - n + 1)}]
 
 
 @dataclass
@@ -62,9 +65,11 @@ class SentenceModel:
 
         class WordWeights(dict):
             def __missing__(self, word: str) -> float:
-                if len(self) >= REMEMBERED_WORDS:
-                    self.clear()
-                self[word] = found = sum(weights.get(x, 0.0) for x in word_pieces(word))
+                found = sum(weights.get(x, 0.0) for x in word_pieces(word))
+                if len(word) <= LONG_WORD:  # longer ones hardly come again
+                    if len(self) >= REMEMBERED_WORDS:
+                        self.clear()
+                    self[word] = found
                 return found
 
         known = WordWeights()

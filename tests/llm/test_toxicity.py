@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from citysense.llm.toxicity import fit_sentence_model, score_toxicity
+from citysense.llm.toxicity import SentenceModel, fit_sentence_model, score_toxicity
 
 INSULTS = ["zogwit", "brumf", "klatzer"]
 
@@ -31,6 +31,12 @@ def test_held_out_texts_and_their_offending_sentences(spark):
             assert any(x in s for s in r["offending"] for x in INSULTS)
 
 
+def test_long_runs_of_word_characters_are_read_whole():
+    score = SentenceModel({"zogwi": 9.0}, -5.0).scorer()
+    glued = "_".join(["plain"] * 30)
+    assert score(f"{glued}_zogwit_{glued}")[0] > 0.9 > 0.1 > score(glued)[0]
+
+
 def test_odd_texts_and_missing_labels(spark):
     clean = spark.createDataFrame([("some text", 0)] * 3, "text string, label int")
     rows = [(None,), ("",), (" \n..",), ("word " * 50_000,), ("word " * 50_000,)]
