@@ -7,25 +7,30 @@ slot ceil((i + 1) / w); taking the released block with the earliest deadline
 in every slot meets all deadlines, so no source is ever a whole block ahead
 of or behind its weight.
 
-Weights are multiples of 1 / `period`, so the order of the sources repeats
-every `period` slots and only one period is ever worked out.  A document's
-place follows from its number within its source, which comes from counts per
+Weights are taken as the exact fractions that they are, so nothing adds up
+over a long stream.  Slots are dealt on the driver, which handles one number a
+block and saves them in parts.  A document's place follows from its number within its source, which comes from counts per
 hash bucket and a numbering within each bucket: no source, however large, is
 numbered by a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citysense.llm.tables import read_documents
 from citysense.sources.scratch import new_output_path
 
 BLOCK_DOCUMENTS = 8
-PERIOD = 1000
 FLATTENING = 0.7
 BUCKETS_PER_PARTITION = 8
+SAVED_BLOCKS = 1 << 20
 
 
 def flattened_weights(counts: DataFrame, exponent: float = FLATTENING) -> DataFrame:
@@ -33,56 +38,47 @@ def flattened_weights(counts: DataFrame, exponent: float = FLATTENING) -> DataFr
     return counts.select("source", F.pow("documents", F.lit(exponent)).alias("weight"))
 
 
-def slot_quotas(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Slots of one period per source: its share of `period`, at least one, largest remainders rounded up."""
-    everything = Window.partitionBy(F.lit(0))
-    shared = weights.select(
-        "source", (F.col("weight") / F.sum("weight").over(everything)
-                   * (period - F.count("*").over(everything))).alias("exact"))
-    left = period - F.sum(F.floor("exact") + 1).over(everything)
-    rank = F.row_number().over(everything.orderBy((F.floor("exact") - F.col("exact")), "source"))
-    return shared.select("source", (F.floor("exact") + 1 + F.when(rank <= left, 1).otherwise(0)).cast("int").alias("quota"))
-
-
-def _let(value: Column, body) -> Column:
-    """`body` applied to `value`, which is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
+def deal_slots(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block, slot) for every block of every source, by slot; both are numbered from 0.
 
-def slots_of_sources(quotas: DataFrame, period: int = PERIOD) -> DataFrame:
-    """The slots of one period that each source gets: (source, quota, slots), earliest deadline first.
-
-    More sources than slots is an error: raise `period`.
+    A source that has run out leaves its slots to blocks that are released by then, or empty.
     """
-    sources = F.sort_array(F.collect_list(F.struct("source", "quota")))
-    one_row = quotas.agg(sources.alias("sources")).where(F.size("sources") > 0).select(
-        F.when(F.size("sources") <= period, F.col("sources")).otherwise(
-            F.raise_error(F.lit("more sources than slots: raise the period"))).alias("sources"))
-
-    def due(used: Column, slot: Column) -> Column:
-        """(deadline, number) of the released block with the earliest deadline."""
-        released = F.transform("sources", lambda s, k: F.when(
-            F.floor(F.get(used, k) * period / s["quota"]) <= slot,
-            F.struct(F.ceil((F.get(used, k) + 1) * period / s["quota"]).alias("deadline"), k.alias("number"))))
-        return F.array_min(released)["number"]
-
-    def place(state: Column, slot: Column) -> Column:
-        return _let(due(state["used"], slot), lambda chosen: F.struct(
-            F.transform(state["used"], lambda n, k: n + F.when(k == chosen, 1).otherwise(0)).alias("used"),
-            F.concat(state["order"], F.array(chosen)).alias("order")))
-
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("used"),
-                     F.array().cast("array<int>").alias("order"))
-    order = one_row.select("sources", F.aggregate(
-        F.sequence(F.lit(0), F.lit(period - 1)), start, place, lambda state: state["order"]).alias("order"))
-    placed = order.select("sources", F.posexplode("order").alias("slot", "number"))
-    return placed.select(F.get("sources", F.col("number")).alias("s"), "slot").groupBy(
-        F.col("s.source").alias("source"), F.col("s.quota").alias("quota")).agg(
-        F.sort_array(F.collect_list("slot")).alias("slots"))
+    ratios = [w.as_integer_ratio() for w in weights]
+    common = max((below for _, below in ratios), default=1)  # all are powers of two
+    shares = [above * (common // below) for above, below in ratios]
+    total, slot = sum(shares), 0
+    waiting = [(0, k, 0) for k in range(len(shares))]  # release, source, block
+    released: list[tuple[int, int, int]] = []  # deadline, source, block
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, k, turn = heappop(waiting)
+            heappush(released, (-(-(turn + 1) * total // shares[k]), k, turn))
+        _, k, turn = heappop(released)
+        yield k, turn, slot
+        slot += 1
+        if turn + 1 < blocks[k]:
+            heappush(waiting, ((turn + 1) * total // shares[k], k, turn + 1))
+
+
+def saved_slots(wanted: DataFrame, block: int) -> DataFrame:
+    """(source, turn, slot) for every block of `wanted` (source, weight, documents), saved to shared storage."""
+    spark = wanted.sparkSession
+    path = new_output_path(spark, "source-slots")
+    sources = wanted.orderBy("source").collect()
+    names = pa.array([r["source"] for r in sources], pa.string())
+    dealt = deal_slots([r["weight"] for r in sources], [-(-r["documents"] // block) for r in sources])
+    while part := list(islice(dealt, SAVED_BLOCKS)):
+        number, turn, slot = (pa.array(x, pa.int64()) for x in zip(*part))
+        table = pa.table({"source": names.take(number), "turn": turn, "slot": slot})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+    schema = "source string, turn bigint, slot bigint"
+    return spark.read.schema(schema).parquet(path) if sources else spark.createDataFrame([], schema)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str = "source",
-                block: int = BLOCK_DOCUMENTS, period: int = PERIOD) -> DataFrame:
+                block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """`docs` with `slot` and `position`, the order in which to train on them.
 
     `weights` (source, weight) gives target weights; without it they follow from the sources' sizes, flattened.
@@ -102,26 +98,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, source: str =
     path = new_output_path(spark, "source-counts")
     rows.groupBy("source", "bucket").agg(F.count("*").alias("documents")).write.parquet(path)
     counts = spark.read.schema("source string, bucket int, documents bigint").parquet(path)
-    before = counts.select("source", "bucket", (F.sum("documents").over(
+    before = counts.select("source", "bucket", "documents", (F.sum("documents").over(
         Window.partitionBy("source").orderBy("bucket")) - F.col("documents")).alias("before"))
 
     totals = counts.groupBy("source").agg(F.sum("documents").alias("documents"))
     if weights is None:
-        wanted = flattened_weights(totals)
+        wanted = totals.join(flattened_weights(totals), "source")
     else:
-        given = weights.where(F.col("weight") > 0).select(
-            F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"), "weight")
+        given = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf"))).select(
+            F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source"),
+            F.col("weight").cast("double").alias("weight"))
         least = F.min("weight").over(Window.partitionBy(F.lit(0)))
         wanted = totals.join(given, "source", "left").select(
-            "source", F.coalesce("weight", least, F.lit(1.0)).alias("weight"))
-    places = slots_of_sources(slot_quotas(wanted, period), period)
+            "source", F.coalesce("weight", least, F.lit(1.0)).alias("weight"), "documents")
+    # The slots of the blocks that each bucket's documents of a source lie in.
+    first, last = F.floor(F.col("before") / block), F.floor((F.col("before") + F.col("documents") - 1) / block)
+    turns = before.select("source", "bucket", "before", F.explode(F.sequence(first, last)).alias("turn"))
+    plan = turns.join(saved_slots(wanted, block), ["source", "turn"]).groupBy("source", "bucket", "before").agg(
+        F.sort_array(F.collect_list("slot")).alias("slots"))
 
     numbered = rows.withColumn(
         "number", F.row_number().over(Window.partitionBy("bucket", "source").orderBy("mixed")) - 1)
-    plan = before.join(places, "source")
     number = F.col("number") + F.col("before")
-    turn = F.floor(number / block)
-    slot = F.floor(turn / F.col("quota")) * period + F.get("slots", (turn % F.col("quota")).cast("int"))
+    slot = F.get("slots", (F.floor(number / block) - F.floor(F.col("before") / block)).cast("int"))
     placed = numbered.join(plan, ["bucket", "source"]).select(
         "row", slot.cast("long").alias("slot"), (slot * block + number % block).cast("long").alias("position"))
     return placed.select(*[F.col("row").getField(c).alias(c) for c in names], "slot", "position")

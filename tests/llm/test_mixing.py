@@ -1,30 +1,37 @@
 """Order of sources in the training stream: complete, distinct, and never a block away from the weights."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
-from citysense.llm.mixing import mix_sources, slot_quotas, slots_of_sources
+from citysense.llm.mixing import deal_slots, mix_sources
 
 
 def weights(spark, pairs):
     return spark.createDataFrame(pairs, "source string, weight double")
 
 
-def test_no_source_is_a_block_away_from_its_weight(spark):
-    quotas = slot_quotas(weights(spark, [("a", 5.0), ("b", 3.3), ("c", 1.1), ("d", 0.001), ("e", 2.0), ("f", 2.0)]), 97)
-    shares = {r["source"]: r["quota"] for r in quotas.collect()}
-    assert sum(shares.values()) == 97 and min(shares.values()) == 1
-    slots = {r["source"]: r["slots"] for r in slots_of_sources(quotas, 97).collect()}
-    assert sorted(x for own in slots.values() for x in own) == list(range(97))
-    for source, own in slots.items():
-        for t in range(1, 98):
-            assert abs(sum(x < t for x in own) - shares[source] * t / 97) < 1
+@pytest.mark.parametrize("given", [[5.0, 3.3, 1.1, 0.001, 2.0, 2.0], [0.5] + [0.5 / 99] * 99, [1.0] * 1500, [1 / 3, 2 / 3]])
+def test_no_source_is_a_block_away_from_its_weight(given):
+    length, used = 6000, [0] * len(given)
+    shares = [w / sum(given) for w in given]
+    for t, (source, turn, slot) in enumerate(islice(deal_slots(given, [length] * len(given)), length)):
+        assert slot == t and turn == used[source]
+        used[source] += 1
+        if t % 7 == 0 or len(given) < 10:
+            assert all(abs(n - share * (t + 1)) < 1 + 1e-6 for n, share in zip(used, shares))
+
+
+def test_more_sources_than_a_thousand(spark):
+    docs = spark.range(6000).selectExpr("id", "concat('s', id % 1200) source")
+    assert mix_sources(docs, block=2).select("position").distinct().count() == 6000
 
 
 def test_every_row_gets_a_place_of_its_own(spark):
     rows = [(n, "big" if n % 3 else ("s%d" % (n % 7)), "t") for n in range(2000)] + [(None, None, None)] * 20 + [(1, "", "t")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("Slot", F.lit(1))
-    mixed = mix_sources(docs, weights(spark, [("big", 1.0), ("s0", 1.0), (None, 0.5)]), block=4, period=50)
+    mixed = mix_sources(docs, weights(spark, [("big", 1.0), ("s0", 1.0), (None, 0.5)]), block=4)
     assert mixed.columns == ["doc_id", "source", "text", "slot", "position"]
     got = mixed.collect()
     assert sorted(repr(tuple(r)[:3]) for r in got) == sorted(map(repr, rows))
