@@ -85,6 +85,16 @@ def exact_quotient(total: Column, count: Column) -> Column:
     return F.when(F.abs(plain) < 1e-9, plain).otherwise(F.coalesce(divided.cast("double"), plain))
 
 
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: the mean of a DOUBLE column's present values, the same in any order of summation; NULL without any.
+
+    Groups holding a value too large for the exact total take a DOUBLE mean.
+    """
+    total, count = exact_total(c), F.count(c)
+    holds = exact_total_holds(total, count, F.max(c), F.min(c))
+    return F.when(count > 0, F.when(holds, exact_quotient(total, count)).otherwise(F.avg(c)))
+
+
 def rounded_quotient(total: Column, count: Column, decimals: int = 2) -> Column:
     """`total / count` rounded half away from zero, as DOUBLE; NULL if either is NULL or too large.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import sensor_fault
-from citysense.functions.rounding import exact_quotient, exact_total
+from citysense.functions.rounding import exact_mean
 from citysense.operators.feeds import annotate_gas
 from citysense.operators.joins import READING_OUTPUT, fit_broadcast, join_dimension
 
@@ -105,15 +105,11 @@ def gas_daily_max_mean(clean: DataFrame, least_hours: int = 6) -> DataFrame:
     """
     sound = clean.where((F.col("parameter") == "concentration") & ~F.coalesce(sensor_fault(), F.lit(False)))
     hour = F.datediff(F.to_date("timestamp"), F.expr(EPOCH)) * 24 + F.hour("timestamp")
-
-    def mean(value: str):
-        return exact_quotient(exact_total(value), F.count(value))
-
-    hourly = sound.groupBy("node_id", "sensor", hour.alias("hour")).agg(mean("value_hrf").alias("hourly_mean"))
+    hourly = sound.groupBy("node_id", "sensor", hour.alias("hour")).agg(exact_mean("value_hrf").alias("hourly_mean"))
     later = F.explode(F.sequence(F.lit(0), F.lit(AVERAGED_HOURS - 1))).alias("later")
     ends = hourly.select("node_id", "sensor", "hour", "hourly_mean", later).groupBy(
         "node_id", "sensor", (F.col("hour") + F.col("later")).alias("last_hour")).agg(
-        F.count("*").alias("hours"), mean("hourly_mean").alias("mean"), F.max(F.col("later") == 0).alias("has_readings"))
+        F.count("*").alias("hours"), exact_mean("hourly_mean").alias("mean"), F.max(F.col("later") == 0).alias("has_readings"))
     day = F.date_add(F.expr(EPOCH), F.floor(F.col("last_hour") / 24).cast("int")).alias("reading_date")
     return ends.groupBy("node_id", "sensor", day).agg(
         F.count_if("has_readings").alias("hours_with_readings"),

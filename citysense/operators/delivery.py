@@ -34,6 +34,12 @@ def event_time(key: str = "key") -> Column:
     return parse_timestamp(F.col(key).cast("string"))
 
 
+def message_digest() -> Column:
+    """A digest that is equal for messages with the same key and value bytes, NULL equal to NULL, and no others."""
+    part = lambda c: F.coalesce(F.hex(c), F.lit("-"))
+    return F.sha2(F.concat(part("key"), F.lit("|"), part("value")), 256)
+
+
 def delivery_lag_seconds(messages: DataFrame, zone: str = "UTC") -> Column:
     """Seconds (DECIMAL, to the microsecond) from the event time to the broker receive time.
 

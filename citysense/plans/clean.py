@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citysense.operators import clean
+from citysense.operators import clean, nearby
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.sources.scratch import new_output_path
@@ -24,10 +24,10 @@ def build_clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(save_clean_readings(spark, typed_inputs(spark, root))[0])
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
+def _clean(spark: SparkSession, root: str, chosen: str = "parameter = 'concentration'") -> DataFrame:
+    """The clean readings among those `chosen`, by default those of gases."""
     inputs = typed_inputs(spark, root)
-    gas = inputs.readings.where("parameter = 'concentration'")
-    return clean.clean_readings(gas, inputs.catalog, inputs.locations)
+    return clean.clean_readings(inputs.readings.where(chosen), inputs.catalog, inputs.locations)
 
 
 def gas_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +38,13 @@ def gas_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
 def gas_daily_max_8h_mean(spark: SparkSession, root: str) -> DataFrame:
     """Highest 8-hour mean gas concentration per node, gas and date."""
     return clean.gas_daily_max_mean(_clean(spark, root))
+
+
+def temperature_against_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """How far each node's temperature lies from that of nearby nodes, per date: faulty thermometers stand out."""
+    return nearby.temperature_against_neighbours(_clean(spark, root, "parameter = 'temperature' AND sensor = 'pr103j2'"))
+
+
+def particulate_map_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The city's daily particulate pollution for every map cell near a node."""
+    return nearby.particulate_map_daily(_clean(spark, root, "true"))

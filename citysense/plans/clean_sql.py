@@ -82,3 +82,50 @@ days AS (SELECT node_id, sensor, CAST(hour AS DATE) AS reading_date, count(*) AS
 SELECT d.node_id, d.sensor, d.reading_date, d.hours_with_readings, max(m.mean_8h) AS max_8h_mean
 FROM days d JOIN means m ON d.node_id = m.node_id AND d.sensor = m.sensor AND CAST(m.last_hour AS DATE) = d.reading_date
 GROUP BY ALL"""
+
+
+_KNOWN_PLACE = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)"
+
+
+def _km(a: str, b: str) -> str:
+    """Great-circle distance of the places of two relations, by the haversine formula."""
+    return (f"2 * 6371 * asin(least(1, sqrt(pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2) + cos(radians({a}.latitude))"
+            f" * cos(radians({b}.latitude)) * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))")
+
+
+# Every two sites are compared in every hour.
+TEMPERATURE_AGAINST_NEIGHBOURS_SQL = f"""WITH {_CLEAN_CTE},
+hourly AS (
+  SELECT node_id, latitude, longitude, date_trunc('hour', timestamp) AS hour, avg(value_hrf) AS mean
+  FROM clean WHERE parameter = 'temperature' AND sensor = 'pr103j2' AND out_of_range IS NOT TRUE AND {_KNOWN_PLACE}
+  GROUP BY ALL
+),
+differences AS (
+  SELECT a.node_id, a.hour, a.mean - median(b.mean) AS difference
+  FROM hourly a JOIN hourly b ON a.hour = b.hour AND a.node_id <> b.node_id AND {_km("a", "b")} <= 5
+  GROUP BY a.node_id, a.latitude, a.longitude, a.hour, a.mean
+)
+SELECT node_id, CAST(hour AS DATE) AS reading_date, count(*) AS hours_compared, avg(difference) AS mean_difference
+FROM differences GROUP BY ALL"""
+
+# Every site is tried with every cell in a square around it that is wide enough up to 80 degrees of latitude.
+PARTICULATE_MAP_DAILY_SQL = f"""WITH {_CLEAN_CTE},
+daily AS (
+  SELECT parameter, CAST(timestamp AS DATE) AS reading_date, node_id, latitude, longitude, avg(value_hrf) AS mean
+  FROM clean WHERE unit = 'μg/m^3' AND out_of_range IS NOT TRUE AND {_KNOWN_PLACE} GROUP BY ALL
+),
+sites AS (SELECT DISTINCT node_id, latitude, longitude FROM daily),
+cells AS (
+  SELECT s.*, CAST(floor(s.latitude * 100) + i AS INTEGER) AS lat_cell, CAST(floor(s.longitude * 100) + j AS INTEGER) AS lon_cell
+  FROM sites s, range(-6, 7) AS a(i), range(-30, 31) AS b(j)
+),
+centres AS (SELECT node_id, lat_cell, lon_cell, (lat_cell + 0.5) / 100 AS latitude, (lon_cell + 0.5) / 100 AS longitude,
+                   latitude AS site_latitude, longitude AS site_longitude FROM cells),
+near AS (
+  SELECT c.*, {_km("c", "s")} AS km FROM centres c
+  JOIN sites s ON c.node_id = s.node_id AND c.site_latitude = s.latitude AND c.site_longitude = s.longitude
+)
+SELECT d.parameter, d.reading_date, n.lat_cell, n.lon_cell, n.latitude, n.longitude, count(*) AS site_count,
+       sum(d.mean / pow(greatest(km, 0.1), 2)) / sum(1 / pow(greatest(km, 0.1), 2)) AS mean_value
+FROM daily d JOIN near n ON d.node_id = n.node_id AND d.latitude = n.site_latitude AND d.longitude = n.site_longitude
+WHERE km <= 5 GROUP BY ALL"""

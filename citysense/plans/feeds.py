@@ -132,4 +132,4 @@ def export_recent_readings(spark: SparkSession, root: str, cutoff: str = DEFAULT
         format_number("value_raw").alias("value_raw"), format_number("value_hrf").alias("value_hrf"),
     )
     path = write_csv(as_text, new_output_path(spark, "recent_readings"))
-    return type_readings(read_readings_csv(spark, path))
+    return type_readings(read_readings_csv(spark, path, line_breaks=True))

@@ -141,3 +141,36 @@ SELECT c.topic, c."partition", CAST(c.event_time AS DATE) AS event_date, count(*
        CAST(floor(max(c.lag_us) / 1000000) AS BIGINT) AS max_lag_seconds
 FROM copies c JOIN decoded d ON c."partition" = d."partition" AND c."offset" = d."offset"
 GROUP BY 1, 2, 3"""
+
+_CHANNEL_ORDER = 'd.timestamp DESC, m.timestamp DESC, d."partition" DESC, d."offset" DESC'
+
+STREAM_LATEST_READINGS_SQL = f"""WITH {DECODED_CTE},{GAS_THRESHOLDS_CTE}
+SELECT d.node_id, d.sensor, d.parameter, d.timestamp, d.value_hrf, d.hrf_unit, d.address, d.latitude, d.longitude,
+       (d.value_hrf < d.hrf_minval - 1.0 OR d.value_hrf > d.hrf_maxval) AS sensor_fault,
+       (d.value_hrf > t.threshold) AS high_concentration, d."partition", d."offset"
+FROM decoded d JOIN feed_messages m ON d."partition" = m."partition" AND d."offset" = m."offset"
+LEFT JOIN gas_thresholds t ON d.sensor = t.sensor
+WHERE d.decode_ok AND d.timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY d.node_id, d.sensor, d.parameter ORDER BY {_CHANNEL_ORDER}) = 1"""
+
+# Both running aggregates, each group once.
+COMPACT_RUNNING_AGGREGATES_SQL = f"""
+SELECT 'stream_concentration_extremes_hourly' AS result, node_id, sensor, hrf_unit, hour_of_day, message_count,
+       max_value, min_value, CAST(NULL AS BIGINT) AS sensor_faults, CAST(NULL AS BIGINT) AS high_concentrations
+FROM ({STREAM_CONCENTRATION_EXTREMES_HOURLY_SQL})
+UNION ALL
+SELECT 'stream_gas_alert_counts_by_node', node_id, NULL, NULL, NULL, messages, NULL, NULL, sensor_faults, high_concentrations
+FROM ({STREAM_GAS_ALERT_COUNTS_BY_NODE_SQL})"""
+
+# A message counts once, at its first arrival.
+REFRESH_FEED_SUMMARY_SQL = f"""WITH {DECODED_CTE},
+first_copies AS (
+  SELECT "partition", "offset", CAST(timestamp AS DATE) AS received_on FROM feed_messages
+  QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY timestamp, "partition", "offset") = 1
+)
+SELECT d.node_id, d.sensor, d.parameter, CAST(d.timestamp AS DATE) AS event_date, count(*) AS message_count,
+       count(value_hrf) AS value_count, avg(value_hrf) AS mean_value, min(value_hrf) AS min_value,
+       max(value_hrf) AS max_value, count(DISTINCT received_on) AS receive_dates
+FROM first_copies c JOIN decoded d ON c."partition" = d."partition" AND c."offset" = d."offset"
+WHERE d.decode_ok AND d.timestamp IS NOT NULL
+GROUP BY 1, 2, 3, 4"""

@@ -33,18 +33,25 @@ _KEEP_TEXT = {
 }
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str], mode: str = "DROPMALFORMED") -> DataFrame:
-    """Read CSV files with a header into an all-text DataFrame of `columns`."""
+def read_text_csv(spark: SparkSession, path: str, columns: list[str], mode: str = "DROPMALFORMED",
+                  line_breaks: bool = False) -> DataFrame:
+    """Read CSV files with a header into an all-text DataFrame of `columns`.
+
+    A record is one line, so that large files are read in parts.  With `line_breaks`, quoted fields may hold line
+    feeds and carriage returns, and a file is read by one task: for what `write_csv` wrote, a file for each of its tasks.
+    """
     reader = spark.read.schema(text_schema(columns)).option("header", "true").option("mode", mode)
     reader = reader.option("columnPruning", "false").option("enforceSchema", "true")
     for k, v in _KEEP_TEXT.items():
         reader = reader.option(k, v)
+    if line_breaks:
+        reader = reader.option("multiLine", "true").option("lineSep", "\n")
     return reader.csv(path)
 
 
-def read_readings_csv(spark: SparkSession, path: str, mode: str = "DROPMALFORMED") -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, mode: str = "DROPMALFORMED", line_breaks: bool = False) -> DataFrame:
     """Raw readings files: timestamp, node_id, subsystem, sensor, parameter, value_raw, value_hrf."""
-    return read_text_csv(spark, path, READING_COLUMNS, mode)
+    return read_text_csv(spark, path, READING_COLUMNS, mode, line_breaks)
 
 
 def read_catalog_csv(spark: SparkSession, path: str, mode: str = "DROPMALFORMED") -> DataFrame:
@@ -57,7 +64,7 @@ def read_locations_csv(spark: SparkSession, path: str, mode: str = "DROPMALFORME
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved feed: eleven text columns with a header."""
-    return read_text_csv(spark, path, FEED_COLUMNS)
+    return read_text_csv(spark, path, FEED_COLUMNS, line_breaks=True)
 
 
 def write_csv(df: DataFrame, path: str, order: list | None = None) -> str:

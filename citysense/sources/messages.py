@@ -56,7 +56,7 @@ def publish_to_folder(messages: DataFrame, path: str, topic: str) -> str:
     no two messages share a position.  One publisher at a time may append.
     """
     spark = messages.sparkSession
-    last = read_topic(spark, path).agg(F.max("offset")).first()[0] if _exists(spark, path) else None
+    last = read_topic(spark, path).agg(F.max("offset")).first()[0] if folder_exists(spark, path) else None
     # Spark's increasing ids hold the partition number above 33 bits of row number.
     row_number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     numbered = messages.select(
@@ -77,6 +77,17 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
+def in_deliveries(messages: DataFrame, count: int) -> list[DataFrame]:
+    """The messages in `count` deliveries one after another, each holding an equal span of broker time."""
+    first, last = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if first is None:
+        return [messages]
+    kind = messages.schema["timestamp"].dataType
+    cuts = [F.lit(first + (last - first) * i / count).cast(kind) for i in range(1, count)]
+    number = sum((F.when(F.col("timestamp") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    return [messages.where(number == i) for i in range(count)]
+
+
 def read_topic_stream(spark: SparkSession, *, path: str | None = None, kafka: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame with the Kafka columns.
@@ -102,18 +113,18 @@ def read_topic_stream(spark: SparkSession, *, path: str | None = None, kafka: di
     return reader.parquet(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The file system that holds `path`, and the path as it names it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _locate(spark, path)
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = locate(spark, path)
     return fs.exists(hadoop_path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a single file (rather than a folder) on its file system."""
-    fs, hadoop_path = _locate(spark, path)
+    fs, hadoop_path = locate(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()

@@ -29,6 +29,25 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_own_folders: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """Note that this process writes the folder `path`; returns it."""
+    _own_folders.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process wrote; returns False, and leaves it alone, if it did not."""
+    if path not in _own_folders:
+        return False
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _own_folders.discard(path)
+    return True
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

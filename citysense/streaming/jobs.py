@@ -20,11 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.sources import tables
-from citysense.sources.messages import read_topic_stream
+from citysense.sources.messages import in_deliveries, read_topic_stream
 from citysense.sources.scratch import new_output_path
+from citysense.sources.updates import compact_updates, latest_rows, stored_rows
 from citysense.streaming import monitors
 
 
+EXTREMES_KEYS = ["node_id", "sensor", "hrf_unit", "hour_of_day"]
+DELIVERIES = 3
+
+
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """The data set's feed topic as a stream of messages."""
     return read_topic_stream(spark, path=tables.table_path(root, tables.FEED_MESSAGES))
@@ -76,14 +81,14 @@ def stream_feed_deduplicated(spark: SparkSession, root: str, interval: str | Non
 def _update_job(spark: SparkSession, rows: DataFrame, name: str, keys: list[str], interval: str | None,
                 sink: str | None) -> DataFrame | StreamingQuery:
     return _run(spark, name, lambda place: monitors.start_update(rows, place, interval),
-                lambda path: monitors.latest_groups(spark, path, keys), interval, sink)
+                lambda path: latest_rows(spark, path, keys, rows.schema), interval, sink)
 
 
 def stream_concentration_extremes_hourly(spark: SparkSession, root: str, interval: str | None = None,
                                          sink: str | None = None) -> DataFrame | StreamingQuery:
     """Running per-node gas maxima and minima by hour of day, after all messages."""
     rows = monitors.concentration_extremes_hourly(topic_stream(spark, root))
-    return _update_job(spark, rows, "gas_extremes", ["node_id", "sensor", "hrf_unit", "hour_of_day"], interval, sink)
+    return _update_job(spark, rows, "gas_extremes", EXTREMES_KEYS, interval, sink)
 
 
 def stream_gas_alert_counts_by_node(spark: SparkSession, root: str, interval: str | None = None,
@@ -93,6 +98,39 @@ def stream_gas_alert_counts_by_node(spark: SparkSession, root: str, interval: st
     return _update_job(spark, rows, "gas_alert_counts", ["node_id"], interval, sink)
 
 
+def stream_latest_readings(spark: SparkSession, root: str, interval: str | None = None,
+                           sink: str | None = None) -> DataFrame | StreamingQuery:
+    """Live status: the latest reading of every channel of every node with its alert flags, after all messages."""
+    rows = monitors.latest_readings(topic_stream(spark, root), gas_thresholds(spark))
+    return _update_job(spark, rows, "latest_readings", monitors.CHANNEL, interval, sink)
+
+
+def compact_running_aggregates(spark: SparkSession, root: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run both running aggregates with stops in between, and compact what they stored at every stop.
+
+    The topic arrives in deliveries by broker time.  After each, the streams resume from their checkpoints, take in the
+    new messages and stop, and their outdated states are dropped.  Returns the stored rows of both, tagged with the
+    name of their query.
+    """
+    topic, thresholds = new_output_path(spark, "topic"), gas_thresholds(spark)
+    aggregates = {
+        "stream_concentration_extremes_hourly": (monitors.concentration_extremes_hourly, EXTREMES_KEYS),
+        "stream_gas_alert_counts_by_node": (lambda stream: monitors.gas_alert_counts_by_node(stream, thresholds), ["node_id"]),
+    }
+    sinks = {name: monitors.Sink.under(new_output_path(spark, name)) for name in aggregates}
+    for delivery in in_deliveries(tables.read_feed_messages(spark, root), deliveries):
+        delivery.write.mode("append").parquet(topic)
+        running = [monitors.start_update(aggregate(read_topic_stream(spark, path=topic)), sinks[name], None)
+                   for name, (aggregate, _) in aggregates.items()]
+        for query in running:
+            monitors.run_to_end(query)
+        for name, (_, keys) in aggregates.items():
+            compact_updates(spark, sinks[name].path, keys)
+    extremes, counts = (stored_rows(spark, sinks[name].path).withColumn("result", F.lit(name)) for name in aggregates)
+    return extremes.unionByName(counts.withColumnRenamed("messages", "message_count"), allowMissingColumns=True).select(
+        "result", *EXTREMES_KEYS, "message_count", "max_value", "min_value", "sensor_faults", "high_concentrations")
+
+
 def stream_preview(spark: SparkSession, root: str) -> DataFrame:
     """Console preview of both monitors: 25 rows per batch of range alerts, 9 of gas alerts.
 

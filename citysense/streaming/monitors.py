@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from citysense.functions.alerts import (
     gas_alert_line,
@@ -35,7 +36,10 @@ from citysense.functions.alerts import (
 )
 from citysense.functions.parsing import parse_timestamp
 from citysense.operators.decode import decode_messages
+from citysense.operators.delivery import message_digest
 from citysense.operators.feeds import lookup_gas_threshold
+from citysense.sources.messages import MESSAGE_SCHEMA
+from citysense.sources.updates import write_update
 
 # Micro-batch intervals of the two monitors.
 TEMPERATURE_INTERVAL = "30 seconds"
@@ -51,9 +55,12 @@ def range_monitor(messages: DataFrame) -> DataFrame:
     return rows.withColumn("line", range_alert_line()).drop("value_text")
 
 
-def gas_monitor(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Decoded messages with threshold, `sensor_fault`, `high_concentration` and the gas alert line."""
-    rows = lookup_gas_threshold(decode_messages(messages, keep_value_text=True), thresholds)
+def gas_monitor(messages: DataFrame, thresholds: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded messages with threshold, `sensor_fault`, `high_concentration` and the gas alert line.
+
+    Columns of `messages` named in `carry` are passed on.
+    """
+    rows = lookup_gas_threshold(decode_messages(messages, keep_value_text=True, carry=carry), thresholds)
     rows = rows.withColumn("sensor_fault", sensor_fault()).withColumn("high_concentration", high_concentration())
     return rows.withColumn("line", gas_alert_line()).drop("value_text")
 
@@ -87,6 +94,23 @@ def gas_alert_counts_by_node(messages: DataFrame, thresholds: DataFrame) -> Data
     )
 
 
+CHANNEL = ["node_id", "sensor", "parameter"]
+STATUS_VALUES = ["timestamp", "value_hrf", "hrf_unit", "address", "latitude", "longitude",
+                 "sensor_fault", "high_concentration", "partition", "offset"]
+
+
+def latest_readings(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Running status: each channel's message with the latest event time, with its alert flags.
+
+    Of several at that time, the one that the broker received last counts, then the one of the highest partition and
+    offset.  The state is one message per channel, so late messages need no watermark and never replace a newer one.
+    """
+    rows = gas_monitor(messages.withColumn("received_at", F.col("timestamp")), thresholds, carry=("received_at",))
+    newest = F.max_by(F.struct(*STATUS_VALUES), F.struct("timestamp", "received_at", "partition", "offset"))
+    status = rows.where(F.col("decode_ok") & F.col("timestamp").isNotNull()).groupBy(*CHANNEL).agg(newest.alias("newest"))
+    return status.select(*CHANNEL, "newest.*")
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where a streaming query writes: its output folder and its checkpoint folder."""
@@ -118,11 +142,11 @@ def start_append(rows: DataFrame, sink: Sink, interval: str | None, name: str |
 def start_update(rows: DataFrame, sink: Sink, interval: str | None, name: str | None = None) -> StreamingQuery:
     """Write each micro-batch's updated groups under `batch_id=<n>`, checkpointed.
 
-    Overwriting the batch's own folder makes a retried batch idempotent;
-    `latest_groups` reads the current state back.
+    Overwriting the batch's own folder makes a retried batch idempotent; `updates.latest_rows` reads the current
+    state back, also while the query runs, and `updates.compact_updates` drops outdated states between two runs.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.path}/batch_id={batch_id}")
+        write_update(batch, sink.path, batch_id)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint)
     if name:
@@ -130,18 +154,6 @@ def start_update(rows: DataFrame, sink: Sink, interval: str | None, name: str |
     return _trigger(writer.foreachBatch(write_batch), interval).start()
 
 
-def latest_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every group in an update sink: the running aggregate's current value.
-
-    `max_by` combines map-side, so a group updated in every one of many
-    micro-batches never lands in one task as a whole.
-    """
-    rows = spark.read.parquet(path)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__newest"))
-    return newest.select(*keys, *[F.col(f"__newest.{c}").alias(c) for c in values])
-
-
 def start_deduplicated(messages: DataFrame, sink: Sink, interval: str | None) -> StreamingQuery:
     """Archive decoded messages without re-sent copies (same key and value), however late either copy arrives.
 
@@ -149,24 +161,33 @@ def start_deduplicated(messages: DataFrame, sink: Sink, interval: str | None) ->
     same event dates, so nothing is held in state and no message is too late.
     Which copy survives is not defined; `deduplicated_feed` reads the result.
     """
+    day = F.coalesce(F.date_format(parse_timestamp(F.col("key").cast("string")), "yyyy-MM-dd"), F.lit("none"))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = lambda c: F.coalesce(F.hex(c), F.lit("-"))
-        unique = batch.dropDuplicates(["key", "value"]).withColumn(
-            "copy", F.sha2(F.concat(part("key"), F.lit("|"), part("value")), 256))
-        day = F.coalesce(F.date_format(parse_timestamp("event_key"), "yyyy-MM-dd"), F.lit("none"))
-        rows = decode_messages(unique, carry=("copy",)).withColumn("event_date", day)
+        dated = batch.withColumn("event_date", day)
+        unique = dated.dropDuplicates(["key", "value"]).withColumn("copy", message_digest())
+        rows = decode_messages(unique, carry=("copy", "event_date"))
         if batch_id:
-            written = batch.sparkSession.read.schema("copy string, event_date string, batch_id long").parquet(sink.path)
-            rows = rows.join(written.where(F.col("batch_id") < batch_id), ["event_date", "copy"], "left_anti")
+            # The batch's few event dates keep the rest of the archive out of the scan.
+            dates = [r["event_date"] for r in dated.select("event_date").distinct().collect()]
+            written = _archive(batch.sparkSession, sink.path).where(F.col("event_date").isin(dates) & (F.col("batch_id") < batch_id))
+            rows = rows.join(written, ["event_date", "copy"], "left_anti")
         rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{sink.path}/batch_id={batch_id}")
 
     writer = messages.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
     return _trigger(writer.foreachBatch(write_batch), interval).start()
 
 
+def _archive(spark: SparkSession, path: str) -> DataFrame:
+    """What `start_deduplicated` has stored, read by a known schema since it may hold no rows yet."""
+    decoded = decode_messages(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    schema = StructType(list(decoded)).add("copy", "string").add("event_date", "string").add("batch_id", "long")
+    return spark.read.schema(schema).parquet(path)
+
+
 def deduplicated_feed(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `start_deduplicated` has written."""
-    return spark.read.parquet(path).select(*DEDUPLICATED_COLUMNS)
+    return _archive(spark, path).select(*DEDUPLICATED_COLUMNS)
 
 
 def start_preview(rows: DataFrame, sink: Sink, rows_per_batch: int, interval: str | None,

@@ -10,7 +10,7 @@ import pytest
 
 from citysense.plans import (
     clean, clean_sql, enrichment, feeds, feeds_sql, ingest, ingest_sql, messages, messages_sql, quality, quality_sql,
-    reports, reports_sql, suite, suite_sql, typed_sql,
+    reports, reports_sql, suite, suite_sql, summary, typed_sql,
 )
 from citysense.streaming import jobs as stream_jobs
 
@@ -60,6 +60,8 @@ CHECKS = [
     (stream_jobs.stream_feed_deduplicated, messages_sql.STREAM_FEED_DEDUPLICATED_SQL),
     (stream_jobs.stream_concentration_extremes_hourly, messages_sql.STREAM_CONCENTRATION_EXTREMES_HOURLY_SQL),
     (stream_jobs.stream_gas_alert_counts_by_node, messages_sql.STREAM_GAS_ALERT_COUNTS_BY_NODE_SQL),
+    (stream_jobs.stream_latest_readings, messages_sql.STREAM_LATEST_READINGS_SQL),
+    (stream_jobs.compact_running_aggregates, messages_sql.COMPACT_RUNNING_AGGREGATES_SQL),
 ] + [(getattr(reports, name), getattr(reports_sql, f"{name.upper()}_SQL")) for name in reports.REPORTS]
 
 DATA_SETS = ["sf0.001", "odd"]
@@ -88,6 +90,30 @@ def test_gas_exposure_matches_sql(spark, data_root, data_set):
     assert [r[4] for r in got] == [None if r[4] is None else pytest.approx(r[4], rel=1e-12) for r in expected]
 
 
+# Jobs that return unrounded means, with the number of their key columns.
+MEANS = [
+    (summary.refresh_feed_summary, messages_sql.REFRESH_FEED_SUMMARY_SQL, 4),
+    (clean.temperature_against_neighbours, clean_sql.TEMPERATURE_AGAINST_NEIGHBOURS_SQL, 2),
+    (clean.particulate_map_daily, clean_sql.PARTICULATE_MAP_DAILY_SQL, 4),
+]
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+@pytest.mark.parametrize("job, sql, keys", MEANS, ids=[job.__name__ for job, _, _ in MEANS])
+def test_job_with_means_matches_sql(spark, data_root, data_set, job, sql, keys):
+    folder = os.path.join(data_root, data_set)
+    got = job(spark, folder)
+    con = duckdb_over(folder)
+    expected = {r[:keys]: r[keys:] for r in con.execute(sql).fetchall()}
+    assert got.columns == [d[0] for d in con.description]
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(expected) > 0
+    for row in rows:
+        for value, other in zip(row[keys:], expected[row[:keys]]):
+            # The SQL averages in DOUBLE, which may end in another last digit.
+            assert value == (pytest.approx(other, rel=1e-9, abs=1e-9) if isinstance(other, float) else other), row
+
+
 def test_reports_are_ordered(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = reports.temperature_mean_hourly(spark, folder).collect()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from citysense.functions.parsing import format_number, parse_timestamp
 from citysense.operators.decode import decodable
 from citysense.operators.joins import join_dimension
-from citysense.sources.csv_files import read_locations_csv, write_csv
+from citysense.sources.csv_files import read_feed_csv, read_locations_csv, read_readings_csv, write_csv
 from citysense.sources.lines import strip_carriage_return
-from citysense.sources.tables import LOCATION_COLUMNS
+from citysense.sources.tables import FEED_COLUMNS, LOCATION_COLUMNS, READING_COLUMNS
 
 ADDRESSES = ['Gate "F", Orchard', 'Orchard Ct, Gate "F"', '"quoted"', ' padded ', "plain", 'a\\"b', "back\\"]
 
@@ -31,6 +31,16 @@ def test_csv_of_other_writers_and_readers(spark, tmp_path):
         write_csv(table, out)
 
 
+@pytest.mark.parametrize("columns, read", [(FEED_COLUMNS, read_feed_csv),
+                                           (READING_COLUMNS, lambda *a: read_readings_csv(*a, line_breaks=True))])
+def test_saved_text_keeps_its_line_breaks(spark, tmp_path, columns, read):
+    texts = ["a\nb", "a\rb", "\r\n", "\n", "x\r", 'q"\n,"', "plain", None]
+    rows = [(str(n), text, *["1"] * (len(columns) - 3), text) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns))
+    saved = write_csv(table.repartition(3), str(tmp_path / "saved"))
+    assert sorted(map(tuple, read(spark, saved).collect()), key=lambda r: r[0]) == rows
+
+
 def test_only_arrays_of_eleven_strings_decode(spark):
     good = json.dumps(["é", None, 'a"b', "\\", *"1234567"])
     bad = [good.replace('"', "'"), good + " x", good + good, json.dumps(list(range(11))), json.dumps({"a": 1}), good[:-1],

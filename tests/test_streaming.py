@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.sources.messages import MESSAGE_SCHEMA, read_topic_stream
+from citysense.sources.updates import latest_rows
 from citysense.streaming import jobs, monitors
 
 from table_helpers import normalized
@@ -62,7 +63,7 @@ def test_running_counts_survive_restart(spark, topic_parts, tmp_path):
         stream = read_topic_stream(spark, path=topic, max_files_per_trigger=1)
         rows = monitors.gas_alert_counts_by_node(stream, thresholds)
         monitors.run_to_end(monitors.start_update(rows, sink, None), 300)
-    got = monitors.latest_groups(spark, sink.path, ["node_id"])
+    got = latest_rows(spark, sink.path, ["node_id"])
     expected = monitors.gas_alert_counts_by_node(messages, thresholds)
     assert normalized(tuple(r) for r in got.select(*expected.columns).collect()) == \
         normalized(tuple(r) for r in expected.collect())
@@ -115,6 +116,13 @@ def test_deduplication_drops_copies_across_batches_and_restarts(spark, data_root
         normalized(tuple(r) for r in expected.collect())
 
 
+def test_deduplication_of_an_empty_topic(spark, tmp_path):
+    topic, sink = str(tmp_path / "topic"), monitors.Sink.under(str(tmp_path / "unique"))
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(topic)
+    monitors.run_to_end(monitors.start_deduplicated(read_topic_stream(spark, path=topic), sink, None), 300)
+    assert monitors.deduplicated_feed(spark, sink.path).count() == 0
+
+
 def test_a_job_with_a_named_sink_resumes_and_one_with_an_interval_keeps_running(spark, data_root, tmp_path):
     folder, sink = os.path.join(data_root, "sf0.001"), str(tmp_path / "archive")
     rows = jobs.stream_archive_feed(spark, folder, sink=sink).count()
