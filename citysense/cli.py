@@ -2,7 +2,7 @@
 
     spark-submit --py-files citysense.zip citysense/cli.py suite --data hdfs:///sensors --out hdfs:///reports/2026-04
     ... cli.py report temperature_mean_hourly --data ... --out ...
-    ... cli.py ingest --data ... --out ...
+    ... cli.py ingest --files <folder of CSV exports> --out ...       # or: --data <data set with a table of lines>
     ... cli.py export-feed --data ... --family concentration --out ...
     ... cli.py publish --feed <saved feed folder> --kafka broker:9092 --topic city_sensor_feed
     ... cli.py monitor gas --kafka broker:9092 --topic city_sensor_feed --sink hdfs:///streams/gas --preview
@@ -54,7 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--out", required=True)
 
     i = sub.add_parser("ingest", help="raw export lines to a typed readings table and a quarantine")
-    i.add_argument("--data", required=True)
+    i.add_argument("--data", help="data set folder with a table of lines")
+    i.add_argument("--files", help="folder of CSV export files instead")
     i.add_argument("--out", required=True)
 
     e = sub.add_parser("export-feed", help="a family feed as CSV in time order")
@@ -100,7 +101,11 @@ def main(argv: list[str] | None = None) -> None:
         suite.run_report_suite(spark, inputs, args.out)
     elif args.command == "report":
         reports.run_report(spark, args.data, args.name, out=args.out)
+    elif args.command == "ingest" and args.files:
+        ingest.load_export_files(spark, args.files, out=args.out)
     elif args.command == "ingest":
+        if not args.data:
+            raise SystemExit("ingest needs --data or --files")
         ingest.ingest_lines(spark, tables.read_reading_lines(spark, args.data), out=args.out)
     elif args.command == "export-feed":
         feeds.save_feed(spark, args.data, args.family, out=args.out)

@@ -13,6 +13,7 @@ and written to its own CSV folder, part files in report order.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from pyspark.sql import functions as F
 
 from citysense.operators.joins import broadcast_each_if_small
 from citysense.operators.rollup import DAY, HOUR, catalog_weights, node_places, summarize_readings
-from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.operators.rollup import report_order
+from citysense.plans.ingest import load_export_files
+from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.plans.reports import LIVE_REPORTS, build_report, materialize
 from citysense.sources.csv_files import write_csv
 from citysense.sources.scratch import new_output_path
+from citysense.sources.tables import READING_COLUMNS
 
 SUITE_COLUMNS = ["report", "hour_of_day", "day_of_month", "first_timestamp", "node_id", "parameter",
                  "measurement_count", "sensor", "unit", "address", "latitude", "longitude",
@@ -91,3 +94,15 @@ def suite_rows(reports: dict[str, DataFrame]) -> DataFrame:
 def batch_report_suite(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Run the eleven live reports over the data set `root`; returns their tagged rows."""
     return run_report_suite(spark, typed_inputs(spark, root), out_root or new_output_path(spark, "reports"))
+
+
+def reports_from_export_files(spark: SparkSession, folder: str, root: str, out: str | None = None) -> DataFrame:
+    """Load a folder of raw CSV export files and run the eleven live reports on the loaded readings.
+
+    Catalog and locations come from the data set `root`.  The typed readings, the lines set aside and the account of
+    every file are written next to the reports; see `ingest.load_export_files`.
+    """
+    base = out or new_output_path(spark, "from-exports")
+    loaded = load_export_files(spark, folder, f"{base}/loaded")
+    readings = spark.read.parquet(loaded.readings).select(*READING_COLUMNS)
+    return run_report_suite(spark, replace(typed_inputs(spark, root), readings=readings), f"{base}/reports")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from citysense.plans import reports_sql
+from citysense.plans.ingest_sql import PARSED_LINES_CTE
 
 _LIVE = [
     ("temperature_mean_overall", reports_sql.TEMPERATURE_MEAN_OVERALL_SQL),
@@ -25,3 +26,12 @@ BATCH_REPORT_SUITE_SQL = """SELECT report, CAST(hour_of_day AS INTEGER) AS hour_
        CAST(min_value AS DOUBLE) AS min_value
 FROM (
 """ + "\nUNION ALL BY NAME\n".join(f"SELECT '{name}' AS report, * FROM ({sql})" for name, sql in _LIVE) + "\n)"
+
+# The same reports over the readings that the export files' lines hold, as text, in place of the readings table.
+REPORTS_FROM_EXPORT_FILES_SQL = f"""WITH {PARSED_LINES_CTE},
+sensor_readings AS (
+  SELECT v[1] AS timestamp, v[2] AS node_id, v[3] AS subsystem, v[4] AS sensor, v[5] AS parameter,
+         v[6] AS value_raw, v[7] AS value_hrf
+  FROM valued
+)
+{BATCH_REPORT_SUITE_SQL}"""
