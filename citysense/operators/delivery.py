@@ -40,6 +40,13 @@ def message_digest() -> Column:
     return F.sha2(F.concat(part("key"), F.lit("|"), part("value")), 256)
 
 
+def broker_time(messages: DataFrame, zone: str = "UTC") -> Column:
+    """The broker receive time without zone: as wall-clock time in `zone` if it is an instant, else as stored."""
+    if isinstance(messages.schema["timestamp"].dataType, TimestampNTZType):
+        return F.col("timestamp")
+    return F.convert_timezone(None, F.lit(zone), F.col("timestamp"))
+
+
 def delivery_lag_seconds(messages: DataFrame, zone: str = "UTC") -> Column:
     """Seconds (DECIMAL, to the microsecond) from the event time to the broker receive time.
 
@@ -50,10 +57,7 @@ def delivery_lag_seconds(messages: DataFrame, zone: str = "UTC") -> Column:
     in the same frame as the event times.  The difference of two zone-less
     times is an exact interval that no daylight-saving change affects.
     """
-    broker = F.col("timestamp")
-    if not isinstance(messages.schema["timestamp"].dataType, TimestampNTZType):
-        broker = F.convert_timezone(None, F.lit(zone), broker)
-    return (broker - event_time()).cast("interval second").cast("decimal(38,6)")
+    return (broker_time(messages, zone) - event_time()).cast("interval second").cast("decimal(38,6)")
 
 
 def broker_micros(messages: DataFrame) -> Column:

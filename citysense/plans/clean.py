@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citysense.operators import clean, nearby
+from citysense.operators import clean, nearby, quantiles, weather
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.sources.scratch import new_output_path
@@ -48,3 +48,21 @@ def temperature_against_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def particulate_map_daily(spark: SparkSession, root: str) -> DataFrame:
     """The city's daily particulate pollution for every map cell near a node."""
     return nearby.particulate_map_daily(_clean(spark, root, "true"))
+
+
+def correct_gas_for_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every gas reading with the weather just before it, and without what the weather explains."""
+    return weather.correct_gas_for_weather(_clean(spark, root, "parameter IN ('concentration', 'temperature', 'humidity')"))
+
+
+def save_daily_sketches(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """Store one small summary per channel and date; returns the table's path."""
+    path = out or new_output_path(spark, "daily-sketches")
+    sketches = quantiles.daily_sketches(_clean(spark, root, "true")).hint("rebalance", "reading_date")
+    sketches.write.mode("errorifexists").partitionBy("reading_date").parquet(path)
+    return path
+
+
+def channel_quantiles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile of every channel per day, week, month and year, from stored daily summaries."""
+    return quantiles.quantiles_by_period(spark.read.parquet(save_daily_sketches(spark, root)))

@@ -129,3 +129,26 @@ SELECT d.parameter, d.reading_date, n.lat_cell, n.lon_cell, n.latitude, n.longit
        sum(d.mean / pow(greatest(km, 0.1), 2)) / sum(1 / pow(greatest(km, 0.1), 2)) AS mean_value
 FROM daily d JOIN near n ON d.node_id = n.node_id AND d.latitude = n.site_latitude AND d.longitude = n.site_longitude
 WHERE km <= 5 GROUP BY ALL"""
+
+# Each reading looks up the node's latest weather by an as-of join; the fit is solved by its normal equations.
+CORRECT_GAS_FOR_WEATHER_SQL = f"""WITH {_CLEAN_CTE},
+gas AS (SELECT * FROM clean WHERE parameter = 'concentration' AND {_FAULT} IS NOT TRUE),
+temperatures AS (SELECT node_id, timestamp, avg(value_hrf) AS value FROM clean
+  WHERE parameter = 'temperature' AND sensor = 'pr103j2' AND out_of_range IS NOT TRUE GROUP BY ALL),
+humidities AS (SELECT node_id, timestamp, avg(value_hrf) AS value FROM clean
+  WHERE parameter = 'humidity' AND out_of_range IS NOT TRUE GROUP BY ALL),
+paired AS (
+  SELECT g.timestamp, g.node_id, g.subsystem, g.sensor, g.value_raw, g.value_hrf, g.unit,
+         CASE WHEN g.timestamp - t.timestamp <= INTERVAL 1 HOUR THEN t.value END AS temperature,
+         CASE WHEN g.timestamp - h.timestamp <= INTERVAL 1 HOUR THEN h.value END AS humidity
+  FROM gas g ASOF LEFT JOIN temperatures t ON g.node_id = t.node_id AND g.timestamp >= t.timestamp
+  ASOF LEFT JOIN humidities h ON g.node_id = h.node_id AND g.timestamp >= h.timestamp
+),
+fits AS (
+  SELECT node_id, sensor, count(*) AS n, avg(temperature) AS t, avg(humidity) AS h, var_pop(temperature) AS tt, var_pop(humidity) AS hh,
+         covar_pop(temperature, humidity) AS th, covar_pop(temperature, value_hrf) AS ty, covar_pop(humidity, value_hrf) AS hy
+  FROM paired WHERE temperature IS NOT NULL AND humidity IS NOT NULL GROUP BY ALL
+)
+SELECT p.*, value_hrf - (ty * hh - hy * th) / (tt * hh - th * th) * (temperature - t)
+                      - (hy * tt - ty * th) / (tt * hh - th * th) * (humidity - h) AS corrected_value
+FROM paired p LEFT JOIN fits f ON p.node_id = f.node_id AND p.sensor = f.sensor AND n >= 30 AND tt * hh - th * th > 1e-9 * tt * hh"""

@@ -174,3 +174,36 @@ SELECT d.node_id, d.sensor, d.parameter, CAST(d.timestamp AS DATE) AS event_date
 FROM first_copies c JOIN decoded d ON c."partition" = d."partition" AND c."offset" = d."offset"
 WHERE d.decode_ok AND d.timestamp IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+# A silence begins at a sign of life without another one in the hour after it.
+STREAM_SILENT_NODES_SQL = f"""WITH {DECODED_CTE},
+heard AS (
+  SELECT d.node_id, d.address, CAST(m.timestamp AS TIMESTAMP) AS time, d."partition", d."offset"
+  FROM decoded d JOIN feed_messages m ON d."partition" = m."partition" AND d."offset" = m."offset"
+  WHERE d.node_id IS NOT NULL
+),
+followed AS (
+  SELECT *, lead(time) OVER (PARTITION BY node_id ORDER BY time, "partition", "offset") AS next FROM heard
+)
+SELECT node_id, time AS silent_since, next AS heard_again_at, address
+FROM followed, (SELECT CAST(max(timestamp) AS TIMESTAMP) AS latest FROM feed_messages)
+WHERE coalesce(next, latest) > time + INTERVAL 1 HOUR"""
+
+STREAM_GAS_EXPOSURE_8H_SQL = f"""WITH {decoded_cte('(SELECT DISTINCT key, value, 0 AS "partition", 0 AS "offset" FROM feed_messages)')},
+{GAS_THRESHOLDS_CTE},
+hourly AS (
+  SELECT node_id, sensor, date_trunc('hour', timestamp) AS hour, avg(value_hrf) AS mean FROM decoded
+  WHERE parameter = 'concentration' AND timestamp IS NOT NULL AND node_id IS NOT NULL AND sensor IS NOT NULL
+    AND value_hrf IS NOT NULL AND (value_hrf < hrf_minval - 1.0 OR value_hrf > hrf_maxval) IS NOT TRUE
+  GROUP BY ALL
+),
+ends AS (
+  SELECT DISTINCT node_id, sensor, hour + to_hours(CAST(later AS INTEGER)) AS hour_start FROM hourly, range(8) AS r(later)
+),
+means AS (
+  SELECT e.node_id, e.sensor, e.hour_start, count(*) AS hours_with_readings, CASE WHEN count(*) >= 6 THEN avg(h.mean) END AS mean_8h
+  FROM ends e JOIN hourly h ON e.node_id = h.node_id AND e.sensor = h.sensor
+    AND h.hour BETWEEN e.hour_start - INTERVAL 7 HOUR AND e.hour_start
+  GROUP BY ALL
+)
+SELECT m.*, t.threshold, mean_8h > t.threshold AS high_exposure FROM means m LEFT JOIN gas_thresholds t ON m.sensor = t.sensor"""

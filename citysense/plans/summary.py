@@ -1,13 +1,4 @@
-"""A daily summary of the feed, kept current as messages are delivered.
-
-Two tables lie under the summary's folder.  `messages` holds, by event date, the few columns that count of every
-message and a digest that tells copies apart; a delivery only adds to it.  `summary` holds the summary's rows as
-numbered updates.  A delivery summarises the event dates that it touches again, from that date's stored messages, and
-leaves all others alone.
-
-A message counts because it is stored, not because its delivery ran, so that a delivery can be added again, or after
-a run that stopped at any point, with the same result.
-"""
+"""A daily summary of the feed, kept current as messages are delivered."""
 
 from __future__ import annotations
 
@@ -18,32 +9,25 @@ from citysense.functions.rounding import exact_mean
 from citysense.operators.decode import decode_messages
 from citysense.operators.delivery import message_digest
 from citysense.sources import tables
-from citysense.sources.messages import folder_exists, in_deliveries
+from citysense.sources.messages import MESSAGE_SCHEMA, in_deliveries
 from citysense.sources.scratch import new_output_path
-from citysense.sources.updates import last_update, latest_rows, write_update
+from citysense.sources.unique_messages import add_messages, read_summary
 
 CHANNEL_DAY = ["node_id", "sensor", "parameter", "event_date"]
-STORED_MESSAGES = "copy string, received_on date, node_id string, sensor string, parameter string, value_hrf double, event_date date"
 DELIVERIES = 3
 
 
 def countable_messages(messages: DataFrame) -> DataFrame:
-    """Every decodable message with an event time once, dated by its first arrival at the broker."""
+    """Every decodable message with an event time, with the date when the broker received it."""
     received = messages.withColumn("received_on", F.to_date("timestamp")).withColumn("copy", message_digest())
     rows = decode_messages(received, carry=("received_on", "copy")).where("decode_ok and timestamp is not null")
     fields = ["node_id", "sensor", "parameter", "value_hrf", F.to_date("timestamp").alias("event_date")]
-    return _once(rows.select("copy", "received_on", *fields))
-
-
-def _once(rows: DataFrame) -> DataFrame:
-    """One row per message: copies differ in nothing but the date of their arrival."""
-    others = [c for c in rows.columns if c not in ("event_date", "copy", "received_on")]
-    return rows.groupBy("event_date", "copy").agg(F.min("received_on").alias("received_on"), *[F.any_value(c).alias(c) for c in others])
+    return rows.select("copy", "received_on", *fields)
 
 
 def summarize_messages(messages: DataFrame) -> DataFrame:
-    """Counts, mean and extremes of stored messages per channel and event date."""
-    return _once(messages).groupBy(*CHANNEL_DAY).agg(
+    """Counts, mean and extremes of messages per channel and event date."""
+    return messages.groupBy(*CHANNEL_DAY).agg(
         F.count("*").alias("message_count"), F.count("value_hrf").alias("value_count"),
         exact_mean("value_hrf").alias("mean_value"), F.min("value_hrf").alias("min_value"), F.max("value_hrf").alias("max_value"),
         F.size(F.collect_set("received_on")).cast("long").alias("receive_dates"))
@@ -51,30 +35,13 @@ def summarize_messages(messages: DataFrame) -> DataFrame:
 
 def add_delivery(spark: SparkSession, messages: DataFrame, store: str) -> None:
     """Count a delivery of feed messages into the summary kept under `store`; one delivery at a time may be added."""
-    arrived = countable_messages(messages).checkpoint()
-    # Calendar dates: their number does not grow with the messages.
-    dates = [r["event_date"] for r in arrived.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    path = f"{store}/messages"
-
-    def stored() -> DataFrame:
-        return spark.read.schema(STORED_MESSAGES).parquet(path).where(F.col("event_date").isin(dates))
-
-    if folder_exists(spark, path):
-        known = stored().select("event_date", "copy", F.col("received_on").alias("known_on"))
-        new = arrived.join(known, (arrived["event_date"] == known["event_date"]) & (arrived["copy"] == known["copy"])
-                           & (known["known_on"] <= arrived["received_on"]), "left_anti")
-    else:
-        new = arrived
-    # Rebalancing splits a crowded date over several files and merges small ones.
-    new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
-    write_update(summarize_messages(stored()), f"{store}/summary", last_update(spark, f"{store}/summary") + 1)
+    add_messages(spark, countable_messages(messages), ["event_date"], summarize_messages, store)
 
 
 def feed_summary(spark: SparkSession, store: str) -> DataFrame:
-    """The summary as of the last delivery; `updates.compact_updates` drops the outdated rows behind it."""
-    return latest_rows(spark, f"{store}/summary", CHANNEL_DAY, summarize_messages(spark.createDataFrame([], STORED_MESSAGES)).schema)
+    """The summary as of the last delivery."""
+    nothing = countable_messages(spark.createDataFrame([], MESSAGE_SCHEMA))
+    return read_summary(spark, store, CHANNEL_DAY, summarize_messages(nothing).schema)
 
 
 def refresh_feed_summary(spark: SparkSession, root: str, deliveries: int = DELIVERIES, store: str | None = None) -> DataFrame:

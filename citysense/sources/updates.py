@@ -42,11 +42,16 @@ def last_update(spark: SparkSession, path: str) -> int:
     return max([-1, *updates.values(), *snapshots.values()])
 
 
-def stored_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The rows of the newest snapshot and of all updates after it, with `batch_id`; `schema` serves an empty table."""
+def stored_rows(spark: SparkSession, path: str, schema: StructType | str | None = None, before: int | None = None) -> DataFrame:
+    """The rows of the newest snapshot and of all updates after it, with `batch_id`; `schema` serves an empty table.
+
+    `before` leaves out the updates from that number on.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     updates, snapshots, complete = _stored(spark, path)
     newest = max(complete, key=snapshots.get, default=None)
-    later = [u for u, number in updates.items() if newest is None or number > snapshots[newest]]
+    later = [u for u, number in updates.items()
+             if (newest is None or number > snapshots[newest]) and (before is None or number < before)]
     parts = []
     if newest:
         parts.append(spark.read.parquet(newest).withColumn("batch_id", F.lit(snapshots[newest]).cast("long")))
@@ -61,12 +66,13 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType | None = None
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: StructType | str | None = None,
+                before: int | None = None) -> DataFrame:
     """The newest row of every key: the current table.
 
     `max_by` combines map-side, so a key updated in every one of many batches never lands in one task as a whole.
     """
-    rows = stored_rows(spark, path, schema)
+    rows = stored_rows(spark, path, schema, before)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__newest"))
     return newest.select(*keys, *[F.col(f"__newest.{c}").alias(c) for c in values])

@@ -23,7 +23,7 @@ from citysense.sources import tables
 from citysense.sources.messages import in_deliveries, read_topic_stream
 from citysense.sources.scratch import new_output_path
 from citysense.sources.updates import compact_updates, latest_rows, stored_rows
-from citysense.streaming import monitors
+from citysense.streaming import monitors, watches
 
 
 EXTREMES_KEYS = ["node_id", "sensor", "hrf_unit", "hour_of_day"]
@@ -105,6 +105,22 @@ def stream_latest_readings(spark: SparkSession, root: str, interval: str | None
     return _update_job(spark, rows, "latest_readings", monitors.CHANNEL, interval, sink)
 
 
+def stream_silent_nodes(spark: SparkSession, root: str, interval: str | None = None,
+                        sink: str | None = None) -> DataFrame | StreamingQuery:
+    """Each time a node fell silent for over an hour: since when, until when, and its last address."""
+    messages = topic_stream(spark, root)
+    return _run(spark, "heard_nodes", lambda place: watches.watch_nodes(messages, place, interval),
+                lambda path: watches.silences(spark, path), interval, sink)
+
+
+def stream_gas_exposure_8h(spark: SparkSession, root: str, interval: str | None = None,
+                           sink: str | None = None) -> DataFrame | StreamingQuery:
+    """Each node's 8-hour mean gas concentration hour by hour, corrected as late messages arrive."""
+    messages, thresholds = topic_stream(spark, root), gas_thresholds(spark)
+    return _run(spark, "gas_exposure", lambda place: watches.watch_exposure(messages, thresholds, place, interval),
+                lambda path: watches.gas_exposure(spark, path, thresholds), interval, sink)
+
+
 def compact_running_aggregates(spark: SparkSession, root: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Run both running aggregates with stops in between, and compact what they stored at every stop.
 

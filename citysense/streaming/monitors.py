@@ -123,7 +123,7 @@ class Sink:
         return Sink(f"{base}/rows", f"{base}/checkpoint")
 
 
-def _trigger(writer, interval: str | None):
+def trigger(writer, interval: str | None):
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
@@ -136,7 +136,7 @@ def start_append(rows: DataFrame, sink: Sink, interval: str | None, name: str |
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", sink.checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, interval).start(sink.path)
+    return trigger(writer, interval).start(sink.path)
 
 
 def start_update(rows: DataFrame, sink: Sink, interval: str | None, name: str | None = None) -> StreamingQuery:
@@ -151,7 +151,7 @@ def start_update(rows: DataFrame, sink: Sink, interval: str | None, name: str |
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", sink.checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer.foreachBatch(write_batch), interval).start()
+    return trigger(writer.foreachBatch(write_batch), interval).start()
 
 
 def start_deduplicated(messages: DataFrame, sink: Sink, interval: str | None) -> StreamingQuery:
@@ -175,7 +175,7 @@ def start_deduplicated(messages: DataFrame, sink: Sink, interval: str | None) ->
         rows.write.mode("overwrite").partitionBy("event_date").parquet(f"{sink.path}/batch_id={batch_id}")
 
     writer = messages.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
-    return _trigger(writer.foreachBatch(write_batch), interval).start()
+    return trigger(writer.foreachBatch(write_batch), interval).start()
 
 
 def _archive(spark: SparkSession, path: str) -> DataFrame:
@@ -205,7 +205,7 @@ def start_preview(rows: DataFrame, sink: Sink, rows_per_batch: int, interval: st
             f"{sink.path}/batch={batch_id}")
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", sink.checkpoint)
-    return _trigger(writer.foreachBatch(show_batch), interval).start()
+    return trigger(writer.foreachBatch(show_batch), interval).start()
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

@@ -61,6 +61,7 @@ CHECKS = [
     (stream_jobs.stream_concentration_extremes_hourly, messages_sql.STREAM_CONCENTRATION_EXTREMES_HOURLY_SQL),
     (stream_jobs.stream_gas_alert_counts_by_node, messages_sql.STREAM_GAS_ALERT_COUNTS_BY_NODE_SQL),
     (stream_jobs.stream_latest_readings, messages_sql.STREAM_LATEST_READINGS_SQL),
+    (stream_jobs.stream_silent_nodes, messages_sql.STREAM_SILENT_NODES_SQL),
     (stream_jobs.compact_running_aggregates, messages_sql.COMPACT_RUNNING_AGGREGATES_SQL),
 ] + [(getattr(reports, name), getattr(reports_sql, f"{name.upper()}_SQL")) for name in reports.REPORTS]
 
@@ -95,6 +96,8 @@ MEANS = [
     (summary.refresh_feed_summary, messages_sql.REFRESH_FEED_SUMMARY_SQL, 4),
     (clean.temperature_against_neighbours, clean_sql.TEMPERATURE_AGAINST_NEIGHBOURS_SQL, 2),
     (clean.particulate_map_daily, clean_sql.PARTICULATE_MAP_DAILY_SQL, 4),
+    (clean.correct_gas_for_weather, clean_sql.CORRECT_GAS_FOR_WEATHER_SQL, 6),
+    (stream_jobs.stream_gas_exposure_8h, messages_sql.STREAM_GAS_EXPOSURE_8H_SQL, 3),
 ]
 
 

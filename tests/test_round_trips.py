@@ -3,13 +3,15 @@
 import math
 import os
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from citysense.operators.decode import decode_messages
 from citysense.operators.feeds import gas_thresholds
-from citysense.plans import feeds, quality
+from citysense.operators.quantiles import quantiles_between
+from citysense.plans import clean, feeds, quality
 from citysense.plans.enrichment import temperature_readings, typed_readings_job
 from citysense.sources.messages import encode_feed, publish_to_folder, read_topic_stream
 from citysense.sources.tables import FEED_COLUMNS
@@ -67,6 +69,34 @@ def test_quantiles_meet_rank_bound(spark, folder):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
+def within_rank_bound(values, count, p50, p95):
+    ranks = {}
+    for rank, value in enumerate(sorted(values), 1):
+        ranks.setdefault(value, []).append(rank)
+    bound = 0.01 * len(values)
+    return count == len(values) and all(
+        min(abs(rank - math.ceil(q * len(values))) for rank in ranks.get(found, [math.inf])) <= bound
+        for q, found in ((0.5, p50), (0.95, p95)))
+
+
+def test_quantiles_of_periods_meet_rank_bound(spark, folder):
+    groups, spring = defaultdict(list), defaultdict(list)
+    for r in clean.build_clean_readings(spark, folder).collect():
+        day = r.timestamp.date()
+        for period, start in (("day", day), ("week", day - timedelta(days=day.weekday())), ("month", day.replace(day=1)),
+                              ("year", day.replace(month=1, day=1))):
+            groups[(r.node_id, r.sensor, r.parameter, period, start)].append(r.value_hrf)
+        if date(2026, 3, 10) <= day <= date(2026, 4, 5):
+            spring[(r.node_id, r.sensor, r.parameter)].append(r.value_hrf)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in clean.channel_quantiles_by_period(spark, folder).collect()}
+    assert set(got) == set(groups)
+    assert all(within_rank_bound(values, *got[key]) for key, values in groups.items())
+    stored = spark.read.parquet(clean.save_daily_sketches(spark, folder))
+    some = {tuple(r)[:3]: tuple(r)[3:] for r in quantiles_between(stored, "2026-03-10", "2026-04-05").collect()}
+    assert set(some) == set(spring)
+    assert all(within_rank_bound(values, *some[key]) for key, values in spring.items())
+
+
 def test_distinct_nodes_within_five_percent(spark, folder):
     got = {r.reading_date: r for r in quality.distinct_nodes_by_date_approx(spark, folder).collect()}
     exact = typed_readings_job(spark, folder).where("timestamp IS NOT NULL").groupBy(F.to_date("timestamp").alias("d")) \

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans import summary
-from citysense.sources import scratch
+from citysense.sources import scratch, unique_messages
 from citysense.sources.messages import in_deliveries, read_topic_stream
 from citysense.sources.tables import read_feed_messages
 from citysense.sources.updates import compact_updates, latest_rows, stored_rows, write_update
@@ -93,7 +93,7 @@ def test_summary_after_a_run_that_stopped_halfway(spark, messages, tmp_path, mon
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(summary, "write_update", stop)
+        patch.setattr(unique_messages, "write_update", stop)
         with pytest.raises(InterruptedError):
             summary.add_delivery(spark, second, store)
     assert rows_of(summary.feed_summary(spark, store)) == before
