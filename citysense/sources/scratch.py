@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +51,25 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
     return True
 
 
+_given_out: ContextVar[list[str] | None] = ContextVar("given_out", default=None)
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if (paths := _given_out.get()) is not None:
+        paths.append(own_folder(path))
+    return path
+
+
+@contextmanager
+def temporary_outputs(spark: SparkSession) -> Iterator[None]:
+    """Delete, on leaving, all folders at paths that `new_output_path` gave out inside the block."""
+    paths: list[str] = []
+    token = _given_out.set(paths)
+    try:
+        yield
+    finally:
+        _given_out.reset(token)
+        for path in paths:
+            remove_own_folder(spark, path)
