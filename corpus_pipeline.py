@@ -26,6 +26,7 @@ from citysense.llm.quality import judge_quality
 from citysense.llm.shingle_join import near_duplicates
 from citysense.llm.tables import read_documents
 from citysense.llm.word_bpe import encode_texts, read_vocabulary
+from citysense.operators.joins import broadcast_each_if_small
 from citysense.sources.scratch import new_output_path, own_folder, remove_own_folder, temporary_outputs
 
 
@@ -41,11 +42,13 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group, in one row; rows without an id all stay."""
-    others = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    others = near_duplicates(docs).where("component_id != doc_id").select("doc_id").checkpoint()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    # Lists of ids, small beside the texts: where they fit, the texts stay in place.
+    others, repeated = broadcast_each_if_small(others, repeated)
+    single = docs.join(others, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    one_row = docs.join(repeated, "doc_id", "left_semi").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return single.unionByName(one_row).select(docs.columns)
 
 
 def order_by_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
