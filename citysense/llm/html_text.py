@@ -5,15 +5,17 @@ footers, adverts and other parts that their element, role or class names give
 away lose their text, and links count as text without length.  The lengths of the remaining lines, summed over a sliding window,
 rise steeply where a part of the article begins and fall where it ends: the
 main text is every stretch from a surge to the next dive, with the few short
-lines, such as list items, between two stretches.  If the densest window lies
-in an <article> or <main> element, that element's whole text is taken instead,
-so that short opening and closing paragraphs are kept.
+lines, such as list items, between two stretches.  A stretch begins and ends
+with a long line; short lines beside it, such as titles and closing words, join
+it if they lie in the same element of the page.  If the densest window lies in
+an <article> or <main> element, its whole text is taken.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,31 +32,66 @@ DIVE_SHARE = 0.05
 # So many lines between two stretches of text belong to it.
 BRIDGED_LINES = 8
 
-# Markup in page order: comments and declarations, raw-text elements as a whole, tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+# Elements whose content is no markup, and is left out as a whole.
+RAW = frozenset("script style noscript template textarea select svg iframe title".split())
+TAG_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+TAG_STOP = re.compile("[>\"']")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the article's own text.
 OUTSIDE = frozenset("nav footer aside form menu button dialog head".split())
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
-# Words in class names and ids that mark what is not the article.
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|sponsored|"
-    r"subscribe|widget)(?:$|[\s_-])", re.I)
+# Class names and ids that mark what is not the article: such a word alone, last, or first before a word for a part.
+_MARKED = ("ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|modal|nav|"
+           "navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget")
+_PART = ("area|articles|bar|block|body|bottom|box|buttons?|container|content|form|icons|inner|items?|left|links|list|main|overlay|posts|"
+         "right|section|slot|text|top|unit|wrap|wrapper")
+OUTSIDE_NAMES = re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:(?:[^\s_-]+[_-]+)*(?:{_MARKED})|(?:{_MARKED})[_-]+(?:{_PART}))(?:[_-]*\d+)?(?=$|\s)", re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 BODY = frozenset(("article", "main"))
 SPACE = re.compile(r"\s+")
 
 
-def _is_outside(tag: str, attributes: str, in_body: bool) -> bool:
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """The page's markup in order: where it starts and ends, whether it closes, tag name and attributes.
+
+    Comments, declarations and raw elements have an empty name.  The scan only moves forward, so that its time grows
+    with the page's length whatever the markup; what is left open at the end of the page runs to its end.
+    """
+    at, unpaired = 0, set()
+    while (start := page.find("<", at)) >= 0:
+        name = TAG_NAME.match(page, start)
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            end = end + 3 if end >= 0 else 0
+        elif page.startswith(("<!", "<?"), start):
+            end = page.find(">", start) + 1
+        elif not name:
+            at = start + 1
+            continue
+        else:
+            at = name.end()
+            while (stop := TAG_STOP.search(page, at)) and stop[0] != ">":
+                close = -1 if stop[0] in unpaired else page.find(stop[0], stop.end())
+                if close < 0:  # no such quote follows, for later tags neither
+                    unpaired.add(stop[0])
+                at = max(close + 1, stop.end())
+            end = stop.end() if stop else 0
+        tag, closing = (name[1].lower(), page[start + 1] == "/") if name else ("", False)
+        attributes = page[name.end():end - 1] if name and end else ""
+        if end and tag in RAW and not closing:
+            ending = re.compile(rf"</{tag}\s*>", re.I).search(page, end)
+            end, tag = ending.end() if ending else 0, ""
+        end = end or len(page)
+        at = end
+        yield start, end, closing, tag, attributes
+
+
+def _is_outside(tag: str, attributes: str, in_body: bool, by_name: bool) -> bool:
     if tag in OUTSIDE or (tag == "header" and not in_body):
         return True
-    if not attributes or tag in ("html", "body", *BODY):
+    if not by_name or not attributes or tag in ("html", "body", *BODY):
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
         value = "".join(values)
@@ -63,25 +100,32 @@ def _is_outside(tag: str, attributes: str, in_body: bool) -> bool:
     return False
 
 
-def text_lines(page: str) -> tuple[list[str], list[int], list[int]]:
-    """One line per block: its text (empty outside the article), its length without links, the body element it is in.
+def text_lines(page: str, by_name: bool = True) -> tuple[list[str], list[int], list[int], list[int]]:
+    """One line per block: its text, its length without links, the body element it is in, and its parent element.
 
-    Body elements (<article>, <main>) are numbered from 1; 0 is outside all of them.
+    Body elements (<article>, <main>) are numbered from 1; 0 is outside all of them.  So are parents; 0 stands for the
+    page itself.  `by_name` leaves out elements that their class name or id gives away.
     """
     lines: list[str] = []
     weights: list[int] = []
     bodies: list[int] = []
+    parents: list[int] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, int]] = []  # open block elements: name, outside the article, body element
-    outside, body, count, linked, in_link, at = False, 0, 0, 0, False, 0
+    # Open block elements: name, number, and outside the article and body element as they were before.
+    stack: list[tuple[str, int, bool, int]] = []
+    still_open = Counter()
+    outside, body, count, blocks, linked, in_link, at = False, 0, 0, 0, 0, False, 0
 
-    def close_line() -> None:
+    def close_line(whole: bool = False) -> None:
+        """End a line; `whole` if it may be all that the innermost element holds."""
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:  # white space between tags is no line
             lines.append(text)
             weights.append(max(0, len(text) - linked))
             bodies.append(body)
+            own = [0, 0, *(x[1] for x in stack[-2:])]
+            parents.append(own[-2] if whole and own[-1] == blocks else own[-1])
         parts.clear()
         linked = 0
 
@@ -91,10 +135,9 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[int]]:
             parts.append(text)
             linked += len(text) if in_link else 0
 
-    for found in MARKUP.finditer(page):
-        take(page[at:found.start()])
-        at = found.end()
-        closing, tag, attributes = found[2], (found[3] or "").lower(), found[4]
+    for start, end, closing, tag, attributes in tags(page):
+        take(page[at:start])
+        at = end
         if not tag:
             continue
         if tag == "a":
@@ -105,43 +148,61 @@ def text_lines(page: str) -> tuple[list[str], list[int], list[int]]:
             elif tag not in INLINE:
                 close_line()
             continue
-        hides = not closing and _is_outside(tag, attributes, body > 0)
+        hides = not closing and _is_outside(tag, attributes, body > 0, by_name)
         if tag in INLINE and not hides and not any(tag == x[0] for x in stack[-8:]):
             continue
-        close_line()
+        close_line(whole=bool(closing))
         if not closing:
-            stack.append((tag, outside, body))
+            blocks += 1
+            still_open[tag] += 1
+            stack.append((tag, 0 if tag in ("html", "body") else blocks, outside, body))
             outside = outside or hides
             if tag in BODY and not outside and not body:
                 count += 1
                 body = count
-        elif any(tag == x[0] for x in stack):
+        elif still_open[tag]:
             while True:  # elements left open inside this one end with it
-                name, outside, body = stack.pop()
+                name, _, outside, body = stack.pop()
+                still_open[name] -= 1
                 if name == tag:
                     break
     take(page[at:])
     close_line()
-    return lines, weights, bodies
+    return lines, weights, bodies, parents
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one a line; empty for a page without text."""
-    lines, weights, bodies = text_lines(page or "")
+    lines, weights, bodies, parents = text_lines(page or "")
+    if not lines:  # names that hide everything are no evidence
+        lines, weights, bodies, parents = text_lines(page or "", by_name=False)
     if not any(weights):
-        return "\n".join(x for x, body in zip(lines, bodies) if x and body)
-    sums = np.convolve(weights, np.ones(WINDOW_LINES, dtype=np.int64), "same")
+        return "\n".join(x for x, body in zip(lines, bodies) if body)
+    sums = np.convolve(weights, np.ones(WINDOW_LINES, dtype=np.int64))[WINDOW_LINES // 2:][:len(weights)]
     peak = int(np.argmax(sums))
     dense = np.flatnonzero(sums >= max(1, DIVE_SHARE * sums[peak]))
     ends = np.flatnonzero(np.diff(dense) > BRIDGED_LINES + 1)
     stretches = list(zip(dense[[0, *(ends + 1)]].tolist(), (dense[[*ends, -1]] + 1).tolist()))
     surge, dive = next(x for x in stretches if x[0] <= peak < x[1])
-    inside = bodies[peak] or next((b for b in bodies[surge:dive] if b), 0)
+    longest = surge + int(np.argmax(weights[surge:dive]))
+    inside = bodies[longest] or next((b for b in bodies[surge:dive] if b), 0)
     if inside:
-        surge = bodies.index(inside)
-        dive = len(bodies) - bodies[::-1].index(inside)
-        return "\n".join(x for x, b in zip(lines[surge:dive], bodies[surge:dive]) if x and b == inside)
-    return "\n".join(x for surge, dive in stretches for x in lines[surge:dive])
+        return "\n".join(x for x, b in zip(lines, bodies) if b == inside)
+    return "\n".join(x for surge, dive in stretches for x in lines[slice(*_trimmed(surge, dive, weights, parents, sums[peak]))])
+
+
+def _trimmed(surge: int, dive: int, weights: list[int], parents: list[int], most: int) -> tuple[int, int]:
+    """The stretch from its first to its last long line, and on over short lines in the same element as any long one."""
+    long = [n for n in range(surge, dive) if weights[n] >= DIVE_SHARE * most]
+    if not long:
+        return surge, dive
+    around = {parents[n] for n in long} - {0}
+    surge, dive = long[0], long[-1] + 1
+    while surge and parents[surge - 1] in around:
+        surge -= 1
+    while dive < len(parents) and parents[dive] in around:
+        dive += 1
+    return surge, dive
 
 
 def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -1,5 +1,8 @@
 """Main text of pages written for the test, with and without an article element."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from citysense.llm.html_text import extract_text, main_text
@@ -46,3 +49,23 @@ def test_odd_pages(spark):
     assert texts == ["", "", pages[2], texts[3], "", "", ("long " * 50_000).strip(), ""]
     assert texts[3].startswith("unclosed tags")
     assert extract_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</p><section class='share-price'><p>{LONG} Two.</p></section></article>", f"{LONG}\n{LONG} Two."),
+    ("<ul><li>Home</li><li>News</li><li>More</li><li>Log in</li></ul>"
+     f"<div><h1>Title</h1><span>by x</span><p>May</p><p>{LONG}</p><p>{LONG}</p></div><div>Next</div>", f"Title\nby x\nMay\n{LONG}\n{LONG}"),
+    (f"<article><p>Short.</p></article><article><p>{LONG}</p></article>", LONG),
+    (f"<p>{LONG}</p><div class='main-nav'>{LONG}</div><div class='ad-slot-2'>{LONG}</div><div id='reader-comments'>{LONG}</div>", LONG),
+    (f"<p title='a > b' data-x=\"<b>\">{LONG}</p>", LONG),
+])
+def test_common_layouts(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["<script ", "<a href='x ", '<div class="a ', "<", "<!--", "<script>", "<p a='\">", "<div>", "</b x", "<p>a</p>"])
+def test_a_megabyte_of_broken_markup_takes_no_time(part):
+    start = time.process_time()
+    main_text(part * (500_000 // len(part)) + "</q>" * 125_000)
+    assert time.process_time() - start < 3
