@@ -38,19 +38,23 @@ def distance_km(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
 
 
-def _cube(km: float) -> list[Column]:
-    """The cube of edge `km`, counted from the earth's centre, that holds a row's place."""
+def cube_of(km: float) -> list[Column]:
+    """The cube (x, y, z) of edge `km`, counted from the earth's centre, that holds a row's place."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     place = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return [F.floor(x * EARTH_RADIUS_KM / km) for x in place]
+    return [F.floor(x * EARTH_RADIUS_KM / km).alias(name) for x, name in zip(place, "xyz")]
+
+
+def cubes_around() -> Column:
+    """A row's cube and those that touch it, as an array of (x, y, z)."""
+    return F.array(*[F.struct(*[(F.col(name) + d).alias(name) for name, d in zip("xyz", step)])
+                     for step in itertools.product((-1, 0, 1), repeat=3)])
 
 
 def site_pairs(sites: DataFrame, km: float) -> DataFrame:
     """Every two sites of different nodes at most `km` apart, in both orders: a site's columns, and the other's as `near_*`."""
-    places = sites.select(*SITE, *[c.alias(name) for name, c in zip("xyz", _cube(km))])
-    around = F.array(*[F.struct(*[(F.col(name) + d).alias(name) for name, d in zip("xyz", step)])
-                       for step in itertools.product((-1, 0, 1), repeat=3)])
-    others = places.select(*[F.col(c).alias(f"near_{c}") for c in SITE], F.inline(around))
+    places = sites.select(*SITE, *cube_of(km))
+    others = places.select(*[F.col(c).alias(f"near_{c}") for c in SITE], F.inline(cubes_around()))
     near = distance_km((F.col("latitude"), F.col("longitude")), (F.col("near_latitude"), F.col("near_longitude"))) <= km
     return places.join(others, list("xyz")).where((F.col("node_id") != F.col("near_node_id")) & near).drop(*"xyz")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citysense.operators import clean, nearby, quantiles, weather
+from citysense.operators import clean, incidents, nearby, quantiles, weather
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans.inputs import TypedInputs, typed_inputs
 from citysense.sources.scratch import new_output_path
@@ -35,6 +35,11 @@ def gas_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return clean.gas_alert_episodes(_clean(spark, root), gas_thresholds(spark))
 
 
+def gas_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """High-concentration episodes of neighbouring nodes joined into incidents."""
+    return incidents.gas_incidents(gas_alert_episodes(spark, root))
+
+
 def gas_daily_max_8h_mean(spark: SparkSession, root: str) -> DataFrame:
     """Highest 8-hour mean gas concentration per node, gas and date."""
     return clean.gas_daily_max_mean(_clean(spark, root))

@@ -152,3 +152,20 @@ fits AS (
 SELECT p.*, value_hrf - (ty * hh - hy * th) / (tt * hh - th * th) * (temperature - t)
                       - (hy * tt - ty * th) / (tt * hh - th * th) * (humidity - h) AS corrected_value
 FROM paired p LEFT JOIN fits f ON p.node_id = f.node_id AND p.sensor = f.sensor AND n >= 30 AND tt * hh - th * th > 1e-9 * tt * hh"""
+
+# Every episode reaches all others of its incident, step by step.
+GAS_INCIDENTS_SQL = f"""WITH RECURSIVE episodes AS (
+  SELECT *, row_number() OVER (ORDER BY sensor, node_id, started_at) AS id FROM ({GAS_ALERT_EPISODES_SQL}) WHERE alert = 'high_concentration'
+),
+links AS (
+  SELECT a.id, b.id AS other FROM episodes a JOIN episodes b ON a.sensor = b.sensor
+    AND b.started_at <= a.ended_at + INTERVAL 1 HOUR AND a.started_at <= b.ended_at + INTERVAL 1 HOUR
+    AND {_km("a", "b")} <= 3
+  WHERE {_KNOWN_PLACE.replace("latitude", "a.latitude").replace("longitude", "a.longitude")}
+    AND {_KNOWN_PLACE.replace("latitude", "b.latitude").replace("longitude", "b.longitude")}
+),
+reached AS (SELECT id, id AS other FROM episodes UNION SELECT r.id, l.other FROM reached r JOIN links l ON r.other = l.id),
+incidents AS (SELECT id, min(other) AS incident FROM reached GROUP BY id)
+SELECT sensor, min(started_at) AS started_at, arg_min(node_id, (started_at, node_id)) AS first_node, max(ended_at) AS ended_at,
+       count(DISTINCT node_id) AS node_count, count(*) AS episode_count, max(max_value) AS max_value
+FROM episodes JOIN incidents USING (id) GROUP BY sensor, incident"""

@@ -50,6 +50,7 @@ CHECKS = [
     (quality.range_violations_by_channel, quality_sql.RANGE_VIOLATIONS_BY_CHANNEL_SQL),
     (clean.build_clean_readings, clean_sql.BUILD_CLEAN_READINGS_SQL),
     (clean.gas_alert_episodes, clean_sql.GAS_ALERT_EPISODES_SQL),
+    (clean.gas_incidents, clean_sql.GAS_INCIDENTS_SQL),
     (ingest.ingest_reading_files, ingest_sql.INGEST_READING_FILES_SQL),
     (ingest.quarantine_malformed_lines, ingest_sql.QUARANTINE_MALFORMED_LINES_SQL),
     (suite.batch_report_suite, suite_sql.BATCH_REPORT_SUITE_SQL),
