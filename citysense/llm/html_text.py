@@ -47,7 +47,9 @@ _MARKED = ("ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|co
            "navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget")
 _PART = ("area|articles|bar|block|body|bottom|box|buttons?|container|content|form|icons|inner|items?|left|links|list|main|overlay|posts|"
          "right|section|slot|text|top|unit|wrap|wrapper")
-OUTSIDE_NAMES = re.compile(rf"(?:^|\s)(?!(?:has|no|with|without)[_-])(?:(?:[^\s_-]+[_-]+)*(?:{_MARKED})|(?:{_MARKED})[_-]+(?:{_PART}))(?:[_-]*\d+)?(?=$|\s)", re.I)
+OUTSIDE_NAMES = re.compile(
+    r"(?:^|\s)(?!(?:has|no|with|without)[_-])"
+    rf"(?:(?:[^\s_-]+[_-]+)*(?:{_MARKED})|(?:{_MARKED})[_-]+(?:{_PART}))(?:[_-]*\d+)?(?=$|\s)", re.I)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 BODY = frozenset(("article", "main"))
 SPACE = re.compile(r"\s+")

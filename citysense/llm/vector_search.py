@@ -26,8 +26,8 @@ NEIGHBOURS = 5
 QUERY_EVERY = 50
 SCALE = 256
 PIVOTS = 32
-BLOCK_VECTORS = 2048
-BLOCK_QUERIES = 4096
+BLOCK_VECTORS = 1 << 15
+BLOCK_QUERIES = 1 << 15
 
 
 def whole_numbers(vector: Column) -> Column:
