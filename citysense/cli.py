@@ -6,6 +6,8 @@
     ... cli.py export-feed --data ... --family concentration --out ...
     ... cli.py publish --feed <saved feed folder> --kafka broker:9092 --topic city_sensor_feed
     ... cli.py monitor gas --kafka broker:9092 --topic city_sensor_feed --sink hdfs:///streams/gas --preview
+    ... cli.py monitor status --kafka ... --sink hdfs:///streams/status    # live tables; also: silent-nodes, exposure
+    ... cli.py compact status --sink hdfs:///streams/status                # while its monitor is stopped
     ... cli.py profile delivery --data ... --out ...     # or: readings, coverage, daily-temperature, range-violations
 
 (`python -m citysense.cli ...` works the same with a local session.)
@@ -18,14 +20,16 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from citysense.operators.feeds import gas_thresholds
 from citysense.plans import feeds, ingest, messages, quality, reports, suite
 from citysense.plans.inputs import typed_inputs, typed_inputs_from_csv
 from citysense.sources import tables
 from citysense.sources.messages import encode_feed, publish_to_folder, publish_to_kafka, read_topic_stream
-from citysense.streaming import monitors
+from citysense.sources.updates import compact_updates
+from citysense.streaming import monitors, watches
 
 
 # Profiles the command line can write: name -> job over a data set folder.
@@ -38,6 +42,11 @@ PROFILES = {
 }
 
 
+# Monitors that keep a table of one current row per key.
+TABLE_INTERVAL = "1 minute"
+TABLE_KEYS = {"status": monitors.CHANNEL, "silent-nodes": ["node_id"]}
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="citysense")
     sub = p.add_subparsers(dest="command", required=True)
@@ -74,11 +83,15 @@ def _parser() -> argparse.ArgumentParser:
     pr.add_argument("--out", required=True)
 
     m = sub.add_parser("monitor", help="run a live monitor over the feed topic")
-    m.add_argument("kind", choices=["temperature", "gas", "archive"])
+    m.add_argument("kind", choices=["temperature", "gas", "archive", *TABLE_KEYS, "exposure"])
     _topic_args(m)
     m.add_argument("--sink", required=True, help="folder for the output rows and the checkpoint")
     m.add_argument("--once", action="store_true", help="process what is available now, then stop")
     m.add_argument("--preview", action="store_true", help="also print the first rows of every batch")
+
+    c = sub.add_parser("compact", help="drop the outdated rows of a live table")
+    c.add_argument("kind", choices=list(TABLE_KEYS))
+    c.add_argument("--sink", required=True, help="the folder given to its monitor, which must have stopped")
     return p
 
 
@@ -119,6 +132,9 @@ def main(argv: list[str] | None = None) -> None:
         PROFILES[args.kind](spark, args.data).write.mode("errorifexists").parquet(args.out)
     elif args.command == "monitor":
         _monitor(spark, args)
+    elif args.command == "compact":
+        for folder in compact_updates(spark, monitors.Sink.under(f"{args.sink.rstrip('/')}/rows").path, TABLE_KEYS[args.kind]):
+            print(f"no longer read, may be deleted: {folder}")
 
 
 def _monitor(spark: SparkSession, args) -> None:
@@ -126,6 +142,10 @@ def _monitor(spark: SparkSession, args) -> None:
         stream = read_topic_stream(spark, kafka={"kafka.bootstrap.servers": args.kafka, "subscribe": args.topic})
     else:
         stream = read_topic_stream(spark, path=args.topic_folder)
+    sink = args.sink.rstrip("/")
+    if args.kind in (*TABLE_KEYS, "exposure"):
+        _keep_table(spark, stream, args.kind, monitors.Sink.under(f"{sink}/rows"), None if args.once else TABLE_INTERVAL).awaitTermination()
+        return
     if args.kind == "temperature":
         rows, interval, shown = monitors.range_monitor(stream), monitors.TEMPERATURE_INTERVAL, monitors.TEMPERATURE_PREVIEW_ROWS
     elif args.kind == "gas":
@@ -133,7 +153,6 @@ def _monitor(spark: SparkSession, args) -> None:
     else:
         rows, interval, shown = monitors.archive_rows(stream), monitors.GAS_INTERVAL, 0
     interval = None if args.once else interval
-    sink = args.sink.rstrip("/")
     queries = [monitors.start_append(rows, monitors.Sink.under(f"{sink}/rows"), interval, name=args.kind)]
     if args.preview and shown:
         queries.append(monitors.start_preview(rows, monitors.Sink.under(f"{sink}/preview"), shown, interval))
@@ -141,5 +160,14 @@ def _monitor(spark: SparkSession, args) -> None:
         q.awaitTermination()
 
 
+def _keep_table(spark: SparkSession, stream: DataFrame, kind: str, sink: monitors.Sink, interval: str | None) -> StreamingQuery:
+    """Start the monitor that keeps the live table `kind`."""
+    if kind == "status":
+        return monitors.start_update(monitors.latest_readings(stream, gas_thresholds(spark)), sink, interval, name=kind)
+    if kind == "silent-nodes":
+        return watches.watch_nodes(stream, sink, interval)
+    return watches.watch_exposure(stream, gas_thresholds(spark), sink, interval)
+
+
 if __name__ == "__main__":
     main()

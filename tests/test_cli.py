@@ -77,6 +77,21 @@ def test_temperature_and_archive_monitors_run_once_over_the_topic(spark, data_ro
     assert "line" in spark.read.parquet(str(tmp_path / "temperature" / "rows" / "rows")).columns
 
 
+def test_live_tables_are_kept_and_compacted(spark, data_root, tmp_path):
+    from citysense.operators.feeds import gas_thresholds
+    from citysense.sources.updates import latest_rows, stored_rows
+    from citysense.streaming import jobs, watches
+
+    data = os.path.join(data_root, "sf0.001")
+    for kind in ["status", "silent-nodes", "exposure"]:
+        cli.main(["monitor", kind, "--topic-folder", os.path.join(data, "feed_messages.parquet"), "--sink", str(tmp_path / kind), "--once"])
+    cli.main(["compact", "status", "--sink", str(tmp_path / "status")])
+    status, silent, exposure = (str(tmp_path / kind / "rows" / "rows") for kind in ["status", "silent-nodes", "exposure"])
+    assert stored_rows(spark, status).count() == latest_rows(spark, status, cli.TABLE_KEYS["status"]).count() > 0
+    assert watches.silences(spark, silent).count() == jobs.stream_silent_nodes(spark, data).count()
+    assert watches.gas_exposure(spark, exposure, gas_thresholds(spark)).count() > 0
+
+
 def test_suite_writes_eleven_report_folders(spark, data_root, tmp_path, capsys):
     from citysense.plans.reports import LIVE_REPORTS
 
