@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citysense.operators.components import connected_components
 from citysense.operators.nearby import cubes_around, cube_of, distance_km, has_known_place
+from citysense.sources.scratch import saved
 
 INCIDENT_KM = 3.0
 PAUSE_SECONDS = 3600
@@ -36,7 +37,7 @@ def gas_incidents(episodes: DataFrame, km: float = INCIDENT_KM, pause_seconds: i
     Episodes without a known place are incidents of their own.
     """
     high = episodes.where(F.col("alert") == "high_concentration").drop("alert")
-    high = high.withColumn("id", F.to_json(F.struct("sensor", "node_id", "started_at"))).checkpoint()
+    high = saved(high.withColumn("id", F.to_json(F.struct("sensor", "node_id", "started_at"))))
     components = connected_components(linked_episodes(high, km, pause_seconds)).withColumnRenamed("node", "id")
     return high.join(components, "id", "left").groupBy("sensor", F.coalesce("component", "id").alias("incident")).agg(
         F.min("started_at").alias("started_at"), F.min_by("node_id", F.struct("started_at", "node_id")).alias("first_node"),

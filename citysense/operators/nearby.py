@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citysense.functions.rounding import exact_mean
 from citysense.operators.joins import join_dimension
+from citysense.sources.scratch import saved
 
 EARTH_RADIUS_KM = 6371.0
 NEIGHBOUR_KM = 5.0
@@ -69,7 +70,7 @@ def temperature_against_neighbours(clean: DataFrame, km: float = NEIGHBOUR_KM) -
     hour = ["reading_date", "hour_of_day"]
     hourly = sound.groupBy(*SITE, F.to_date("timestamp").alias(hour[0]), F.hour("timestamp").alias(hour[1])).agg(
         exact_mean("value_hrf").alias("mean"))
-    hourly = hourly.checkpoint()  # read three times below: one row per site and hour
+    hourly = saved(hourly)  # read three times below: one row per site and hour
     pairs = site_pairs(hourly.select(*SITE).distinct(), km)
     near = hourly.select(*[F.col(c).alias(f"near_{c}") for c in SITE], *hour, "mean")
     medians = join_dimension(near, pairs, [f"near_{c}" for c in SITE], "inner").groupBy(*SITE, *hour).agg(
@@ -107,7 +108,7 @@ def particulate_map_daily(clean: DataFrame, km: float = NEIGHBOUR_KM, cells_per_
     """
     sound = clean.where(has_known_place() & (F.col("unit") == PARTICULATE_UNIT) & ~F.coalesce("out_of_range", F.lit(False)))
     daily = sound.groupBy("parameter", F.to_date("timestamp").alias("reading_date"), *SITE).agg(exact_mean("value_hrf").alias("mean"))
-    daily = daily.checkpoint()  # read twice below: one row per site, parameter and date
+    daily = saved(daily)  # read twice below: one row per site, parameter and date
     centre = [(F.col(c) + 0.5) / cells_per_degree for c in ("lat_cell", "lon_cell")]
     cells = daily.select(*SITE).distinct().select(*SITE, F.inline(_cells_around(km, cells_per_degree)))
     away = distance_km((F.col("latitude"), F.col("longitude")), tuple(centre))

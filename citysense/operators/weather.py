@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citysense.functions.alerts import sensor_fault
 from citysense.functions.rounding import exact_mean
 from citysense.operators.joins import join_dimension
+from citysense.sources.scratch import saved
 
 LONGEST_GAP_SECONDS = 3600
 LEAST_FITTED = 30
@@ -59,7 +60,7 @@ def correct_gas_for_weather(clean: DataFrame, within_seconds: int = LONGEST_GAP_
     chosen = ((F.col("parameter") == "temperature") & (F.col("sensor") == TEMPERATURE_SENSOR)) | (F.col("parameter") == "humidity")
     weather = clean.where(chosen & ~F.coalesce("out_of_range", F.lit(False))).groupBy("node_id", "timestamp").agg(
         *[exact_mean(F.when(F.col("parameter") == kind, F.col("value_hrf"))).alias(kind) for kind in WEATHER])
-    paired = latest_before(gas, weather, list(WEATHER), within_seconds).checkpoint()  # read twice: for the fit and for its use
+    paired = saved(latest_before(gas, weather, list(WEATHER), within_seconds))  # read twice: for the fit and for its use
 
     t, h, y = "temperature", "humidity", "value_hrf"
     fits = paired.where(F.col(t).isNotNull() & F.col(h).isNotNull()).groupBy("node_id", "sensor").agg(

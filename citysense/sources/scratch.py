@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """`rows` computed once and saved under the shared folder, for plans that read them several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 _own_folders: set[str] = set()
 
 

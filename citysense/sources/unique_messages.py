@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citysense.sources.messages import folder_exists
+from citysense.sources.scratch import saved
 from citysense.sources.updates import last_update, latest_rows, write_update
 
 
@@ -34,7 +35,7 @@ def add_messages(spark: SparkSession, arrived: DataFrame, slot: list[str], summa
     `arrived` has a digest `copy`, the date `received_on`, the columns `slot` that name a message's time slot, and
     whatever `summarize` reads.  Its result has the slot among its keys.  One delivery at a time may be added.
     """
-    arrived = _once(arrived, slot).checkpoint()
+    arrived = saved(_once(arrived, slot))
     # Stretches of time: their number does not grow with the messages.
     touched = [r["slot"] for r in arrived.select(F.concat_ws(" ", *slot).alias("slot")).distinct().collect()]
     if not touched:
