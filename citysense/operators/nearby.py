@@ -10,11 +10,13 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.rounding import exact_mean
-from citysense.operators.joins import join_dimension
+from citysense.operators.joins import broadcast_if_small, join_dimension
 from citysense.sources.scratch import saved
 
 EARTH_RADIUS_KM = 6371.0
@@ -22,6 +24,8 @@ NEIGHBOUR_KM = 5.0
 CELLS_PER_DEGREE = 100
 # A site closer to a map cell's centre counts as being this far from it.
 LEAST_KM = 0.1
+# Sites of one cube are compared with those around it in parts of about this many pairs.
+COMPARED_AT_ONCE = 1 << 21
 PARTICULATE_UNIT = "μg/m^3"
 SITE = ["node_id", "latitude", "longitude"]
 
@@ -60,24 +64,52 @@ def site_pairs(sites: DataFrame, km: float) -> DataFrame:
     return places.join(others, list("xyz")).where((F.col("node_id") != F.col("near_node_id")) & near).drop(*"xyz")
 
 
+def _differences(km: float, rows: pd.DataFrame) -> pd.DataFrame:
+    """For one date: how far each `home` row's mean lies from the median of the other nodes' within `km` in its hour."""
+    site = rows.groupby(SITE, sort=False).ngroup().to_numpy()
+    _, first = np.unique(site, return_index=True)
+    node = pd.factorize(rows["node_id"])[0][first]
+    latitude, longitude = (np.radians(rows[c].to_numpy()[first]) for c in SITE[1:])
+    hour, mean, home = (rows[c].to_numpy() for c in ("hour_of_day", "mean", "home"))
+    hours = [at[np.argsort(mean[at], kind="stable")] for at in (np.flatnonzero(hour == h) for h in np.unique(hour))]
+    at_home, found = np.unique(site[home]), []
+    step = max(1, COMPARED_AT_ONCE // len(first))
+    for part in (at_home[i:i + step] for i in range(0, len(at_home), step)):
+        half = np.sin((latitude - latitude[part, None]) / 2) ** 2 + np.cos(latitude[part, None]) * np.cos(latitude) * np.sin(
+            (longitude - longitude[part, None]) / 2) ** 2
+        near = (2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(half), 1)) <= km) & (node != node[part, None])
+        for at in hours:  # in order of their means
+            own = at[np.isin(site[at], part)]
+            rank = near[np.searchsorted(part, site[own])][:, site[at]].cumsum(axis=1, dtype=np.int32)
+            count = rank[:, -1]
+            own, rank, count = own[count > 0], rank[count > 0], count[count > 0]
+            low, high = (mean[at[(rank > k[:, None]).argmax(axis=1)]] for k in ((count - 1) // 2, count // 2))
+            found.append((own, mean[own] - (0.5 * low + 0.5 * high)))
+    own, difference = map(np.concatenate, zip(*found))
+    return pd.DataFrame({"node_id": rows["node_id"].to_numpy()[own], "reading_date": rows["reading_date"].iat[0], "difference": difference})
+
+
 def temperature_against_neighbours(clean: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Per node and date: how far its hourly mean temperature lies from the median of its neighbours', on average.
 
     `clean` holds clean temperature readings.  Neighbours are the sites of other nodes within `km` that have readings
     in the same hour; hours without any are left out, as are readings out of range or without a known place.
+
+    Every cube of a date gets the hourly means of the cubes around it and compares them there, so what is moved grows
+    with the number of sites and not with that of their pairs.
     """
     sound = clean.where(has_known_place() & ~F.coalesce("out_of_range", F.lit(False)))
-    hour = ["reading_date", "hour_of_day"]
-    hourly = sound.groupBy(*SITE, F.to_date("timestamp").alias(hour[0]), F.hour("timestamp").alias(hour[1])).agg(
+    hourly = sound.groupBy(*SITE, F.to_date("timestamp").alias("reading_date"), F.hour("timestamp").alias("hour_of_day")).agg(
         exact_mean("value_hrf").alias("mean"))
-    hourly = saved(hourly)  # read three times below: one row per site and hour
-    pairs = site_pairs(hourly.select(*SITE).distinct(), km)
-    near = hourly.select(*[F.col(c).alias(f"near_{c}") for c in SITE], *hour, "mean")
-    medians = join_dimension(near, pairs, [f"near_{c}" for c in SITE], "inner").groupBy(*SITE, *hour).agg(
-        F.median("mean").alias("around"))
-    compared = hourly.join(medians, [*SITE, *hour])
+    hourly = saved(hourly.select("*", *cube_of(km)))  # read twice below: one row per site and hour
+    own = F.struct(*"xyz")
+    around = hourly.select("*", F.explode(cubes_around()).alias("cube")).withColumn("home", F.col("cube") == own).drop(*"xyz")
+    block = ["cube", "reading_date"]
+    taken = hourly.select(own.alias("cube"), "reading_date").distinct()
+    compared = around.join(broadcast_if_small(taken), block, "left_semi").groupBy(*block).applyInPandas(
+        lambda rows: _differences(km, rows), "node_id string, reading_date date, difference double")
     return compared.groupBy("node_id", "reading_date").agg(
-        F.count("*").alias("hours_compared"), exact_mean(F.col("mean") - F.col("around")).alias("mean_difference"))
+        F.count("*").alias("hours_compared"), exact_mean("difference").alias("mean_difference"))
 
 
 def _cells_around(km: float, cells_per_degree: int) -> Column:

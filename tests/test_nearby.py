@@ -2,11 +2,13 @@
 
 import math
 import random
+import statistics
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from citysense.operators import nearby
 from citysense.operators.clean import gas_daily_max_mean
 from citysense.operators.nearby import particulate_map_daily, site_pairs
 
@@ -57,3 +59,21 @@ def test_very_large_gas_values_count_in_their_means(spark):
     got = gas_daily_max_mean(spark.createDataFrame(rows, CLEAN)).first()
     assert got["max_8h_mean"] == pytest.approx(5e38)
     assert gas_daily_max_mean(spark.createDataFrame([], CLEAN).where(F.lit(True))).count() == 0
+
+
+@pytest.mark.parametrize("limit", [1.0, 5.0])
+def test_temperatures_against_a_search_over_all_pairs(spark, monkeypatch, limit):
+    monkeypatch.setattr(nearby, "COMPARED_AT_ONCE", 100)
+    rng = random.Random(8)
+    sites = [(f"n{i // 2}", *place) for i, place in enumerate(made_up_places())]
+    means = {(site, hour): float(rng.randrange(-20, 40)) for site in sites for hour in rng.sample(range(24), 3)}
+    rows = [(*site, datetime(2026, 3, 1, hour), "temperature", "pr103j2", value, "C", False, None, None)
+            for (site, hour), value in means.items()]
+    expected = {}
+    for (site, hour), value in means.items():
+        around = [v for (other, h), v in means.items() if h == hour and other[0] != site[0] and km(site[1:], other[1:]) <= limit]
+        if around:
+            expected.setdefault(site[0], []).append(value - statistics.median(around))
+    got = nearby.temperature_against_neighbours(spark.createDataFrame(rows, CLEAN), limit).collect()
+    assert {r["node_id"]: r["hours_compared"] for r in got} == {node: len(d) for node, d in expected.items()}
+    assert {r["node_id"]: r["mean_difference"] for r in got} == pytest.approx({node: statistics.mean(d) for node, d in expected.items()})
