@@ -7,13 +7,16 @@ topic; the two must agree row for row.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citysense.functions.parsing import format_number, format_timestamp
 from citysense.operators.families import DEFAULT_CUTOFF, raw_after_cutoff, select_after_cutoff
 from citysense.operators.feeds import (
-    annotate_gas, annotate_range, feed, gas_thresholds, in_time_order, lookup_gas_threshold,
+    annotate_gas, annotate_range, feed, gas_thresholds, lookup_gas_threshold,
 )
 from citysense.operators.typed import type_readings
 from citysense.plans.inputs import typed_inputs
@@ -92,13 +95,14 @@ def save_feed(spark: SparkSession, root: str, family: str = "concentration", out
 
 
 def read_saved_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A saved feed read back as text, in time order (NULL first).
+    """A saved feed read back as text, in the order in which it was saved.
 
-    Spark packs the part files into read tasks by size, not by name, so the
-    order is restored from the time text, whose fixed width makes text
-    order time order.
+    Read together, part files are packed into tasks by size.  So each one is
+    read on its own and follows the one before it, and no row is moved.
     """
-    return in_time_order(read_feed_csv(spark, path))
+    whole = read_feed_csv(spark, path)
+    parts = sorted(unquote(file) for file in whole.inputFiles())
+    return reduce(DataFrame.union, [read_feed_csv(spark, part) for part in parts]) if parts else whole
 
 
 def export_feed_csv(spark: SparkSession, root: str, family: str = "concentration") -> DataFrame:

@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from citysense.plans.feeds import gas_alerts_from_tables
+from citysense.plans.feeds import gas_alerts_from_tables, read_saved_feed
 from citysense.plans.inputs import typed_inputs
 from citysense.plans.reports import build_report
 from citysense.plans.messages import alert_counts_by_node_date
+from citysense.sources.csv_files import write_csv
+from citysense.sources.tables import FEED_COLUMNS
 
 
 def plan_text(df):
@@ -86,3 +89,16 @@ def test_time_order_splits_rows_without_a_time_over_partitions(spark):
     assert untimed_parts > 1
     assert ordered[:3000] == [None] * 3000
     assert ordered[3000:] == sorted(ordered[3000:])
+
+
+def test_saved_feed_keeps_its_order_without_moving_rows(spark, tmp_path):
+    path = str(tmp_path / "a feed")
+    # Later parts are larger, so Spark would read them first; the times are made up for the test.
+    rows = spark.range(0, 4000, 1, 8).select(
+        F.format_string("2026-03-01 %02d:%02d:%02d", *[(F.col("id") / n).cast("int") % 60 for n in (3600, 60, 1)]).alias("timestamp"),
+        *[F.lit("x").alias(c) for c in FEED_COLUMNS[1:8]], F.repeat(F.lit("a"), (F.col("id") / 20).cast("int")).alias("address"),
+        F.lit("1").alias("latitude"), F.lit("2").alias("longitude"))
+    expected = [r["timestamp"] for r in rows.collect()]
+    saved = read_saved_feed(spark, write_csv(rows, path))
+    assert [r["timestamp"] for r in saved.collect()] == expected
+    assert "Exchange" not in plan_text(saved)
