@@ -43,11 +43,24 @@ def distance_km(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
 
 
-def cube_of(km: float) -> list[Column]:
-    """The cube (x, y, z) of edge `km`, counted from the earth's centre, that holds a row's place."""
+def _from_centre() -> tuple[Column, Column, Column]:
+    """A row's place as (x, y, z) in km from the earth's centre."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     place = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    return [F.floor(x * EARTH_RADIUS_KM / km).alias(name) for x, name in zip(place, "xyz")]
+    return tuple(x * EARTH_RADIUS_KM for x in place)
+
+
+def cube_of(km: float) -> list[Column]:
+    """The cube (x, y, z) of edge `km`, counted from the earth's centre, that holds a row's place."""
+    return [F.floor(x / km).alias(name) for x, name in zip(_from_centre(), "xyz")]
+
+
+def cubes_within(km: float, edge: float) -> Column:
+    """The cubes of edge `edge` that hold a row's place or come within `km` of it, as an array of (x, y, z)."""
+    reach = km + 1e-6  # places exactly `km` apart, whatever the rounding
+    xs, ys, zs = (F.sequence(F.floor((x - reach) / edge), F.floor((x + reach) / edge)) for x in _from_centre())
+    return F.flatten(F.transform(xs, lambda x: F.flatten(F.transform(ys, lambda y: F.transform(
+        zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))))))
 
 
 def cubes_around() -> Column:
