@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citysense.functions.parsing import parse_number, parse_timestamp
 from citysense.functions.rounding import exact_quotient, exact_total, exact_total_holds
 from citysense.operators.families import select_temperature
-from citysense.operators.joins import broadcast_if_small
+from citysense.operators.joins import broadcast_if_small, dealt_in_parts
 from citysense.sources.tables import READING_COLUMNS
 
 
@@ -22,10 +22,10 @@ def reading_quality_profile(raw_readings: DataFrame, typed_catalog: DataFrame) -
 
     Exact repeats are found by grouping identical raw rows (NULL equal to
     NULL) first.  That shuffle hashes all seven columns, so a hot node spreads
-    over every reducer; the second aggregation then only sees one row per
-    distinct raw row and combines map-side.
+    over every reducer, in parts of limited size; the second aggregation then
+    only sees one row per distinct raw row and combines map-side.
     """
-    distinct_rows = raw_readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = dealt_in_parts(raw_readings, READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     flagged = distinct_rows.select(
         "node_id", "sensor", "parameter", "copies",
         parse_number("value_hrf").isNull().alias("null_value"),
