@@ -8,13 +8,13 @@ input change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.alerts import sensor_fault
 from citysense.functions.rounding import exact_mean
 from citysense.operators.feeds import annotate_gas
-from citysense.operators.joins import READING_OUTPUT, fit_broadcast, join_dimension
+from citysense.operators.joins import READING_OUTPUT, dealt_in_parts, fit_broadcast, join_dimension
 
 ALERTS = ("sensor_fault", "high_concentration")
 AVERAGED_HOURS = 8
@@ -26,31 +26,44 @@ def is_usable():
     return F.col("timestamp").isNotNull() & F.col("value_hrf").isNotNull()
 
 
+def _place_by_time() -> Column:
+    """A node's `places` as stretches (since, until, place) without overlap: the latest-starting place that covers each."""
+    starts, ends = (F.transform("places", lambda p: p[c]) for c in ("start_timestamp", "end_timestamp"))
+    changes = F.array_sort(F.array_distinct(F.filter(F.concat(starts, ends), lambda t: t.isNotNull())))
+
+    def place_from(since: Column) -> Column:
+        covering = F.filter("places", lambda p: (p.start_timestamp.isNull() | (p.start_timestamp <= since))
+                            & (p.end_timestamp.isNull() | since.isNull() | (since < p.end_timestamp)))
+        latest = F.array_max(F.transform(covering, lambda p: p.start_timestamp))
+        return F.array_min(F.transform(
+            F.filter(covering, lambda p: p.start_timestamp.eqNullSafe(latest)),
+            lambda p: F.struct(p.address.alias("address"), p.latitude.alias("latitude"), p.longitude.alias("longitude"))))
+
+    before_all = F.array(F.lit(None).cast("timestamp_ntz"))
+    return F.transform(F.concat(before_all, changes), lambda since, i: F.struct(
+        since.alias("since"), F.get(changes, i).alias("until"), place_from(since).alias("place")))
+
+
 def clean_readings(readings: DataFrame, catalog: DataFrame, locations: DataFrame) -> DataFrame:
     """Each usable typed reading once, with its channel's unit and range and its node's place at that time.
 
     The catalog is reduced to one row per channel and the locations to one
-    row per node, which holds all of the node's places; each reading picks
-    the latest-starting one that covers its time.
+    row per node, which holds the node's place for every stretch of time
+    between two changes; each reading picks the stretch that holds its time.
     """
     channels = catalog.groupBy("subsystem", "sensor", "parameter").agg(
         F.min(F.struct(F.col("hrf_unit").alias("unit"), "hrf_minval", "hrf_maxval")).alias("channel"))
     nodes = locations.groupBy("node_id").agg(F.collect_set(F.struct(
         "address", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
-        "start_timestamp", "end_timestamp")).alias("places"))
+        "start_timestamp", "end_timestamp")).alias("places")).select("node_id", _place_by_time().alias("stretches"))
     channels_small, nodes_small = fit_broadcast([channels, nodes])
-    rows = readings.where(is_usable()).select(*READING_OUTPUT).distinct()
+    rows = dealt_in_parts(readings, READING_OUTPUT).where(is_usable()).select(*READING_OUTPUT).distinct()
     rows = join_dimension(rows, channels, ["subsystem", "sensor", "parameter"], small=channels_small)
     rows = join_dimension(rows, nodes, ["node_id"], small=nodes_small)
 
     time = F.col("timestamp")
-    covering = F.filter("places", lambda p: (p.start_timestamp.isNull() | (p.start_timestamp <= time))
-                        & (p.end_timestamp.isNull() | (time < p.end_timestamp)))
-    rows = rows.withColumn("places", covering)
-    latest = F.array_max(F.transform("places", lambda p: p.start_timestamp))
-    rows = rows.withColumn("place", F.array_min(F.transform(
-        F.filter("places", lambda p: p.start_timestamp.eqNullSafe(latest)),
-        lambda p: F.struct(p.address.alias("address"), p.latitude.alias("latitude"), p.longitude.alias("longitude")))))
+    holding = F.filter("stretches", lambda s: (s.since.isNull() | (s.since <= time)) & (s.until.isNull() | (time < s.until)))
+    rows = rows.withColumn("place", F.get(holding, F.lit(0))["place"])
     low, high = F.col("channel.hrf_minval"), F.col("channel.hrf_maxval")
     return rows.select(
         *READING_OUTPUT, "channel.unit", "channel.hrf_minval", "channel.hrf_maxval",
