@@ -15,6 +15,7 @@ from citysense.functions.alerts import sensor_fault
 from citysense.functions.rounding import exact_mean
 from citysense.operators.feeds import annotate_gas
 from citysense.operators.joins import READING_OUTPUT, dealt_in_parts, fit_broadcast, join_dimension
+from citysense.sources.scratch import saved
 
 ALERTS = ("sensor_fault", "high_concentration")
 AVERAGED_HOURS = 8
@@ -118,7 +119,8 @@ def gas_daily_max_mean(clean: DataFrame, least_hours: int = 6) -> DataFrame:
     """
     sound = clean.where((F.col("parameter") == "concentration") & ~F.coalesce(sensor_fault(), F.lit(False)))
     hour = F.datediff(F.to_date("timestamp"), F.expr(EPOCH)) * 24 + F.hour("timestamp")
-    hourly = sound.groupBy("node_id", "sensor", hour.alias("hour")).agg(exact_mean("value_hrf").alias("hourly_mean"))
+    hourly = saved(sound.groupBy("node_id", "sensor", hour.alias("hour")).agg(exact_mean("value_hrf").alias("hourly_mean")))
+    hourly = dealt_in_parts(hourly, ["node_id", "sensor"])  # the copies made below stay where they are
     later = F.explode(F.sequence(F.lit(0), F.lit(AVERAGED_HOURS - 1))).alias("later")
     ends = hourly.select("node_id", "sensor", "hour", "hourly_mean", later).groupBy(
         "node_id", "sensor", (F.col("hour") + F.col("later")).alias("last_hour")).agg(
