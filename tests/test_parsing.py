@@ -147,3 +147,10 @@ def test_totals_and_means_keep_every_digit(spark):
                 continue
             mean = (sum(values) / len(groups[row.g])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             assert (row.total, row.seven, row.mean) == (float(sum(values)), float(7 * sum(values)), float(mean)), groups[row.g]
+
+
+def test_a_time_is_rewritten_only_once_and_only_if_it_has_the_layout(spark):
+    rows = spark.createDataFrame([("2026/03-01 00:00:01",), ("2026-03-01 00/00/01",)], "t string").select(parse_timestamp("t").alias("t"))
+    assert [r.t is None for r in rows.collect()] == [False, True]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(") + plan.count("translate(") == 1
