@@ -14,6 +14,9 @@ from citysense.functions.alerts import DEFAULT_GAS_THRESHOLDS, high_concentratio
 from citysense.operators.families import Family, family, select_by_unit, unit_sensor_filter
 from citysense.operators.joins import MATCH_SENSOR, broadcast_if_small, dimensions_fit_broadcast, enrich_readings
 
+# What a feed takes from the reading itself; the rest comes from the catalog and the locations.
+FEED_READING_COLUMNS = ["timestamp", "node_id", "sensor", "parameter", "value_hrf"]
+
 
 def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str | Family,
          match: str = MATCH_SENSOR, ordered: bool = True) -> DataFrame:
@@ -35,12 +38,13 @@ def feed(readings: DataFrame, catalog: DataFrame, locations: DataFrame, fam: str
     small = dimensions_fit_broadcast(catalog, locations, match)
     by_time = ordered and all(small)
     if by_time:
-        readings = readings.repartitionByRange(*time_order(readings))
+        # Only columns of the feed: others would be read, typed and moved for this order alone.
+        readings = readings.repartitionByRange(*time_order(readings.select(*FEED_READING_COLUMNS)))
     rows = enrich_readings(readings, catalog, locations, match, small)
     if fam.unit is not None:
         rows = select_by_unit(rows, fam.unit)
     out = rows.select(
-        "timestamp", "node_id", "sensor", "parameter", "value_hrf",
+        *FEED_READING_COLUMNS,
         F.col("unit").alias("hrf_unit"), "hrf_minval", "hrf_maxval", "address", "latitude", "longitude",
     )
     if by_time:

@@ -74,24 +74,25 @@ def humidity_range_monitor(spark: SparkSession, root: str) -> DataFrame:
     return annotate_range(family_feed(spark, root, "humidity"))
 
 
-def feed_as_text(rows: DataFrame) -> DataFrame:
-    """Feed columns as text: time `YYYY-MM-DD HH:MM:SS`, numbers as plain decimals."""
-    numeric = {"value_hrf", "hrf_minval", "hrf_maxval", "latitude", "longitude"}
-    cols = []
-    for c in tables.FEED_COLUMNS:
-        if c == "timestamp":
-            cols.append(format_timestamp(c).alias(c))
-        elif c in numeric:
-            cols.append(format_number(c).alias(c))
-        else:
-            cols.append(F.col(c))
-    return rows.select(*cols)
+def numbers_as_text(rows: DataFrame) -> DataFrame:
+    """`rows` with every DOUBLE column as plain decimal text."""
+    return rows.select(*[format_number(c).alias(c) if kind == "double" else F.col(c) for c, kind in rows.dtypes])
+
+
+def text_feed(spark: SparkSession, root: str, family: str) -> DataFrame:
+    """A family feed in time order, all text: time `YYYY-MM-DD HH:MM:SS`, numbers as plain decimals.
+
+    Bounds and coordinates become text before the joins: once for each catalog or location row, not for each reading.
+    """
+    t = typed_inputs(spark, root)
+    rows = feed(t.readings, numbers_as_text(t.catalog), numbers_as_text(t.locations), family)
+    return numbers_as_text(rows.withColumn("timestamp", format_timestamp("timestamp")))
 
 
 def save_feed(spark: SparkSession, root: str, family: str = "concentration", out: str | None = None) -> str:
     """Write a family feed as a CSV folder in time order; returns the folder."""
     path = out or new_output_path(spark, f"feed_{family}")
-    return write_csv(feed_as_text(family_feed(spark, root, family)), path)
+    return write_csv(text_feed(spark, root, family), path)
 
 
 def read_saved_feed(spark: SparkSession, path: str) -> DataFrame:

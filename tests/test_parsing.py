@@ -106,6 +106,13 @@ def test_format_number_reads_back(spark, value):
     assert float(row.t) == value
 
 
+def test_format_number_writes_plain_digits(spark):
+    texts = ["0", "100", "-7", "21.4", "0.001", "0.0005", "0.0000001", "10000000", "-87.62767900000001", "9999999.125",
+             "0.012345678901234567", "NaN", "Infinity", None]
+    rows = spark.createDataFrame([(t, t and float(t)) for t in texts] + [("0", -0.0)], "t string, v double")
+    assert rows.where(~format_number("v").eqNullSafe(F.col("t"))).collect() == []
+
+
 def test_raw_cutoff_prefilter_keeps_every_later_reading(spark):
     from citysense.operators.families import raw_after_cutoff, select_after_cutoff
     from citysense.operators.typed import type_readings

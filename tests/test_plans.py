@@ -1,16 +1,17 @@
 """Physical plans: filters reach the scan, dimensions are broadcast, no Python runs per row."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from citysense.plans.feeds import gas_alerts_from_tables, read_saved_feed
+from citysense.plans.feeds import gas_alerts_from_tables, read_saved_feed, text_feed
 from citysense.plans.inputs import typed_inputs
 from citysense.plans.reports import build_report
 from citysense.plans.messages import alert_counts_by_node_date
 from citysense.sources.csv_files import write_csv
-from citysense.sources.tables import FEED_COLUMNS
+from citysense.sources.tables import CATALOG_COLUMNS, FEED_COLUMNS, LOCATION_COLUMNS, READING_COLUMNS, table_path, text_schema
 
 
 def plan_text(df):
@@ -102,3 +103,20 @@ def test_saved_feed_keeps_its_order_without_moving_rows(spark, tmp_path):
     saved = read_saved_feed(spark, write_csv(rows, path))
     assert [r["timestamp"] for r in saved.collect()] == expected
     assert "Exchange" not in plan_text(saved)
+
+
+def test_saved_feed_converts_only_what_each_reading_needs(spark, tmp_path):
+    # One made-up row for each table.
+    tables = {"sensor_readings": (READING_COLUMNS, ["2026/03/01 00:00:09", "n1", "chem", "o3", "concentration", "114", "0.03"]),
+              "sensor_catalog": (CATALOG_COLUMNS, ["o", "chem", "o3", "concentration", "ppm", "0", "20.5", "d"]),
+              "node_locations": (LOCATION_COLUMNS, ["n1", "p", "v", "A St, B", "41.5", "-87.0", None, None])}
+    for name, (columns, row) in tables.items():
+        spark.createDataFrame([row], text_schema(columns)).write.parquet(table_path(str(tmp_path), name))
+    rows = text_feed(spark, str(tmp_path), "concentration")
+    plan = plan_text(rows)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "EqualTo(parameter,concentration)" in line][0]
+    assert "value_raw" not in scan.split("ReadSchema")[1] and "subsystem" not in scan.split("ReadSchema")[1]
+    # Bounds and coordinates are written out below the joins, once for each catalog or location row.
+    assert set(re.findall(r"(\w+)#\d+ as decimal", plan.split("BroadcastHashJoin")[0])) == {"value_hrf"}
+    assert [tuple(r) for r in rows.collect()] == [
+        ("2026-03-01 00:00:09", "n1", "o3", "concentration", "0.03", "ppm", "0", "20", "A St, B", "41.5", "-87")]
