gas_alert_episodes: keep a sensor's day in one partition from the first shuffle on

Symptom: on 0.06 GB of readings the query wrote 357 MB to shuffles, six times what it read.
Evidence: readings were dealt by all of their columns to drop repeats, then again with their addresses by time, and again by date, once per alert.
Fix: gas readings are dealt by node, sensor and date at once, in parts of about 200,000; repeats, alert times and the episodes of a date are then settled there, and only the merge across dates moves rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 921 s, shuffle 6.66 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6379 -> 4429 s, shuffle 46.68 -> 6.78 GB, spill 0.07 -> 0.07 GB, read 4.13 -> 4.13 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 1376 -> 1342 MB; with hot keys, at 1 GB of input CPU 1237 -> 1002 s, shuffle 6.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -8,6 +8,8 @@ input change nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,26 @@ AVERAGED_HOURS = 8
 EPOCH = "DATE'1970-01-01'"
 
 
+# Rows of one part where groupings follow that each sort it again.
+GROUPED_PART_ROWS = 200_000
+
+
+@dataclass(frozen=True)
+class Together:
+    """Readings equal in `columns` and in `stretch`, an expression of their time.
+
+    The stretch keeps these groups small however long a sensor has been reporting.
+    """
+
+    columns: tuple[str, ...]
+    stretch: Column
+
+
+def sensor_days() -> Together:
+    """The readings of one node and sensor on one date."""
+    return Together(("node_id", "sensor"), F.to_date("timestamp"))
+
+
 def is_usable():
     """Whether a typed reading has both a time and a value."""
     return F.col("timestamp").isNotNull() & F.col("value_hrf").isNotNull()
@@ -45,12 +67,15 @@ def _place_by_time() -> Column:
         since.alias("since"), F.get(changes, i).alias("until"), place_from(since).alias("place")))
 
 
-def clean_readings(readings: DataFrame, catalog: DataFrame, locations: DataFrame) -> DataFrame:
+def clean_readings(readings: DataFrame, catalog: DataFrame, locations: DataFrame,
+                   together: Together | None = None) -> DataFrame:
     """Each usable typed reading once, with its channel's unit and range and its node's place at that time.
 
     The catalog is reduced to one row per channel and the locations to one
     row per node, which holds the node's place for every stretch of time
     between two changes; each reading picks the stretch that holds its time.
+    With `together`, the readings that it names stay in one partition, so that
+    later groupings by them need no shuffle of their own.
     """
     channels = catalog.groupBy("subsystem", "sensor", "parameter").agg(
         F.min(F.struct(F.col("hrf_unit").alias("unit"), "hrf_minval", "hrf_maxval")).alias("channel"))
@@ -58,7 +83,12 @@ def clean_readings(readings: DataFrame, catalog: DataFrame, locations: DataFrame
         "address", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
         "start_timestamp", "end_timestamp")).alias("places")).select("node_id", _place_by_time().alias("stretches"))
     channels_small, nodes_small = fit_broadcast([channels, nodes])
-    rows = dealt_in_parts(readings, READING_OUTPUT).where(is_usable()).select(*READING_OUTPUT).distinct()
+    if together is None:
+        rows = dealt_in_parts(readings, READING_OUTPUT).where(is_usable()).select(*READING_OUTPUT).distinct()
+    else:
+        rows = dealt_in_parts(readings, [*together.columns, together.stretch], GROUPED_PART_ROWS).where(is_usable())
+        # Equal readings have equal stretches; naming the stretch here tells Spark that they are in one partition.
+        rows = rows.select(*READING_OUTPUT, together.stretch.alias("__stretch")).distinct()
     rows = join_dimension(rows, channels, ["subsystem", "sensor", "parameter"], small=channels_small)
     rows = join_dimension(rows, nodes, ["node_id"], small=nodes_small)
 
@@ -89,7 +119,8 @@ def gas_alert_episodes(clean: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     Runs are merged within each calendar date first and across dates after
     that, so that a sensor with very many readings is not sorted as a whole:
-    the second step only sees changes of state.
+    the second step only sees changes of state.  All steps within a date run
+    without a shuffle if `clean` keeps `sensor_days` together.
     """
     gas = annotate_gas(clean.where(F.col("parameter") == "concentration"), thresholds)
     flagged = gas.select(
@@ -97,12 +128,13 @@ def gas_alert_episodes(clean: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(a).alias("alert"), F.col(a).alias("flag")) for a in ALERTS])).alias("a"))
     value = F.when(F.col("a.flag"), F.col("value_hrf"))
     times = flagged.where(F.col("a.flag").isNotNull()).groupBy(
-        F.col("a.alert").alias("alert"), "node_id", "sensor", F.col("timestamp").alias("started_at")).agg(
+        F.col("a.alert").alias("alert"), "node_id", "sensor", F.to_date("timestamp").alias("day"),
+        F.col("timestamp").alias("started_at")).agg(
         F.bool_or("a.flag").alias("alerting"), F.min("place").alias("place"),
         F.min(value).alias("min_value"), F.max(value).alias("max_value"))
     times = times.withColumn("ended_at", F.col("started_at")).withColumn("alerting_times", F.lit(1).cast("bigint"))
     channel = ["alert", "node_id", "sensor"]
-    daily = _merge_runs(times.withColumn("day", F.to_date("started_at")), [*channel, "day"]).drop("day")
+    daily = _merge_runs(times, [*channel, "day"]).drop("day")
     runs = _merge_runs(daily, channel)
     cleared = F.lead("started_at").over(Window.partitionBy(*channel).orderBy("started_at"))
     return runs.withColumn("cleared_at", cleared).where("alerting").select(

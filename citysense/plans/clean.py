@@ -24,15 +24,16 @@ def build_clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(save_clean_readings(spark, typed_inputs(spark, root))[0])
 
 
-def _clean(spark: SparkSession, root: str, chosen: str = "parameter = 'concentration'") -> DataFrame:
+def _clean(spark: SparkSession, root: str, chosen: str = "parameter = 'concentration'",
+           together: clean.Together | None = None) -> DataFrame:
     """The clean readings among those `chosen`, by default those of gases."""
     inputs = typed_inputs(spark, root)
-    return clean.clean_readings(inputs.readings.where(chosen), inputs.catalog, inputs.locations)
+    return clean.clean_readings(inputs.readings.where(chosen), inputs.catalog, inputs.locations, together)
 
 
 def gas_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Gas alerts merged into episodes with start, end and extreme values."""
-    return clean.gas_alert_episodes(_clean(spark, root), gas_thresholds(spark))
+    return clean.gas_alert_episodes(_clean(spark, root, together=clean.sensor_days()), gas_thresholds(spark))
 
 
 def gas_incidents(spark: SparkSession, root: str) -> DataFrame:
