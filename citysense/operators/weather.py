correct_gas_for_weather: average the weather in place and copy only what the next slot needs

Symptom: on 0.06 GB of readings the query wrote 557 MB to shuffles, nine times what it read.
Evidence: temperature and humidity were shuffled once to drop repeats and again, as wide exact sums, to average them; then every average was sent twice, to its own hour and to the next.
Fix: readings are dealt by node and slot of eight hours from the start, so that averages need no shuffle; only averages of a slot's last hour are copied to the next slot, and node and time are no longer sent twice in a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1679 -> 1436 s, shuffle 6.00 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.35 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7189 -> 6621 s, shuffle 39.27 -> 20.07 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.13 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1344 -> 1436 s, shuffle 5.68 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from citysense.functions.alerts import sensor_fault
 from citysense.functions.rounding import exact_mean
+from citysense.operators.clean import Together
 from citysense.operators.joins import join_dimension
 from citysense.sources.scratch import saved
 
 LONGEST_GAP_SECONDS = 3600
 LEAST_FITTED = 30
+# Length of a slot of time, in longest gaps.
+SLOT_GAPS = 8
 WEATHER = ("temperature", "humidity")
 TEMPERATURE_SENSOR = "pr103j2"
 
@@ -19,15 +22,16 @@ TEMPERATURE_SENSOR = "pr103j2"
 def latest_before(rows: DataFrame, others: DataFrame, values: list[str], within_seconds: int) -> DataFrame:
     """`rows` with each of `values` as of the latest of `others` that has it, at or before the row's time.
 
-    Both have node_id and timestamp; older values than `within_seconds` give NULL.  Time is cut into slots of that
-    length, and a row only needs its own slot and the one before: a busy node is spread over as many tasks as it has
-    slots, and none sees its whole history.
+    Both have node_id and timestamp; older values than `within_seconds` give NULL.  Time is cut into slots of several
+    times that length, and a row only needs its own slot and the end of the one before, which is copied: a busy node is
+    spread over as many tasks as it has slots, and none sees its whole history.
     """
-    slot = F.floor(_seconds() / within_seconds)
     kept = [c for c in rows.columns if c not in values]
-    left = rows.select("node_id", "timestamp", slot.alias("slot"), F.struct(*kept).alias("row"),
+    carried = [c for c in kept if c not in ("node_id", "timestamp")]
+    left = rows.select("node_id", "timestamp", _slot(within_seconds).alias("slot"), F.struct(*carried).alias("row"),
                        *[F.lit(None).cast(others.schema[v].dataType).alias(v) for v in values])
-    right = others.select("node_id", "timestamp", F.explode(F.array(slot, slot + 1)).alias("slot"),
+    needed_in = F.sequence(_slot(within_seconds), _slot(within_seconds, later=within_seconds))
+    right = others.select("node_id", "timestamp", F.explode(needed_in).alias("slot"),
                           F.lit(None).cast(left.schema["row"].dataType).alias("row"), *values)
     # At one time, the others come first.
     order = Window.partitionBy("node_id", "slot").orderBy("timestamp", F.col("row").isNotNull())
@@ -37,8 +41,10 @@ def latest_before(rows: DataFrame, others: DataFrame, values: list[str], within_
         seen = F.when(F.col(value).isNotNull(), F.struct(_seconds().alias("at"), F.col(value).alias("value")))
         return F.last(seen, ignorenulls=True).over(so_far)
 
-    found = left.unionByName(right).select("row", _seconds().alias("now"), *[latest(v).alias(v) for v in values]).where("row is not null")
-    return found.select("row.*", *[F.when(F.col("now") - F.col(v)["at"] <= within_seconds, F.col(v)["value"]).alias(v) for v in values])
+    found = left.unionByName(right).select(
+        "node_id", "timestamp", "row", _seconds().alias("now"), *[latest(v).alias(v) for v in values]).where("row is not null")
+    return found.select(*[f"row.{c}" if c in carried else c for c in kept],
+                        *[F.when(F.col("now") - F.col(v)["at"] <= within_seconds, F.col(v)["value"]).alias(v) for v in values])
 
 
 def _seconds() -> Column:
@@ -47,6 +53,27 @@ def _seconds() -> Column:
     return F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")).cast("long") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
+def _slot(within_seconds: int, later: int = 0) -> Column:
+    """The number of the slot that holds the time `later` seconds after `timestamp`."""
+    return F.floor((_seconds() + later) / (SLOT_GAPS * within_seconds))
+
+
+def node_slots(within_seconds: int = LONGEST_GAP_SECONDS) -> Together:
+    """The readings of one node in one slot of time."""
+    return Together(("node_id",), _slot(within_seconds))
+
+
+def mean_weather(clean: DataFrame, within_seconds: int = LONGEST_GAP_SECONDS) -> DataFrame:
+    """Each node's mean temperature and humidity at every time that has either, readings out of range left out.
+
+    The slot is part of the time; grouping by it as well saves a shuffle where `clean` keeps `node_slots` together.
+    """
+    chosen = ((F.col("parameter") == "temperature") & (F.col("sensor") == TEMPERATURE_SENSOR)) | (F.col("parameter") == "humidity")
+    return clean.where(chosen & ~F.coalesce("out_of_range", F.lit(False))).groupBy(
+        "node_id", _slot(within_seconds).alias("slot"), "timestamp").agg(
+        *[exact_mean(F.when(F.col("parameter") == kind, F.col("value_hrf"))).alias(kind) for kind in WEATHER]).drop("slot")
+
+
 def correct_gas_for_weather(clean: DataFrame, within_seconds: int = LONGEST_GAP_SECONDS, least_fitted: int = LEAST_FITTED) -> DataFrame:
     """Every sound gas reading with its node's latest temperature and humidity, and corrected for both.
 
@@ -57,9 +84,7 @@ def correct_gas_for_weather(clean: DataFrame, within_seconds: int = LONGEST_GAP_
     """
     gas = clean.where((F.col("parameter") == "concentration") & ~F.coalesce(sensor_fault(), F.lit(False))).select(
         "timestamp", "node_id", "subsystem", "sensor", "value_raw", "value_hrf", "unit")
-    chosen = ((F.col("parameter") == "temperature") & (F.col("sensor") == TEMPERATURE_SENSOR)) | (F.col("parameter") == "humidity")
-    weather = clean.where(chosen & ~F.coalesce("out_of_range", F.lit(False))).groupBy("node_id", "timestamp").agg(
-        *[exact_mean(F.when(F.col("parameter") == kind, F.col("value_hrf"))).alias(kind) for kind in WEATHER])
+    weather = mean_weather(clean, within_seconds)
     paired = saved(latest_before(gas, weather, list(WEATHER), within_seconds))  # read twice: for the fit and for its use
 
     t, h, y = "temperature", "humidity", "value_hrf"

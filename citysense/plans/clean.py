@@ -58,7 +58,8 @@ def particulate_map_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def correct_gas_for_weather(spark: SparkSession, root: str) -> DataFrame:
     """Every gas reading with the weather just before it, and without what the weather explains."""
-    return weather.correct_gas_for_weather(_clean(spark, root, "parameter IN ('concentration', 'temperature', 'humidity')"))
+    return weather.correct_gas_for_weather(
+        _clean(spark, root, "parameter IN ('concentration', 'temperature', 'humidity')", weather.node_slots()))
 
 
 def save_daily_sketches(spark: SparkSession, root: str, out: str | None = None) -> str:
