stream_gas_exposure_8h: copy hourly means into their 8-hour means in place

Symptom: reading the 8-hour means took more shuffle than any other step; the query wrote 148 MB for 0.03 GB of messages.
Evidence: each hourly mean was copied into the eight hours it counts for, and the copies, as wide exact sums, were shuffled: 56 MB.
Fix: hourly means are dealt by node and gas first, in parts of about 25,000, and copied there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1269 -> 1282 s, shuffle 1.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 77 -> 84 s, peak JVM execution memory of a task 411 -> 151 MB; at 6 GB of input CPU 6566 -> 6316 s, shuffle 10.27 -> 6.02 GB, spill 1.52 -> 0.00 GB, read 3.09 -> 3.13 GB, longest task 217 -> 202 s, peak JVM execution memory of a task 1087 -> 336 MB; with hot keys, at 1 GB of input CPU 1259 -> 1290 s, shuffle 1.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.54 GB, longest task 77 -> 80 s, peak JVM execution memory of a task 411 -> 151 MB.

@@ -15,6 +15,7 @@ from citysense.operators.clean import AVERAGED_HOURS
 from citysense.operators.decode import decode_messages
 from citysense.operators.delivery import broker_time, message_digest
 from citysense.operators.feeds import lookup_gas_threshold
+from citysense.operators.joins import dealt_in_parts
 from citysense.sources.messages import MESSAGE_SCHEMA
 from citysense.sources.unique_messages import add_messages, read_summary
 from citysense.sources.updates import latest_rows, write_update
@@ -23,6 +24,8 @@ from citysense.streaming.monitors import Sink, gas_monitor, trigger
 # A node is silent after this many seconds without a message.
 SILENT_AFTER_SECONDS = 3600
 LEAST_HOURS = 6
+# Hourly means in one part; each is copied into the eight hours that it counts for.
+HOURS_IN_PART = 25_000
 NODE_SPANS = "node_id string, spans array<struct<start: timestamp_ntz, last: " \
              "struct<time: timestamp_ntz, partition: int, offset: bigint, address: string>>>"
 
@@ -108,6 +111,7 @@ def gas_exposure(spark: SparkSession, path: str, thresholds: DataFrame, least_ho
     """
     nothing = sound_gas_messages(spark.createDataFrame([], MESSAGE_SCHEMA), thresholds)
     hourly = read_summary(spark, path, ["node_id", "sensor", *HOUR], _hourly_means(nothing).schema)
+    hourly = dealt_in_parts(hourly, ["node_id", "sensor"], HOURS_IN_PART)  # the copies made below stay where they are
     start = F.col("event_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour_of_day") + F.col("later"))
     ends = hourly.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(AVERAGED_HOURS - 1)))).groupBy(
         "node_id", "sensor", start.alias("hour_start")).agg(

@@ -1,7 +1,7 @@
 """Live watches fed in parts and out of order, with a restart after each part."""
 
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -9,7 +9,7 @@ from citysense.operators.feeds import gas_thresholds
 from citysense.plans import messages_sql
 from citysense.sources.messages import in_deliveries, read_topic_stream
 from citysense.sources.tables import read_feed_messages
-from citysense.sources.updates import compact_updates
+from citysense.sources.updates import compact_updates, write_update
 from citysense.streaming import jobs, monitors, watches
 
 from table_helpers import duckdb_over, normalized
@@ -41,6 +41,27 @@ def test_late_messages_correct_the_exposure(spark, data_root, tmp_path):
     assert normalized(map(tuple, watches.gas_exposure(spark, path, thresholds).collect())) == normalized(map(tuple, whole.collect()))
 
 
+def test_hourly_means_are_copied_where_they_lie(spark, tmp_path):
+    # Made up for the test: hourly means of which one is corrected later, and a store without any.
+    def exposure(store, *updates):
+        for number, means in enumerate(updates):
+            rows = [("n", "o3", date(2026, 3, 1), hour, mean) for hour, mean in means]
+            schema = "node_id string, sensor string, event_date date, hour_of_day int, hourly_mean double"
+            write_update(spark.createDataFrame(rows, schema), str(tmp_path / store / "summary"), number)
+        return watches.gas_exposure(spark, str(tmp_path / store), gas_thresholds(spark))
+
+    found = exposure("some", [(20, 0.0), (21, 1.0), (22, 3.0), (23, 3.0)], [(20, 1.0), (18, 1.0), (19, 3.0)])
+    rows = {r["hour_start"]: (r["hours_with_readings"], r["mean_8h"], r["high_exposure"]) for r in found.collect()}
+    assert len(rows) == 13
+    assert rows[datetime(2026, 3, 1, 22)] == (5, None, None)
+    assert rows[datetime(2026, 3, 2, 1)] == (6, 2.0, True)
+    assert rows[datetime(2026, 3, 2, 6)] == (1, None, None)
+    # Read from the top, the plan copies the means after the last shuffle by node.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(node_id")
+    assert exposure("none").collect() == []
+
+
 @pytest.mark.parametrize("minutes, silent", [([0, 60, 120], []), ([0, 61], [(0, 61)]), ([0, 30, 200], [(30, 200)])])
 def test_silences_begin_after_more_than_an_hour(spark, minutes, silent, tmp_path):
     start = datetime(2026, 3, 1)
